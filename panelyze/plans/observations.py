@@ -55,7 +55,7 @@ INDICATOR_COVERAGE_SQL = with_ctes(SHEET_CTES_SQL, query="""
 , y AS (SELECT IndicatorCode, Year, count(DISTINCT CountryCode) AS areas FROM current_observations GROUP BY ALL),
 ev AS (SELECT IndicatorCode, count(DISTINCT CountryCode) AS ever FROM current_observations GROUP BY ALL)
 SELECT y.IndicatorCode, y.Year, c.INDICATOR_NAME AS IndicatorName, y.areas,
-       CAST(y.areas AS DOUBLE) / ev.ever AS share
+       CASE WHEN ev.ever > 0 THEN CAST(y.areas AS DOUBLE) / ev.ever END AS share
 FROM y JOIN ev USING (IndicatorCode) LEFT JOIN indicator_catalog c ON c.INDICATOR_CODE = y.IndicatorCode""")
 
 
@@ -198,7 +198,7 @@ def name_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 NAME_MISMATCHES_SQL = with_ctes(FEED_CTES_SQL, SHEET_CTES_SQL, query="""
-, s AS (SELECT CountryCode, arg_max(CountryName, Year) AS sheet_name FROM panel GROUP BY CountryCode)
+, s AS (SELECT CountryCode, arg_max_null(CountryName, Year) AS sheet_name FROM panel GROUP BY CountryCode)
 SELECT e.id, e.name AS feed_name, s.sheet_name,
        regexp_replace(e.name, '^\\s+|\\s+$', '', 'g') IS NOT DISTINCT FROM
        regexp_replace(s.sheet_name, '^\\s+|\\s+$', '', 'g') AS spaces_only
@@ -250,3 +250,23 @@ FROM indicator_sheets s
 WHERE indicator_code IS NOT NULL AND indicator_code <> 'Indicator Code'
   AND NOT EXISTS (SELECT 1 FROM indicator_catalog c WHERE c.INDICATOR_CODE = s.indicator_code)
 GROUP BY indicator_code"""
+
+
+# Header labels of the sheet tables' year columns, 1960 to 2024.
+_HEADER_YEARS_OK_SQL = " AND ".join(f"y{year} = '{year}'" for year in range(1960, 2025))
+
+SHEET_HEADER_CHECK_SQL = f"""
+WITH marked AS (
+    SELECT *, indicator_code = 'Indicator Code' AS is_header,
+           indicator_code IS NOT NULL AND indicator_code <> 'Indicator Code' AS is_data,
+           coalesce(country_name = 'Country Name' AND country_code = 'Country Code'
+                    AND indicator_name = 'Indicator Name' AND {_HEADER_YEARS_OK_SQL}, false) AS labels_ok
+    FROM indicator_sheets)
+SELECT source_file, load_date,
+       count(*) FILTER (WHERE is_header) AS header_lines,
+       count(*) FILTER (WHERE is_header) > 0 AND coalesce(bool_and(labels_ok) FILTER (WHERE is_header), false)
+           AS header_ok,
+       count(*) FILTER (WHERE indicator_code IS NULL) AS preamble_lines,
+       count(*) FILTER (WHERE is_data) AS data_lines,
+       min(line_no) FILTER (WHERE is_data) AS first_data_line
+FROM marked GROUP BY ALL"""

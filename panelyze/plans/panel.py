@@ -237,7 +237,7 @@ PERIOD_GROWTH_CONSECUTIVE_SQL = with_ctes(FEED_CTES_SQL, SHEET_CTES_SQL, query="
 SELECT a.CountryName AS Country, a.CountryCode, a.Year, a.Value AS GDPValue,
        CASE WHEN b.Value <> 0 THEN CAST(a.Value - b.Value AS DOUBLE) / CAST(b.Value AS DOUBLE) * 100 END
            AS PercChange
-FROM panel a LEFT JOIN panel b ON a.CountryCode = b.CountryCode AND b.Year = a.Year - 1""")
+FROM panel a LEFT JOIN panel b ON a.CountryCode IS NOT DISTINCT FROM b.CountryCode AND b.Year = a.Year - 1""")
 
 
 def growth_between_years(spark: SparkSession, source_dir: str, from_year: int = 2000,

@@ -56,7 +56,6 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
         root = tempfile.mkdtemp(prefix="panelyze-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
