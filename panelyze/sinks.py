@@ -36,6 +36,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write."""
     return exists(spark, path.rstrip("/") + "/" + SUCCESS)
