@@ -200,7 +200,7 @@ def incremental_sheet_load(spark: SparkSession, source_dir: str, store_dir: str
         payload = ["CountryName", "CountryCode", "IndicatorName", "IndicatorCode", "Value"]
         once = latest_per_key(obs, ["source_file", "load_date", "line_no", "Year"],
                               [F.struct(*payload)], payload)
-        attempt = f"{data_root}/batch={batch:08d}-{uuid.uuid4().hex[:12]}"
+        attempt = f"{data_root}/attempt=b{batch:08d}-{uuid.uuid4().hex[:12]}"
         once.write.mode("errorifexists").partitionBy("load_date").parquet(attempt)
         entries = files.withColumn("batch_folder", F.lit(attempt))
         if loaded is not None:
@@ -223,12 +223,15 @@ def _committed_files(spark: SparkSession, ledger: sinks.VersionedTable) -> DataF
 
 
 def read_incremental_table(spark: SparkSession, ledger: sinks.VersionedTable) -> DataFrame:
+    """The committed batches of an incremental load, read as one table."""
     entries = ledger.read()
     if entries is None:
         return spark.createDataFrame([], _observation_schema()).select(*OBSERVATION_COLUMNS)
-    folders = sorted({r["batch_folder"] for r in entries.select("batch_folder").distinct().collect()})
-    return read_observation_table(spark, folders[0]) if len(folders) == 1 else \
-        spark.read.schema(_observation_schema()).parquet(*folders).select(*OBSERVATION_COLUMNS)
+    folders = sorted(r["batch_folder"] for r in entries.select("batch_folder").distinct().collect())
+    root = folders[0].rsplit("/attempt=", 1)[0]
+    schema = _observation_schema().add("attempt", T.StringType())
+    return (spark.read.schema(schema).option("basePath", root).parquet(*folders)
+            .select(*OBSERVATION_COLUMNS))
 
 
 # ---------------------------------------------------------------- snapshots
