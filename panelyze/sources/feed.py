@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelyze.operators.layout import spread
 from panelyze.schemas import (OBJECT_FIELDS, RECORD_COLUMNS, RECORD_OBJECTS,
                               RECORD_SCALARS_HEAD, RECORD_SCALARS_TAIL, RECORD_SCHEMA)
 
@@ -30,7 +31,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     list, null for a bad page). ``_records`` holds the parsed list.
     The paging object is advisory and never compared with the rows.
     """
-    parsed = pages.withColumn(_PARSED, F.try_parse_json("body"))
+    parsed = spread(pages).withColumn(_PARSED, F.try_parse_json("body"))
     top = _variant_at("$", "array<variant>")
     head_is_object = _variant_at("$[0]", "map<string,variant>").isNotNull()
     tail_list = _variant_at("$[1]", "array<variant>")

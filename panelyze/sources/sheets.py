@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelyze.functions.cells import cell_value, is_unparsable
+from panelyze.operators.layout import spread
 from panelyze.schemas import OBSERVATION_COLUMNS, SHEET_KEYS, SHEET_LABELS
 
 HEADER_CODE = "Indicator Code"
@@ -43,7 +44,7 @@ def data_lines(sheets: DataFrame, indicators: list[str] | None = None) -> DataFr
 
 def _long_cells(lines: DataFrame, keep: list[str]) -> DataFrame:
     years = year_columns(lines)
-    long = lines.select(*keep, *years).unpivot(keep, years, "_year_col", "raw")
+    long = spread(lines.select(*keep, *years)).unpivot(keep, years, "_year_col", "raw")
     return long.withColumn("Year", F.substring("_year_col", 2, 4).cast("int")).drop("_year_col")
 
 
