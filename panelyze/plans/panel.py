@@ -295,3 +295,23 @@ SELECT CountryCode, Year, Value,
        CASE WHEN abs(f) < 1e12 THEN CAST(CAST(f AS DOUBLE) AS DECIMAL(16,4)) END AS value4,
        CASE WHEN abs(round(CAST(f AS DOUBLE))) < 1e16 THEN CAST(round(CAST(f AS DOUBLE)) AS DECIMAL(16,0)) END AS value0
 FROM f""")
+
+
+def region_year_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region and year with any reporting area: how many of the region's
+    current entities report economic output, out of all its current entities."""
+    entity_rows = current_entities(read_table(spark, source_dir, "entity_pages"))
+    sizes = entity_rows.groupBy("regionvalue").agg(F.count(F.lit(1)).alias("entities"))
+    reporting = enrich(load_panel(spark, source_dir), entity_rows).groupBy("regionvalue", "Year").agg(
+        F.count(F.lit(1)).alias("reporting"))
+    joined = reporting.join(sizes, reporting["regionvalue"].eqNullSafe(sizes["regionvalue"]), "inner")
+    return joined.select(reporting["regionvalue"].alias("Region"), "Year", "entities", "reporting",
+                         (F.col("reporting") / F.col("entities")).alias("share"))
+
+
+REGION_YEAR_COVERAGE_SQL = with_ctes(FEED_CTES_SQL, SHEET_CTES_SQL, query="""
+, sizes AS (SELECT regionvalue, count(*) AS entities FROM current_entities GROUP BY regionvalue),
+rep AS (SELECT e.regionvalue, p.Year, count(*) AS reporting
+        FROM panel p JOIN current_entities e ON p.CountryCode = e.id GROUP BY ALL)
+SELECT r.regionvalue AS Region, r.Year, s.entities, r.reporting, CAST(r.reporting AS DOUBLE) / s.entities AS share
+FROM rep r JOIN sizes s ON r.regionvalue IS NOT DISTINCT FROM s.regionvalue""")
