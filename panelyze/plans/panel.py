@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelyze.functions.cells import compat_measure, percent_change, tier_rank
+from panelyze.functions.cells import compat_measure, tier_rank
 from panelyze.operators.current import current_entities, panel
 from panelyze.operators.prefix import running_sum
 from panelyze.operators.ranking import top_k_with_ties

@@ -7,7 +7,6 @@ import json
 import os
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
 PAGES_SCHEMA = "page_id bigint, run_id bigint, page int, fetched_at timestamp_ntz, body string"
 
@@ -51,10 +50,3 @@ def write_sheets(spark: SparkSession, folder: str, rows, years) -> None:
     spark.createDataFrame(rows, sheet_schema(years)).write.mode("errorifexists").parquet(
         os.path.join(folder, "indicator_sheets.parquet"))
 
-
-def write_empty(spark: SparkSession, folder: str, name: str, schema: str) -> None:
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(os.path.join(folder, f"{name}.parquet"))
-
-
-def empty_schema(struct: T.StructType) -> T.StructType:
-    return struct
