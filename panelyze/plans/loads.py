@@ -33,6 +33,7 @@ from panelyze.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+FILE_KEY = ["source_file", "load_date"]
 STAGING_COLUMNS = ["page_id", "run_id", "fetched_at", "position"] + RECORD_COLUMNS
 DIMENSION_COLUMNS = RECORD_COLUMNS + ["fetched_at", "page_id"]
 CURRENT_VALUE_COLUMNS = ["CountryCode", "IndicatorCode", "Year", "Value", "load_date", "CountryName"]
@@ -126,6 +127,42 @@ SELECT CountryName, CountryCode, IndicatorName, IndicatorCode, Year, Value, load
 FROM observations""")
 
 
+def checked_sheet_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load, once, the observations of the sheet files whose preamble and header
+    pass the header check; refuse the other files and report them, with their
+    check results, in a table of refused files."""
+    store = _store(spark, source_dir, store_dir)
+    sheets = read_table(spark, source_dir, "indicator_sheets")
+    checks = sheet_source.header_check(sheets)
+    accepted = checks.where(F.col("header_ok")).select(*FILE_KEY)
+    path = f"{store}/checked_observations"
+    lines = sheets.join(accepted, FILE_KEY, "left_semi")
+    if sinks.load_once(sheet_source.observations(lines), path, partition_by=["load_date"]):
+        refused = checks.where(~F.col("header_ok"))
+        if sinks.load_once(refused, f"{store}/refused_sheet_files"):
+            count = spark.read.parquet(f"{store}/refused_sheet_files").count()
+            if count:
+                log.warning("refused %d sheet files whose header is not ok; see %s/refused_sheet_files",
+                            count, store)
+    return read_observation_table(spark, path)
+
+
+_YEARS_OK_SQL = " AND ".join(f"y{year} = '{year}'" for year in range(1960, 2025))
+
+CHECKED_SHEET_LOAD_SQL = with_ctes(SHEET_CTES_SQL, query=f"""
+, marked AS (
+    SELECT source_file, load_date, indicator_code = 'Indicator Code' AS is_header,
+           coalesce(country_name = 'Country Name' AND country_code = 'Country Code'
+                    AND indicator_name = 'Indicator Name' AND {_YEARS_OK_SQL}, false) AS labels_ok
+    FROM indicator_sheets),
+good AS (
+    SELECT source_file, load_date FROM marked GROUP BY ALL
+    HAVING count(*) FILTER (WHERE is_header) > 0 AND coalesce(bool_and(labels_ok) FILTER (WHERE is_header), false))
+SELECT o.CountryName, o.CountryCode, o.IndicatorName, o.IndicatorCode, o.Year, o.Value, o.load_date,
+       o.source_file, o.line_no
+FROM observations o JOIN good g ON o.source_file = g.source_file AND o.load_date = g.load_date""")
+
+
 def _current_value_schema() -> T.StructType:
     return T.StructType([
         T.StructField("CountryCode", T.StringType()), T.StructField("IndicatorCode", T.StringType()),
@@ -165,8 +202,6 @@ SELECT CountryCode, IndicatorCode, Year, Value, load_date, CountryName FROM curr
 
 # ---------------------------------------------------------------- incremental file loads
 
-FILE_KEY = ["source_file", "load_date"]
-
 
 def incremental_sheet_load(spark: SparkSession, source_dir: str, store_dir: str | None = None,
                            files_per_batch: int = 10000, max_batches: int | None = None) -> DataFrame:

@@ -254,3 +254,20 @@ def test_approximate_answers_stay_within_bounds(spark, data_root):
             slack = max(1, 0.01 * n)
             positions = [i + 1 for i, v in enumerate(values) if v == got]
             assert any(abs(pos - p * n) <= slack for pos in positions), (q, p)
+
+
+def test_checked_load_refuses_files_with_bad_headers(spark, scratch_dir):
+    years = [2019, 2020]
+    d, code = dt.date(2024, 1, 1), "EC.OUT.TOTL.CD"
+    bad_header = ("bad.csv", d, 3, "Country Name", "Country Code", "Indicator Name", "Indicator Code", "2019", "2021")
+    rows = [header_row("good.csv", d, 3, years), ("good.csv", d, 4, "A", "AAA", "Output", code, "1", "2"),
+            bad_header, ("bad.csv", d, 4, "B", "BBB", "Output", code, "3", "4"),
+            ("none.csv", d, 4, "C", "CCC", "Output", code, "5", "6")]
+    write_sheets(spark, scratch_dir, rows, years)
+    store = os.path.join(scratch_dir, "store")
+    loaded = loads.checked_sheet_load(spark, scratch_dir, store)
+    assert {r["source_file"] for r in loaded.collect()} == {"good.csv"}
+    refused = spark.read.parquet(os.path.join(store, "refused_sheet_files")).collect()
+    assert {(r["source_file"], r["header_lines"]) for r in refused} == {("bad.csv", 1), ("none.csv", 0)}
+    checks = {r["source_file"]: r["header_ok"] for r in observations.sheet_header_check(spark, scratch_dir).collect()}
+    assert checks == {"good.csv": True, "bad.csv": False, "none.csv": False}
