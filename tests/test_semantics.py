@@ -271,3 +271,18 @@ def test_checked_load_refuses_files_with_bad_headers(spark, scratch_dir):
     assert {(r["source_file"], r["header_lines"]) for r in refused} == {("bad.csv", 1), ("none.csv", 0)}
     checks = {r["source_file"]: r["header_ok"] for r in observations.sheet_header_check(spark, scratch_dir).collect()}
     assert checks == {"good.csv": True, "bad.csv": False, "none.csv": False}
+
+
+def test_tier_history_merged_crawl_by_crawl_equals_full_history(spark, data_root, scratch_dir):
+    source = os.path.join(data_root, "odd")
+    pages = spark.read.parquet(os.path.join(source, "entity_pages.parquet"))
+    runs = sorted(r[0] for r in pages.select("run_id").distinct().collect())
+    store = os.path.join(scratch_dir, "store")
+    for n, run in enumerate(runs):
+        folder = os.path.join(scratch_dir, f"upto-{n}")
+        pages.where(F.col("run_id") <= run).write.parquet(os.path.join(folder, "entity_pages.parquet"))
+        merged = feed.merge_tier_history(spark, folder, store)
+    again = feed.merge_tier_history(spark, folder, store)
+    full = feed.entity_tier_history(spark, source)
+    assert not diff_rows([tuple(r) for r in merged.collect()], [tuple(r) for r in full.collect()])
+    assert not diff_rows([tuple(r) for r in again.collect()], [tuple(r) for r in full.collect()])
