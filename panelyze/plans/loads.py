@@ -179,14 +179,20 @@ def merge_current_values(current: DataFrame, observations: DataFrame) -> DataFra
     return current_observations_from(both).select(*CURRENT_VALUE_COLUMNS)
 
 
-def merge_observations_into(spark: SparkSession, observations: DataFrame, path: str) -> DataFrame:
-    table = sinks.VersionedTable(spark, path)
-    current = table.read(schema=_current_value_schema())
-    if current is None:
-        current = spark.createDataFrame([], _current_value_schema())
-    version = (table.latest_version() or 0) + 1
-    table.write(merge_current_values(current, observations), version)
-    return table.read(version).select(*CURRENT_VALUE_COLUMNS)
+def merge_observations_into(spark: SparkSession, observations: DataFrame, path: str,
+                            version: int | None = None, buckets: int = 64) -> DataFrame | None:
+    """Merge observations into the current-value table at ``path``.
+
+    The table is bucketed by indicator code, so a batch that carries a few
+    indicators rewrites only their buckets. ``version`` defaults to the next one;
+    a version already committed is left as it is.
+    """
+    table = sinks.BucketedTable(spark, path, "IndicatorCode", buckets)
+    version = version or (table.latest_version() or 0) + 1
+    table.merge(observations.select(*CURRENT_VALUE_COLUMNS), merge_current_values, version,
+                _current_value_schema())
+    result = table.read(version, _current_value_schema())
+    return result.select(*CURRENT_VALUE_COLUMNS) if result is not None else None
 
 
 def observation_release_merge(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -384,7 +390,7 @@ def daily_snapshot_run(spark: SparkSession, source_dir: str, store_dir: str | No
         merge_pages_into_dimension(spark, pages, f"{store}/entity_dimension")
     obs_new = not sinks.is_complete(spark, f"{store}/observations")
     observations = sheet_observation_load(spark, source_dir, store)
-    if obs_new or sinks.VersionedTable(spark, f"{store}/current_values").latest_version() is None:
+    if obs_new or sinks.BucketedTable(spark, f"{store}/current_values", "IndicatorCode").latest_version() is None:
         merge_observations_into(spark, observations, f"{store}/current_values")
     export = f"{store}/export"
     folder = snapshots.dated_folder(export, run_date)

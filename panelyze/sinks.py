@@ -158,3 +158,66 @@ class VersionedTable:
         folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         write_file(self.spark, f"{self.path}/commit-{version:08d}", folder)
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table split into hash buckets of one column, where a merge
+    rewrites only the buckets its incoming rows fall into.
+
+    A version's commit file is a manifest naming one folder per bucket; buckets
+    a merge does not touch keep the folder of the previous version, so a
+    micro-batch that brings one indicator rewrites that indicator's bucket, not
+    the whole table. Folders are never deleted or rewritten in place.
+    """
+
+    BUCKET = "_bucket"
+
+    def __init__(self, spark: SparkSession, path: str, column: str, buckets: int = 64):
+        super().__init__(spark, path)
+        self.column = column
+        self.buckets = buckets
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        from pyspark.sql import functions as F
+        return df.withColumn(self.BUCKET, F.pmod(F.xxhash64(F.col(self.column)), F.lit(self.buckets)).cast("int"))
+
+    def manifest(self, version: int) -> dict[int, str]:
+        import json
+        text = read_text(self.spark, f"{self.path}/commit-{version:08d}").strip()
+        return {int(k): v for k, v in json.loads(text).items()}
+
+    def read(self, version: int | None = None, schema=None, buckets: list[int] | None = None) -> DataFrame | None:
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return None
+        folders = self.manifest(version)
+        chosen = [folders[b] for b in sorted(folders) if buckets is None or b in buckets]
+        if not chosen:
+            return self.spark.createDataFrame([], schema) if schema is not None else None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*chosen)
+
+    def merge(self, incoming: DataFrame, merge_fn, version: int, schema) -> None:
+        """Commit ``version``: for every bucket the incoming rows touch, the result
+        of ``merge_fn(stored rows of those buckets, incoming rows)``; other
+        buckets carry over. A committed version is left as it is."""
+        import json
+        if version in self.versions():
+            return
+        earlier = [v for v in self.versions() if v < version]
+        previous = self.manifest(earlier[-1]) if earlier else {}
+        tagged = self.bucket_of(incoming)
+        # Only bucket numbers reach the driver, at most ``buckets`` of them.
+        touched = sorted(r[0] for r in tagged.select(self.BUCKET).distinct().collect())
+        stored = self.read(earlier[-1], schema, touched) if earlier else None
+        if stored is None:
+            stored = self.spark.createDataFrame([], schema)
+        merged = self.bucket_of(merge_fn(stored, incoming))
+        attempt = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(attempt)
+        folders = dict(previous)
+        for bucket in touched:
+            folders[bucket] = f"{attempt}/{self.BUCKET}={bucket}"
+        write_file(self.spark, f"{self.path}/commit-{version:08d}", json.dumps({str(k): v for k, v in folders.items()}))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelyze import sinks
 from panelyze.plans.loads import (DIMENSION_COLUMNS, CURRENT_VALUE_COLUMNS, _current_value_schema,
-                                  _dimension_schema, _store, merge_current_values)
+                                  _dimension_schema, _store, merge_observations_into)
 from panelyze.operators.current import merge_entities
 from panelyze.schemas import ENTITY_PAGES_SCHEMA
 from panelyze.sources import feed
@@ -88,22 +88,15 @@ def sheet_observation_stream(spark: SparkSession, source_dir: str, store_dir: st
     line from an older release never replaces a newer value.
     """
     store = _store(spark, source_dir, store_dir)
-    table = sinks.VersionedTable(spark, f"{store}/stream_current_values")
+    path = f"{store}/stream_current_values"
+    table = sinks.BucketedTable(spark, path, "IndicatorCode")
     checkpoint = checkpoint_dir or f"{store}/_checkpoints/sheet_observation_stream"
     schema = read_table(spark, source_dir, "indicator_sheets").schema
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in table.versions():
-            return
-        current = _previous(table, version, _current_value_schema())
-        if current is None:
-            current = batch.sparkSession.createDataFrame([], _current_value_schema())
-        table.write(merge_current_values(current, sheet_source.observations(batch)), version)
+        merge_observations_into(batch.sparkSession, sheet_source.observations(batch), path, version=batch_id + 1)
 
     lines = stream_table(spark, source_dir, "indicator_sheets", schema, max_files_per_trigger)
     _run(lines.writeStream.foreachBatch(merge_batch), checkpoint)
     result = table.read(schema=_current_value_schema())
-    if result is None:
-        return spark.createDataFrame([], _current_value_schema())
     return result.select(*CURRENT_VALUE_COLUMNS)

@@ -286,3 +286,22 @@ def test_tier_history_merged_crawl_by_crawl_equals_full_history(spark, data_root
     full = feed.entity_tier_history(spark, source)
     assert not diff_rows([tuple(r) for r in merged.collect()], [tuple(r) for r in full.collect()])
     assert not diff_rows([tuple(r) for r in again.collect()], [tuple(r) for r in full.collect()])
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, data_root, scratch_dir):
+    from panelyze import sinks
+    from panelyze.sources import sheets
+    source = os.path.join(data_root, "sf0.001")
+    obs = sheets.observations(spark.read.parquet(os.path.join(source, "indicator_sheets.parquet")))
+    path = os.path.join(scratch_dir, "current")
+    first = obs.where(F.col("load_date") < F.lit("2025-01-01"))
+    loads.merge_observations_into(spark, first, path)
+    one_indicator = obs.where((F.col("load_date") >= F.lit("2025-01-01"))
+                              & (F.col("IndicatorCode") == "EC.OUT.TOTL.CD"))
+    final = loads.merge_observations_into(spark, one_indicator, path)
+    table = sinks.BucketedTable(spark, path, "IndicatorCode")
+    before, after = table.manifest(1), table.manifest(2)
+    changed = [b for b in after if before.get(b) != after[b]]
+    assert len(changed) == 1
+    expected = loads.merge_current_values(spark.createDataFrame([], final.schema), first.unionByName(one_indicator))
+    assert not diff_rows([tuple(r) for r in final.collect()], [tuple(r) for r in expected.collect()])
