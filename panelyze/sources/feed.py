@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelyze.operators.columns import clean_column_names, flatten_structs
 from panelyze.operators.layout import spread
-from panelyze.schemas import (OBJECT_FIELDS, RECORD_COLUMNS, RECORD_OBJECTS,
-                              RECORD_SCALARS_HEAD, RECORD_SCALARS_TAIL, RECORD_SCHEMA)
+from panelyze.schemas import RECORD_COLUMNS, RECORD_OBJECTS, RECORD_SCHEMA
 
 _PARSED = "_parsed"
 
@@ -58,25 +58,16 @@ def bad_pages(pages: DataFrame) -> DataFrame:
                                                                         "fetched_at", "body")
 
 
-def flatten_record(record: Column) -> list[Column]:
-    """The 18 flat columns of one record struct, named without dots."""
-    cols = [record.getField(f).alias(f) for f in RECORD_SCALARS_HEAD + RECORD_SCALARS_TAIL]
-    cols += [record.getField(obj).getField(f).alias(f"{obj}{f}")
-             for obj in RECORD_OBJECTS for f in OBJECT_FIELDS]
-    return cols
-
-
 def feed_records(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "run_id", "fetched_at")) -> DataFrame:
     """Every record of every valid page, flattened, with its 0-based ``position``.
 
-    Repeated fetches and records listed twice each give their own row; values are
-    kept exactly as sent.
+    Nested objects become ``parent.child`` columns and the dots are then removed
+    (``region.value`` becomes ``regionvalue``). Repeated fetches and records
+    listed twice each give their own row; values are kept exactly as sent.
     """
     classified = classify_pages(pages).where(F.col("status") == "valid")
     exploded = classified.select(*keep, F.posexplode("_records").alias("position", "_rec"))
-    return exploded.select(*keep, F.col("position").cast("int").alias("position"),
-                           *flatten_record(F.col("_rec")))
-
+    records = exploded.select(*keep, F.col("position").cast("int").alias("position"), "_rec.*")
+    flat = clean_column_names(flatten_structs(records, RECORD_OBJECTS))
+    return flat.select(*keep, "position", *RECORD_COLUMNS)
 
-def record_columns() -> list[str]:
-    return list(RECORD_COLUMNS)

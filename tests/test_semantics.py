@@ -305,3 +305,16 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, data_root, scratch_
     assert len(changed) == 1
     expected = loads.merge_current_values(spark.createDataFrame([], final.schema), first.unionByName(one_indicator))
     assert not diff_rows([tuple(r) for r in final.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_flatten_and_clean_names(spark):
+    from panelyze.operators.columns import clean_column_names, flatten_structs
+    df = spark.createDataFrame([(1, (("x", 2), "y"), None)],
+                               "k int, a struct<b: struct<c: string, d: int>, e: string>, m struct<n: string>")
+    flat = flatten_structs(df)
+    assert flat.columns == ["k", "a.b.c", "a.b.d", "a.e", "m.n"]
+    assert tuple(flat.first()) == (1, "x", 2, "y", None)
+    assert clean_column_names(flat).columns == ["k", "abc", "abd", "ae", "mn"]
+    clash = spark.createDataFrame([(1, 2)], "`a.b` int, AB int")
+    with pytest.raises(ValueError):
+        clean_column_names(clash)
