@@ -18,22 +18,24 @@ def running_sum(df: DataFrame, group: list[str], order: list[Column], value: str
     """Add ``out``: the sum of ``value`` over this row and all rows before it in
     its group, rows ordered by ``order`` (ascending, nulls first).
 
-    ``order`` must make rows of a group unique, as a ROWS frame needs.
+    ``order`` must make rows of a group unique, as a ROWS frame needs. The group
+    travels as one struct key, whose equality treats null fields as equal, so the
+    offset join reuses the partitioning of the slice window instead of shuffling
+    the rows again.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group_cols = [F.col(g) for g in group]
-    ranged = (df.repartitionByRange(n, *[c.asc_nulls_first() for c in group_cols], *order)
+    keyed = df.withColumn("_group", F.struct(*[F.col(g) for g in group]))
+    ranged = (keyed.repartitionByRange(n, F.col("_group").asc_nulls_first(), *order)
               .withColumn("_slice", F.spark_partition_id()))
-    local_window = (Window.partitionBy(*group, "_slice").orderBy(*order)
+    local_window = (Window.partitionBy("_group", "_slice").orderBy(*order)
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum(value).over(local_window))
-    slice_totals = ranged.groupBy(*group, "_slice").agg(F.sum(value).alias("_slice_total"))
-    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_totals.select(*group, "_slice",
+    slice_totals = ranged.groupBy("_group", "_slice").agg(F.sum(value).alias("_slice_total"))
+    before = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slice_totals.select("_group", "_slice",
                                   F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset"))
-    cond = [local[g].eqNullSafe(offsets[g]) for g in group] + [local["_slice"] == offsets["_slice"]]
-    joined = local.join(offsets, cond, "inner").select(local["*"], offsets["_offset"])
+    joined = local.join(offsets, ["_group", "_slice"], "inner")
     value_type = df.schema[value].dataType
-    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast(value_type)).drop(
-        "_local", "_offset", "_slice")
+    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast(value_type)).select(
+        *df.columns, out)

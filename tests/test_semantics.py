@@ -154,13 +154,13 @@ def test_current_observation_prefers_latest_release_then_largest_value(spark, sc
 
 @pytest.mark.parametrize("slices", [1, 3, 7])
 def test_running_sum_matches_single_window_for_any_slicing(spark, slices):
-    rows = [("hot" if i % 3 else "cold", i % 4, f"n{i:03d}", D(i)) for i in range(200)]
+    rows = [("hot" if i % 3 else (None if i % 2 else "cold"), i % 4, f"n{i:03d}", D(i)) for i in range(200)]
     df = spark.createDataFrame(rows, "g string, y int, name string, v decimal(38,4)")
     order = [F.col("name").asc_nulls_first()]
     got = running_sum(df, ["g", "y"], order, "v", "run", slices=slices)
     window = Window.partitionBy("g", "y").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("run", F.sum("v").over(window))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
 def test_tier_history_and_transitions(spark, scratch_dir):
