@@ -74,6 +74,10 @@ def load_once(df: DataFrame, path: str, partition_by: list[str] | None = None,
         log.warning("table %s already present; load skipped", path)
         return False
     staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
+    if partition_by:
+        # Group rows by partition value before writing so each folder gets a few
+        # well-sized files; adaptive execution splits a skewed value over tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -208,15 +212,22 @@ class BucketedTable(VersionedTable):
             return
         earlier = [v for v in self.versions() if v < version]
         previous = self.manifest(earlier[-1]) if earlier else {}
-        tagged = self.bucket_of(incoming)
-        # Only bucket numbers reach the driver, at most ``buckets`` of them.
-        touched = sorted(r[0] for r in tagged.select(self.BUCKET).distinct().collect())
-        stored = self.read(earlier[-1], schema, touched) if earlier else None
-        if stored is None:
-            stored = self.spark.createDataFrame([], schema)
-        merged = self.bucket_of(merge_fn(stored, incoming))
-        attempt = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(attempt)
+        from pyspark import StorageLevel
+        # The incoming rows are used twice (bucket list, then merge); keep them
+        # rather than computing them again. Lost blocks are rebuilt from lineage.
+        tagged = self.bucket_of(incoming).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Only bucket numbers reach the driver, at most ``buckets`` of them.
+            touched = sorted(r[0] for r in tagged.select(self.BUCKET).distinct().collect())
+            stored = self.read(earlier[-1], schema, touched) if earlier else None
+            if stored is None:
+                stored = self.spark.createDataFrame([], schema)
+            merged = self.bucket_of(merge_fn(stored, tagged.drop(self.BUCKET)))
+            attempt = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+            (merged.hint("rebalance", self.BUCKET).write.mode("errorifexists")
+             .partitionBy(self.BUCKET).parquet(attempt))
+        finally:
+            tagged.unpersist()
         folders = dict(previous)
         for bucket in touched:
             folders[bucket] = f"{attempt}/{self.BUCKET}={bucket}"
