@@ -315,3 +315,49 @@ rep AS (SELECT e.regionvalue, p.Year, count(*) AS reporting
         FROM panel p JOIN current_entities e ON p.CountryCode = e.id GROUP BY ALL)
 SELECT r.regionvalue AS Region, r.Year, s.entities, r.reporting, CAST(r.reporting AS DOUBLE) / s.entities AS share
 FROM rep r JOIN sizes s ON r.regionvalue IS NOT DISTINCT FROM s.regionvalue""")
+
+
+def tier_output_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per income tier and year: total economic output of the tier's areas and
+    its share of that year's output over all areas with an entity."""
+    joined = load_enriched(spark, source_dir)
+    per_tier = joined.groupBy(F.col("incomeLevelvalue").alias("IncomeLevel"), "Year").agg(
+        F.sum("Value").cast(VALUE_TYPE).alias("total"), F.count(F.lit(1)).alias("areas"))
+    per_year = per_tier.groupBy("Year").agg(F.sum("total").alias("_year_total"))
+    out = per_tier.join(per_year, "Year", "inner")
+    return out.select("IncomeLevel", "Year", "total", "areas",
+                      F.when(F.col("_year_total") != 0,
+                             F.col("total").cast("double") / F.col("_year_total").cast("double")).alias("share"))
+
+
+TIER_OUTPUT_SHARE_SQL = with_ctes(FEED_CTES_SQL, SHEET_CTES_SQL, query="""
+, t AS (SELECT e.incomeLevelvalue AS IncomeLevel, p.Year, CAST(sum(p.Value) AS DECIMAL(38,4)) AS total,
+               count(*) AS areas
+        FROM panel p JOIN current_entities e ON p.CountryCode = e.id GROUP BY ALL)
+SELECT IncomeLevel, Year, total, areas,
+       CASE WHEN sum(total) OVER (PARTITION BY Year) <> 0
+            THEN CAST(total AS DOUBLE) / CAST(sum(total) OVER (PARTITION BY Year) AS DOUBLE) END AS share
+FROM t""")
+
+
+def fastest_growing_by_region(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """Per region and year, the k areas with the largest year-on-year growth of
+    economic output (previous year present and non-zero), ties kept."""
+    entities = current_entities(read_table(spark, source_dir, "entity_pages"))
+    grown = growth(load_panel(spark, source_dir), ["CountryCode"], "Year", "Value", "pct_change",
+                   consecutive=True).where(F.col("pct_change").isNotNull())
+    joined = enrich(grown, entities)
+    ranked = top_k_with_ties(joined, ["regionvalue", "Year"], [F.col("pct_change").desc()], k)
+    return ranked.select(F.col("regionvalue").alias("Region"), "Year", "CountryCode", "CountryName",
+                         "pct_change", "ranking")
+
+
+FASTEST_GROWING_BY_REGION_SQL = with_ctes(FEED_CTES_SQL, SHEET_CTES_SQL, query="""
+, g AS (SELECT a.CountryCode, a.CountryName, a.Year,
+               CAST(a.Value - b.Value AS DOUBLE) / CAST(b.Value AS DOUBLE) * 100 AS pct_change
+        FROM panel a JOIN panel b ON a.CountryCode IS NOT DISTINCT FROM b.CountryCode AND b.Year = a.Year - 1
+        WHERE b.Value <> 0),
+r AS (SELECT e.regionvalue AS Region, g.Year, g.CountryCode, g.CountryName, g.pct_change,
+             CAST(rank() OVER (PARTITION BY e.regionvalue, g.Year ORDER BY g.pct_change DESC) AS INTEGER) AS ranking
+      FROM g JOIN current_entities e ON g.CountryCode = e.id)
+SELECT * FROM r WHERE ranking <= 3""")
