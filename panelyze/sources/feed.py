@@ -1,8 +1,8 @@
 """Feed pages: validation, record extraction and flattening.
 
-A feed page body is a JSON array ``[paging, records]``. The body is parsed once
-into a VARIANT, its shape is checked there, and the record list is cast to the
-declared record schema. Everything stays inside the JVM and whole-stage code
+A feed page body is a JSON array ``[paging, records]``. The body is parsed into
+a VARIANT to check its shape, and the record list of a valid page is read
+against the declared record schema. Everything stays inside the JVM and whole-stage code
 generation; pages are independent, so this is a narrow, shuffle-free step.
 """
 
@@ -38,12 +38,14 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     tail_is_null = F.coalesce(F.is_variant_null(_variant_at("$[1]", "variant")), F.lit(False))
     valid = F.coalesce((F.size(top) == 2) & head_is_object & (tail_list.isNotNull() | tail_is_null),
                        F.lit(False))
-    record_type = T.ArrayType(RECORD_SCHEMA).simpleString()
+    # The record list is read against the declared schema straight from the
+    # text of the second element, which is faster than casting the variant.
+    records = F.from_json(F.get_json_object("body", "$[1]"), T.ArrayType(RECORD_SCHEMA))
     return (parsed
             .withColumn("status", F.when(valid, F.lit("valid")).otherwise(F.lit("bad")))
             .withColumn("records", F.when(valid, F.coalesce(F.size(tail_list), F.lit(0)))
                         .cast("int"))
-            .withColumn("_records", F.when(valid, _variant_at("$[1]", record_type)))
+            .withColumn("_records", F.when(valid, records))
             .drop(_PARSED))
 
 
