@@ -41,15 +41,16 @@ def current_entities(pages: DataFrame, with_source: bool = False) -> DataFrame:
     return current_entities_from_records(records, with_source)
 
 
-def merge_entities(dimension: DataFrame, pages: DataFrame) -> DataFrame:
-    """Upsert the records of ``pages`` into a dimension with source columns.
+def merge_entity_rows(dimension: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert current-entity rows (with source columns) into a dimension.
 
-    A record replaces the stored one only when its page is later by fetched_at,
-    then page_id. Entities absent from the new pages stay.
+    A row replaces the stored one only when its page is later by fetched_at,
+    then page_id. Entities absent from the incoming rows stay.
     """
-    incoming = current_entities(pages, with_source=True)
     order = [F.col("fetched_at"), F.col("page_id")]
-    return merge_latest(dimension.select(*incoming.columns), incoming, ENTITY_KEY, order).select(*incoming.columns)
+    columns = incoming.columns
+    return merge_latest(dimension.select(*columns), incoming, ENTITY_KEY, order).select(*columns)
+
 
 
 def observation_order() -> list:

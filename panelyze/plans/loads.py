@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from panelyze import sinks
 from panelyze.operators.current import (current_entities_from_records, current_observations_from,
-                                        merge_entities)
+                                        merge_entity_rows)
 from panelyze.operators.latest import latest_per_key
 from panelyze.plans.common_sql import FEED_CTES_SQL, RECORD_COLUMN_LIST_SQL, SHEET_CTES_SQL, with_ctes
 from panelyze.plans.panel import BOTTOM_K_BY_REGION_SQL, bottom_k_by_region_df
@@ -73,17 +73,33 @@ def _dimension_schema() -> T.StructType:
                            T.StructField("page_id", T.LongType())])
 
 
-def merge_pages_into_dimension(spark: SparkSession, pages: DataFrame, dim_path: str) -> DataFrame:
+DIMENSION_BUCKETS = 256
+
+
+def dimension_table(spark: SparkSession, dim_path: str) -> sinks.BucketedTable:
+    """The entity dimension, bucketed by a hash of the id."""
+    return sinks.BucketedTable(spark, dim_path, "id", DIMENSION_BUCKETS)
+
+
+def read_dimension(spark: SparkSession, dim_path: str, version: int | None = None) -> DataFrame | None:
+    result = dimension_table(spark, dim_path).read(version, _dimension_schema())
+    return result.select(*DIMENSION_COLUMNS) if result is not None else None
+
+
+def merge_pages_into_dimension(spark: SparkSession, pages: DataFrame, dim_path: str,
+                               version: int | None = None) -> DataFrame:
     """Merge one batch of feed pages into the entity dimension kept at ``dim_path``
-    and commit the result as its next version."""
-    table = sinks.VersionedTable(spark, dim_path)
-    current = table.read(schema=_dimension_schema())
-    if current is None:
-        current = spark.createDataFrame([], _dimension_schema())
-    merged = merge_entities(current, pages)
-    version = (table.latest_version() or 0) + 1
-    table.write(merged, version)
-    return table.read(version).select(*DIMENSION_COLUMNS)
+    and commit the result as ``version`` (default: the next one).
+
+    Only the id buckets the batch's entities fall into are rewritten; a version
+    already committed is left as it is.
+    """
+    table = dimension_table(spark, dim_path)
+    version = version or (table.latest_version() or 0) + 1
+    incoming = current_entities_from_records(feed.feed_records(pages, keep=("page_id", "fetched_at")),
+                                             with_source=True)
+    table.merge(incoming, merge_entity_rows, version, _dimension_schema())
+    return read_dimension(spark, dim_path, version)
 
 
 ENTITY_DIMENSION_MERGE_SQL = with_ctes(FEED_CTES_SQL, query=f"""
@@ -386,7 +402,7 @@ def daily_snapshot_run(spark: SparkSession, source_dir: str, store_dir: str | No
     pages = read_table(spark, source_dir, "entity_pages")
     staging_new = not sinks.is_complete(spark, f"{store}/entity_staging")
     entity_feed_load(spark, source_dir, store)
-    if staging_new or sinks.VersionedTable(spark, f"{store}/entity_dimension").latest_version() is None:
+    if staging_new or dimension_table(spark, f"{store}/entity_dimension").latest_version() is None:
         merge_pages_into_dimension(spark, pages, f"{store}/entity_dimension")
     obs_new = not sinks.is_complete(spark, f"{store}/observations")
     observations = sheet_observation_load(spark, source_dir, store)
@@ -395,7 +411,7 @@ def daily_snapshot_run(spark: SparkSession, source_dir: str, store_dir: str | No
     export = f"{store}/export"
     folder = snapshots.dated_folder(export, run_date)
     if not sinks.is_complete(spark, folder):
-        dimension = sinks.VersionedTable(spark, f"{store}/entity_dimension").read()
+        dimension = read_dimension(spark, f"{store}/entity_dimension")
         export_snapshot(spark, dimension, observations, export, run_date)
     country = read_country_snapshot(spark, export, run_date, view="country")
     gdp = snapshots.read_csv(spark, f"{folder}/countryGDP")

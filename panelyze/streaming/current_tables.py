@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelyze import sinks
 from panelyze.plans.loads import (DIMENSION_COLUMNS, CURRENT_VALUE_COLUMNS, _current_value_schema,
-                                  _dimension_schema, _store, merge_observations_into)
-from panelyze.operators.current import merge_entities
+                                  _dimension_schema, _store, merge_observations_into,
+                                  merge_pages_into_dimension, read_dimension)
 from panelyze.schemas import ENTITY_PAGES_SCHEMA
 from panelyze.sources import feed
 from panelyze.sources import sheets as sheet_source
@@ -38,11 +38,6 @@ def stream_table(spark: SparkSession, folder: str, table: str, schema, max_files
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
-def _previous(table: sinks.VersionedTable, version: int, schema) -> DataFrame | None:
-    earlier = [v for v in table.versions() if v < version]
-    return table.read(earlier[-1], schema=schema) if earlier else None
-
-
 def _run(query_writer, checkpoint: str) -> None:
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -57,26 +52,20 @@ def entity_feed_stream(spark: SparkSession, source_dir: str, store_dir: str | No
     Bad pages change nothing and are written to a quarantine folder per batch.
     """
     store = _store(spark, source_dir, store_dir)
-    dim = sinks.VersionedTable(spark, f"{store}/stream_entity_dimension")
+    dim_path = f"{store}/stream_entity_dimension"
     quarantine = f"{store}/stream_page_quarantine"
     checkpoint = checkpoint_dir or f"{store}/_checkpoints/entity_feed_stream"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in dim.versions():
-            return
         sinks.load_once(feed.bad_pages(batch), f"{quarantine}/batch={batch_id:08d}")
-        current = _previous(dim, version, _dimension_schema())
-        if current is None:
-            current = batch.sparkSession.createDataFrame([], _dimension_schema())
-        dim.write(merge_entities(current, batch), version)
+        merge_pages_into_dimension(batch.sparkSession, batch, dim_path, version=batch_id + 1)
 
     pages = stream_table(spark, source_dir, "entity_pages", ENTITY_PAGES_SCHEMA, max_files_per_trigger)
     _run(pages.writeStream.foreachBatch(merge_batch), checkpoint)
-    result = dim.read(schema=_dimension_schema())
+    result = read_dimension(spark, dim_path)
     if result is None:
-        return spark.createDataFrame([], _dimension_schema())
-    return result.select(*DIMENSION_COLUMNS)
+        return spark.createDataFrame([], _dimension_schema()).select(*DIMENSION_COLUMNS)
+    return result
 
 
 def sheet_observation_stream(spark: SparkSession, source_dir: str, store_dir: str | None = None,
