@@ -264,6 +264,9 @@ def incremental_sheet_load(spark: SparkSession, source_dir: str, store_dir: str
             entries = loaded.unionByName(entries)
         ledger.write(entries, batch)
         batches += 1
+        if len(chosen) < files_per_batch:
+            # Fewer files than a full batch means none were left over.
+            break
     return read_incremental_table(spark, ledger)
 
 
