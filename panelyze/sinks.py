@@ -15,6 +15,7 @@ and resumable jobs need for exactly-once results.
 
 from __future__ import annotations
 
+import contextlib
 import logging
 import uuid
 
@@ -107,6 +108,32 @@ def move_aside(spark: SparkSession, path: str, parking: str) -> bool:
     return True
 
 
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the actions run inside the block, then restore them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def write_tasks(spark: SparkSession, wanted: int) -> int:
+    """Number of write tasks for ``wanted`` output groups: one per group, at most
+    the session's shuffle partition count."""
+    try:
+        limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        limit = spark.sparkContext.defaultParallelism
+    return max(1, min(wanted, limit))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
@@ -224,8 +251,14 @@ class BucketedTable(VersionedTable):
                 stored = self.spark.createDataFrame([], schema)
             merged = self.bucket_of(merge_fn(stored, tagged.drop(self.BUCKET)))
             attempt = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-            (merged.hint("rebalance", self.BUCKET).write.mode("errorifexists")
-             .partitionBy(self.BUCKET).parquet(attempt))
+            # One write task per touched bucket (up to the shuffle partition
+            # count), so bucket files are written in parallel. Coalescing is off
+            # for this write: it would fold a small merge into one task that
+            # writes every bucket file in turn. Skew splitting stays on, so a
+            # bucket holding much of the table is still written by many tasks.
+            with session_conf(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+                (merged.hint("rebalance", write_tasks(self.spark, len(touched)), self.BUCKET)
+                 .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(attempt))
         finally:
             tagged.unpersist()
         folders = dict(previous)

@@ -26,3 +26,43 @@ def test_same_rows_for_any_shuffle_partition_count(spark, data_root, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", original)
     assert not diff_rows(results[0], results[1])
+
+
+def test_session_conf_restores_settings(spark):
+    from panelyze.sinks import session_conf
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    with session_conf(spark, {key: "false", "spark.sql.panelyze.unset.probe": "1"}):
+        assert spark.conf.get(key) == "false"
+    assert spark.conf.get(key) == before
+    assert spark.conf.get("spark.sql.panelyze.unset.probe", None) is None
+
+
+def test_bucketed_merge_writes_buckets_in_parallel_and_keeps_rows(spark, scratch_dir):
+    import glob
+    import os
+
+    from pyspark.sql import functions as F
+
+    from panelyze.operators.latest import merge_latest
+    from panelyze.sinks import BucketedTable
+
+    # A few thousand small rows: adaptive coalescing would fold them into one task.
+    rows = spark.range(4000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v"))
+    table = BucketedTable(spark, os.path.join(scratch_dir, "t"), "k", 32)
+
+    def merge(stored, incoming):
+        return merge_latest(stored, incoming, ["k"], [F.col("v")])
+
+    table.merge(rows, merge, 1, rows.schema)
+    assert table.read(1, rows.schema).count() == 4000
+    files = glob.glob(os.path.join(scratch_dir, "t", "v*", "_bucket=*", "*.parquet"))
+    # Each task writes its own part number; one task per bucket gives many numbers.
+    tasks = {os.path.basename(f).split("-")[1] for f in files}
+    assert len(tasks) > 1
+    # A second batch updates some keys and rewrites only their buckets.
+    update = spark.range(10).select(F.col("id").cast("string").alias("k"), (F.col("id") + 100000).alias("v"))
+    table.merge(update, merge, 2, rows.schema)
+    merged = table.read(2, rows.schema)
+    assert merged.count() == 4000
+    assert merged.where(F.col("v") >= 100000).count() == 10
