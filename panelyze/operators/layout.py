@@ -17,3 +17,24 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     if df.isStreaming or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def range_slices(df: DataFrame, keys: list, slices: int | None = None) -> DataFrame:
+    """Range-partition ``df`` on ``keys`` into contiguous slices numbered in
+    ``_slice`` and store the result in the session's checkpoint folder.
+
+    Range bounds come from a sample taken each time the exchange runs, so two
+    branches of one plan over the same range exchange may cut it differently.
+    Storing the numbered rows once gives every later branch the same slices.
+    """
+    from pyspark.sql import functions as F
+
+    from panelyze.session import shared_root
+
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/lineage")
+    ranged = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    return ranged.checkpoint(eager=True)

@@ -4,7 +4,8 @@ A plain window running sum puts each group into a single task, so a group with
 a third of all rows is processed by one core. Here rows are range-partitioned on
 (group, order) so a large group is cut into contiguous slices; each slice gets a
 local running sum, and a small table of per-slice totals supplies the offset
-that earlier slices of the same group contribute.
+that earlier slices of the same group contribute. The sliced rows are stored
+once, so the local sums and the slice totals see the same slices.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelyze.operators.layout import range_slices
+
 
 def running_sum(df: DataFrame, group: list[str], order: list[Column], value: str, out: str,
                 slices: int | None = None) -> DataFrame:
@@ -23,11 +26,8 @@ def running_sum(df: DataFrame, group: list[str], order: list[Column], value: str
     offset join reuses the partitioning of the slice window instead of shuffling
     the rows again.
     """
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_group", F.struct(*[F.col(g) for g in group]))
-    ranged = (keyed.repartitionByRange(n, F.col("_group").asc_nulls_first(), *order)
-              .withColumn("_slice", F.spark_partition_id()))
+    ranged = range_slices(keyed, [F.col("_group").asc_nulls_first(), *order], slices)
     local_window = (Window.partitionBy("_group", "_slice").orderBy(*order)
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum(value).over(local_window))

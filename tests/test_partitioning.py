@@ -66,3 +66,44 @@ def test_bucketed_merge_writes_buckets_in_parallel_and_keeps_rows(spark, scratch
     merged = table.read(2, rows.schema)
     assert merged.count() == 4000
     assert merged.where(F.col("v") >= 100000).count() == 10
+
+
+def test_neighbour_matches_plain_lag_and_lead_with_a_hot_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from panelyze.operators.neighbour import neighbour
+
+    # Group "hot" holds most rows so range slicing cuts it into several slices;
+    # a null group and null values check that null keys group and null values pass.
+    base = spark.range(3000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).when(F.col("id") % 10 == 7, F.lit(None))
+        .otherwise(F.concat(F.lit("g"), (F.col("id") % 13).cast("string"))).alias("g"),
+        F.col("id").alias("o"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise((F.col("id") % 4).cast("string")).alias("v"))
+    for following in (False, True):
+        got = neighbour(base, ["g"], [F.col("o")], ["v"], "n", following=following, slices=6)
+        window = Window.partitionBy("g").orderBy("o")
+        step = F.lead if following else F.lag
+        want = base.select("g", "o", "v",
+                           step(F.struct("v")).over(window).alias("n"))
+        assert got.count() == base.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_running_sum_matches_plain_window_with_a_hot_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from panelyze.operators.prefix import running_sum
+
+    # Enough rows that range bounds come from a partial sample, and one group
+    # holding most of them so it is cut into several slices.
+    base = spark.range(3000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.lit(None)).alias("g"),
+        F.col("id").alias("o"), (F.col("id") % 17).alias("v"))
+    got = running_sum(base, ["g"], [F.col("o")], "v", "s", slices=6)
+    window = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = base.withColumn("s", F.sum("v").over(window))
+    assert got.count() == 3000
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
