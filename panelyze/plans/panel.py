@@ -11,7 +11,7 @@ unbounded windows, so a huge region never sits in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelyze.functions.cells import compat_measure, tier_rank
@@ -340,6 +340,38 @@ SELECT IncomeLevel, Year, total, areas,
 FROM t""")
 
 
+def running_totals_by_tier(spark: SparkSession, source_dir: str, from_year: int = 2017) -> DataFrame:
+    """Per region and year from ``from_year`` on: each income tier's output
+    subtotal and area count, with the running output from the lowest tier to
+    the highest (other labels after, by label); the last row is the region's
+    total. Areas are summed per tier first, so the running sum only sees a few
+    rows per region and year, however many areas a region holds."""
+    joined = load_enriched(spark, source_dir, F.col("Year") >= from_year)
+    per_tier = joined.groupBy(F.col("regionvalue").alias("region"), "Year",
+                              F.col("incomeLevelvalue").alias("IncomeLevel")).agg(
+        F.sum("Value").cast(VALUE_TYPE).alias("tier_total"), F.count(F.lit(1)).alias("areas"))
+    within = (Window.partitionBy("region", "Year")
+              .orderBy(tier_rank("IncomeLevel"), F.col("IncomeLevel").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_tier.select("region", "Year", "IncomeLevel", "tier_total", "areas",
+                           F.sum("tier_total").over(within).cast(VALUE_TYPE).alias("running_total"))
+
+
+RUNNING_TOTALS_BY_TIER_SQL = with_ctes(FEED_CTES_SQL, SHEET_CTES_SQL, query="""
+, t AS (SELECT e.regionvalue AS region, p.Year, e.incomeLevelvalue AS IncomeLevel,
+               sum(p.Value) AS tier_total, count(*) AS areas
+        FROM panel p JOIN current_entities e ON p.CountryCode = e.id
+        WHERE p.Year >= 2017 GROUP BY ALL)
+SELECT region, Year, IncomeLevel, CAST(tier_total AS DECIMAL(38,4)) AS tier_total, areas,
+       CAST(sum(tier_total) OVER (
+           PARTITION BY region, Year
+           ORDER BY CASE IncomeLevel WHEN 'Low income' THEN 1 WHEN 'Lower middle income' THEN 2
+                         WHEN 'Upper middle income' THEN 3 WHEN 'High income' THEN 4 ELSE 5 END,
+                    IncomeLevel NULLS FIRST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,4)) AS running_total
+FROM t""")
+
+
 def fastest_growing_by_region(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """Per region and year, the k areas with the largest year-on-year growth of
     economic output (previous year present and non-zero), ties kept."""
