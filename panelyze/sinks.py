@@ -240,9 +240,12 @@ class BucketedTable(VersionedTable):
         earlier = [v for v in self.versions() if v < version]
         previous = self.manifest(earlier[-1]) if earlier else {}
         from pyspark import StorageLevel
+        from panelyze.operators.layout import spread
         # The incoming rows are used twice (bucket list, then merge); keep them
         # rather than computing them again. Lost blocks are rebuilt from lineage.
-        tagged = self.bucket_of(incoming).persist(StorageLevel.MEMORY_AND_DISK)
+        # A stored table or micro-batch read as a few large partitions is spread
+        # over the cluster first, so the partial aggregate of the merge is parallel.
+        tagged = self.bucket_of(spread(incoming)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Only bucket numbers reach the driver, at most ``buckets`` of them.
             touched = sorted(r[0] for r in tagged.select(self.BUCKET).distinct().collect())
