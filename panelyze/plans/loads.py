@@ -94,10 +94,18 @@ def merge_pages_into_dimension(spark: SparkSession, pages: DataFrame, dim_path:
     Only the id buckets the batch's entities fall into are rewritten; a version
     already committed is left as it is.
     """
+    return merge_records_into_dimension(spark, feed.feed_records(pages, keep=("page_id", "fetched_at")),
+                                        dim_path, version)
+
+
+def merge_records_into_dimension(spark: SparkSession, records: DataFrame, dim_path: str,
+                                 version: int | None = None) -> DataFrame:
+    """Merge flattened feed records (with ``page_id``, ``fetched_at`` and
+    ``position``) into the entity dimension, as ``merge_pages_into_dimension``
+    does for pages; used where the records are already staged."""
     table = dimension_table(spark, dim_path)
     version = version or (table.latest_version() or 0) + 1
-    incoming = current_entities_from_records(feed.feed_records(pages, keep=("page_id", "fetched_at")),
-                                             with_source=True)
+    incoming = current_entities_from_records(records, with_source=True)
     table.merge(incoming, merge_entity_rows, version, _dimension_schema())
     return read_dimension(spark, dim_path, version)
 
@@ -402,11 +410,12 @@ def daily_snapshot_run(spark: SparkSession, source_dir: str, store_dir: str | No
     writes no stored table again and gives the same rows."""
     run_date = _run_date(load_date)
     store = _store(spark, source_dir, store_dir)
-    pages = read_table(spark, source_dir, "entity_pages")
     staging_new = not sinks.is_complete(spark, f"{store}/entity_staging")
-    entity_feed_load(spark, source_dir, store)
+    staged = entity_feed_load(spark, source_dir, store)
     if staging_new or dimension_table(spark, f"{store}/entity_dimension").latest_version() is None:
-        merge_pages_into_dimension(spark, pages, f"{store}/entity_dimension")
+        # The staged records are the feed's records already parsed; merging
+        # them avoids parsing every page body a second time.
+        merge_records_into_dimension(spark, staged, f"{store}/entity_dimension")
     obs_new = not sinks.is_complete(spark, f"{store}/observations")
     observations = sheet_observation_load(spark, source_dir, store)
     if obs_new or sinks.BucketedTable(spark, f"{store}/current_values", "IndicatorCode").latest_version() is None:
