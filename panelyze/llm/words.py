@@ -41,7 +41,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of values[start:end] for every pair of bounds."""
     n = len(values)
     sums = np.zeros(n + 1, dtype=np.uint64)
@@ -55,6 +55,7 @@ class Words:
     """Words of a list of texts. Text i has the words first[i] to first[i + 1] - 1."""
 
     data: np.ndarray  # bytes of all texts, one after another
+    bounds: np.ndarray  # where each text begins in them, and the end
     starts: np.ndarray  # first byte of each word
     ends: np.ndarray  # byte after each word
     first: np.ndarray
@@ -69,11 +70,11 @@ class Words:
         per_text = np.maximum(self.counts() - (length - 1), 0)
         first = np.concatenate([[0], np.cumsum(per_text)])
         at = np.arange(first[-1]) + np.repeat(self.first[:-1] - first[:-1], per_text)
-        return _run_hashes(self.hashes, at, at + length), first
+        return run_hashes(self.hashes, at, at + length), first
 
     def whole(self) -> np.ndarray:
         """One hash of each text's whole word sequence."""
-        return _run_hashes(self.hashes, self.first[:-1], self.first[1:])
+        return run_hashes(self.hashes, self.first[:-1], self.first[1:])
 
 
 def words_of(texts: pa.Array, lower: bool = False) -> Words:
@@ -97,7 +98,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     after = np.concatenate([inside, [False]])
     starts = np.flatnonzero(after & (~before | edges))
     ends = np.flatnonzero(before & (~after | edges))
-    return Words(data, starts, ends, np.searchsorted(starts, bounds), _run_hashes(_BYTE_VALUES[data], starts, ends))
+    return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds), run_hashes(_BYTE_VALUES[data], starts, ends))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
