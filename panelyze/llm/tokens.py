@@ -27,7 +27,7 @@ from panelyze.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 300_000  # pre-tokens whose ids a task keeps at hand
+REMEMBERED = 600_000  # pre-tokens whose ids a task keeps at hand
 
 
 def byte_characters() -> list[str]:
@@ -71,20 +71,21 @@ class Codec:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens))
         self.split = regex.compile(SPLIT).findall
         self.characters = dict(enumerate(byte_characters()))
-        self.ids: dict[str, list[int]] = {}
+        self.ids: dict[str, bytes] = {}  # packed, so that a text's ids are joined at once
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         parts = self.split(text)
-        new = {part for part in parts if part not in self.ids}
+        new = set(parts).difference(self.ids)
         if len(self.ids) + len(new) > REMEMBERED:
             self.ids.clear()
             new = set(parts)
         mapped = [part.encode().decode("latin-1").translate(self.characters) for part in new]
-        self.ids.update(zip(new, self.model.encode(mapped, num_threads=1), strict=True))
-        return list(itertools.chain.from_iterable(map(self.ids.__getitem__, parts)))
+        for part, ids in zip(new, self.model.encode(mapped, num_threads=1), strict=True):
+            self.ids[part] = struct.pack(f"={len(ids)}i", *ids)
+        return np.frombuffer(b"".join(map(self.ids.__getitem__, parts)), dtype=np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -107,7 +108,7 @@ def encode_texts(documents: DataFrame, vocabulary: bytes, id_column: str = "doc_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = codec(sent.value).encode
         for batch in slices(batches, "text", 1 << 20):
-            lists = [np.array(of(text or ""), dtype=np.int32) for text in batch["text"].to_pylist()]
+            lists = [of(text or "") for text in batch["text"].to_pylist()]
             bounds = np.cumsum([0, *map(len, lists)], dtype=np.int32)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(bounds, np.concatenate(lists))})
 
@@ -124,7 +125,9 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
-                yield rows.append_column("bytes", pa.array([of(ids or ()) for ids in rows["ids"].to_pylist()], pa.binary()))
+                ids, ends = rows["ids"].flatten().to_numpy(), np.cumsum(rows["ids"].value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+                texts = [of(ids[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+                yield rows.append_column("bytes", pa.array(texts, pa.binary()))
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, bytes binary")
 
