@@ -98,43 +98,37 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(text)), "hash": windows[wanted].view(np.int64)})
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the words of marked paths and windows."""
-    for batch in slices(batches, "text"):
-        words = words_of(batch["text"])
-        paths, (windows, first) = paths_of(words), words.runs(WINDOW)
-        of_window = np.repeat(np.arange(len(batch)), np.diff(first))
-        gone = np.repeat(_marked(batch["marks"], paths.text, paths.hashes), paths.windows)
-        gone |= _marked(batch["marks"], of_window, windows)
-        start = (np.arange(len(windows)) - first[of_window] + words.first[of_window])[gone]
-        cover = np.bincount(start, minlength=len(words.starts) + 1) - np.bincount(start + WINDOW, minlength=len(words.starts) + 1)
-        removed = np.cumsum(cover)[:-1] > 0
-        # a removed word takes the white space after it along
-        last = np.zeros(len(words.starts), dtype=bool)
-        last[words.first[1:][words.counts() > 0] - 1] = True
-        until = np.append(words.starts[1:], 0)
-        until[last] = words.bounds[1:][words.counts() > 0]
-        size = len(words.data) + 1
-        inside = np.cumsum(np.bincount(words.starts[removed], minlength=size) - np.bincount(until[removed], minlength=size))
-        keep = inside[:-1] == 0
-        bounds = np.concatenate([[0], np.cumsum(keep)])[words.bounds].astype(np.int32)
-        texts = pa.StringArray.from_buffers(len(batch), pa.py_buffer(bounds), pa.py_buffer(words.data[keep]))
-        counts = np.concatenate([[0], np.cumsum(removed)])
-        yield pa.record_batch({
-            "doc_id": batch["doc_id"], "text": pc.if_else(batch["text"].is_valid(), texts, None),
-            "n_words": words.counts(), "n_removed": np.diff(counts[words.first])})
-
-
-def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: doc_id, text (without repeated passages), n_words (before) and n_removed.
-
-    White space around the words that stay is kept. Null texts stay null; texts of
-    fewer than 50 words have no window and stay whole. Rows that share an id count as
-    one document, rows without an id are left whole and are no source for others. Other
-    columns are ignored.
-    """
+def cut(texts: pa.Array, marks: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts without the words of marked paths and windows, and the numbers of words that
+    they had and lost."""
+    words = words_of(texts)
+    paths, (windows, first) = paths_of(words), words.runs(WINDOW)
+    of_window = np.repeat(np.arange(len(texts)), np.diff(first))
+    gone = np.repeat(_marked(marks, paths.text, paths.hashes), paths.windows) | _marked(marks, of_window, windows)
+    start = (np.arange(len(windows)) - first[of_window] + words.first[of_window])[gone]
+    removed = _covered(start, start + WINDOW, len(words.starts))
+    # a removed word takes the white space after it along
+    filled = words.counts() > 0
+    until = np.append(words.starts[1:], 0)[: len(words.starts)]
+    until[words.first[1:][filled] - 1] = words.bounds[1:][filled]
+    keep = ~_covered(words.starts[removed], until[removed], len(words.data))
+    bounds = np.concatenate([[0], np.cumsum(keep)])[words.bounds].astype(np.int32)
+    kept = pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(words.data[keep]))
+    lost = np.diff(np.concatenate([[0], np.cumsum(removed)])[words.first])
+    return pc.if_else(texts.is_valid(), kept, pa.scalar(None, pa.string())), words.counts(), lost
+
+
+def _covered(start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Places from 0 to size - 1 that lie in one of the spans."""
+    return np.cumsum(np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:size] > 0
+
+
+def repeated_marks(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """doc_id and marks: hashes of the paths and windows of a document that one with a
+    smaller id has too. Documents without any have no row."""
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    edges = texts.where("doc_id is not null").mapInArrow(_edges, "doc_id long, kmer long, path long")
+    texts = texts.where("doc_id is not null")
+    edges = texts.mapInArrow(_edges, "doc_id long, kmer long, path long")
     repeated = stored(edges.groupBy("kmer").agg(
         F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
         (F.min("path") != F.max("path")).alias("branches")).where("source < last").drop("last"), "passage-kmers")
@@ -151,9 +145,40 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     earliest = stored(earliest.where("source < last").drop("last"), "passage-earliest")
     compared = windows.join(earliest, "hash").where("source < doc_id").select("doc_id", "hash")
 
-    marks = settled.unionByName(compared).groupBy("doc_id").agg(F.collect_set("hash").alias("marks"))
-    return texts.join(marks, "doc_id", "left").select("doc_id", "text", "marks").mapInArrow(
-        _cut, "doc_id long, text string, n_words long, n_removed long")
+    return settled.unionByName(compared).groupBy("doc_id").agg(F.collect_set("hash").alias("marks"))
+
+
+def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: doc_id, text (without repeated passages), n_words (before) and n_removed.
+
+    White space around the words that stay is kept. Null texts stay null; texts of
+    fewer than 50 words have no window and stay whole. Rows that share an id count as
+    one document, rows without an id are left whole and are no source for others. Other
+    columns are ignored.
+    """
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            text, n_words, n_removed = cut(batch["text"], batch["marks"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": text, "n_words": n_words, "n_removed": n_removed})
+
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    return texts.join(repeated_marks(texts), "doc_id", "left").select("doc_id", "text", "marks").mapInArrow(
+        remove, "doc_id long, text string, n_words long, n_removed long")
+
+
+def without_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents with all their columns, repeated passages cut from their texts."""
+    names = documents.columns
+    place = names.index(text_column)
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_column):
+            columns = batch.columns
+            columns[place] = cut(columns[place], columns[-1])[0]
+            yield pa.record_batch(columns[:-1], names)
+
+    marks = repeated_marks(documents, id_column, text_column).select(F.col("doc_id").alias("_marked_id"), F.col("marks").alias("_marks"))
+    return documents.join(marks, F.col(id_column) == F.col("_marked_id"), "left").drop("_marked_id").mapInArrow(remove, documents.schema)
 
 
 def passage_digests(spark: SparkSession, source_dir: str) -> DataFrame:

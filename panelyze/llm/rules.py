@@ -118,6 +118,20 @@ def learn_field(documents: DataFrame, labels: DataFrame, size: int = SAMPLE) ->
     return train_field(parts, rows["quality"].to_numpy()[fit] == 0)
 
 
+def verdicts(texts: pa.Array, field: LineField) -> dict[str, np.ndarray]:
+    """Counts and verdict of every text."""
+    lines = lines_of(texts)
+    n_words = lines.words.counts()
+    repeats = np.concatenate([[0], np.cumsum(lines.repeated_word)])[lines.words.first]
+    repeats = np.diff(repeats)
+    content = lines.per_text(lines.n_words * (field.decode(lines) == 0))
+    failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEATED * n_words)
+    return {"n_words": n_words, "word_chars": lines.per_text(lines.count(CODE_POINT & ~SPACES)),
+            "n_symbols": lines.per_text(lines.count(SYMBOLS)), "n_dup_lines": lines.per_text(lines.duplicate),
+            "n_repeat_words": repeats, "content_words": content, "base_failed": failed,
+            "kept": ~failed & (100 * content >= MIN_CONTENT * n_words)}
+
+
 def judge_quality(documents: DataFrame, field: LineField, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, content_words (in lines decoded as content), base_failed and kept.
@@ -128,23 +142,22 @@ def judge_quality(documents: DataFrame, field: LineField, id_column: str = "doc_
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            lines = lines_of(batch["text"])
-            n_words = lines.words.counts()
-            repeats = np.concatenate([[0], np.cumsum(lines.repeated_word)])
-            repeats = repeats[lines.words.first[1:]] - repeats[lines.words.first[:-1]]
-            content = lines.per_text(lines.n_words * (field.decode(lines) == 0))
-            failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEATED * n_words)
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "n_words": n_words, "word_chars": lines.per_text(lines.count(CODE_POINT & ~SPACES)),
-                "n_symbols": lines.per_text(lines.count(SYMBOLS)), "n_dup_lines": lines.per_text(lines.duplicate),
-                "n_repeat_words": repeats, "content_words": content, "base_failed": failed,
-                "kept": ~failed & (100 * content >= MIN_CONTENT * n_words)})
+            yield pa.record_batch({"doc_id": batch["doc_id"]} | verdicts(batch["text"], field))
 
     return documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
         judge, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                "content_words long, base_failed boolean, kept boolean")
 
 
+def keep_good(documents: DataFrame, field: LineField, text_column: str = "text") -> DataFrame:
+    """The documents that the quality rules keep, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_column):
+            yield batch.filter(pa.array(verdicts(batch[text_column], field)["kept"]))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge every document by the quality rules."""
     documents = read_table(spark, source_dir, "documents")

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelyze.llm.components import components
@@ -202,6 +202,15 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each(documents: DataFrame, groups: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The document with the smallest id of each group, with all its columns. Of rows that
+    share an id one stays; rows without an id all stay."""
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_other_id"))
+    rest = documents.join(others, F.col(id_column) == F.col("_other_id"), "left_anti")
+    again = F.row_number().over(Window.partitionBy(id_column).orderBy(id_column))
+    return rest.withColumn("_again", again).where(F.col(id_column).isNull() | (F.col("_again") == 1)).drop("_again")
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all documents by similarity."""
     return similar_groups(read_table(spark, source_dir, "documents"))
