@@ -24,8 +24,8 @@ from panelyze.sources.tables import read_table
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of the words
 MIN_CONTENT = 50  # percent of the words
-SAMPLE = 4000  # labelled documents to learn from
-SAMPLE_LINES = 60  # longest of them
+SAMPLE = 1500  # labelled documents to learn from
+SAMPLE_LINES = 40  # lines of the longest of them
 
 
 @dataclass
@@ -68,17 +68,18 @@ def _expected(emission: np.ndarray, there: np.ndarray, moves: np.ndarray) -> tup
     ahead, behind = np.zeros((2, documents, length, 2))
     ahead[:, 0] = scores[:, 0]
     for i in range(1, length):
-        ahead[:, i] = np.logaddexp.reduce(ahead[:, i - 1, :, None] + moves, axis=1) + scores[:, i]
+        ahead[:, i] = np.logaddexp(*(ahead[:, i - 1, k, None] + moves[k] for k in (0, 1))) + scores[:, i]
     for i in range(length - 2, -1, -1):
-        after = np.logaddexp.reduce(moves + (scores[:, i + 1] + behind[:, i + 1])[:, None, :], axis=2)
+        later = scores[:, i + 1] + behind[:, i + 1]
+        after = np.logaddexp(*(later[:, k, None] + moves[:, k] for k in (0, 1)))
         behind[:, i] = np.where(there[:, i + 1, None], after, 0)
-    total = np.logaddexp.reduce(ahead + behind, axis=2)
+    total = np.logaddexp(*np.moveaxis(ahead + behind, 2, 0))
     chance = np.exp(ahead[..., 1] + behind[..., 1] - total)
     pairs = np.exp(ahead[:, :-1, :, None] + moves + (scores + behind)[:, 1:, None, :] - total[:, 1:, None, None])
     return chance, (pairs * there[:, 1:, None, None]).sum(axis=(0, 1))
 
 
-def train_field(features: list[np.ndarray], low_quality: np.ndarray, rounds: int = 3, steps: int = 150) -> LineField:
+def train_field(features: list[np.ndarray], low_quality: np.ndarray, rounds: int = 3, steps: int = 80) -> LineField:
     """Fit the field to documents, each a matrix of its lines' features."""
     length = max(map(len, features))
     x = np.zeros((len(features), length, features[0].shape[1]))
@@ -108,7 +109,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
 
 
 def learn_field(documents: DataFrame, labels: DataFrame, size: int = SAMPLE) -> LineField:
-    """Train on a bounded sample of labelled documents of up to 60 lines."""
+    """Train on a bounded sample of labelled documents of up to 40 lines."""
     rows = labelled_sample(documents, labels, size).where("text is not null").select("text", "quality").toArrow().combine_chunks()
     if not rows.num_rows:
         return LineField(np.zeros(9), np.zeros((2, 2)))  # nothing to learn from: all lines are content
