@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelyze.schemas import TIER_ORDER, VALUE_TYPE
 
 # A plain decimal number: optional minus, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,6 +10,8 @@ smallest area name.
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,12 +69,13 @@ def current_observations_from(obs: DataFrame, payload: list[str] | None = None)
     return latest_per_key(obs, OBSERVATION_KEY, observation_order(), payload, smallest=True)
 
 
-def current_observations(sheets: DataFrame, indicators: list[str] | None = None) -> DataFrame:
+def current_observations(sheets: DataFrame, indicators: list[str] | None = None,
+                         years: Container[int] | None = None) -> DataFrame:
     """Current observations: CountryCode, IndicatorCode, Year, Value, load_date, CountryName."""
-    return current_observations_from(observations(sheets, indicators)).select(
+    return current_observations_from(observations(sheets, indicators, years)).select(
         "CountryCode", "IndicatorCode", "Year", "Value", "load_date", "CountryName")
 
 
-def panel(sheets: DataFrame) -> DataFrame:
+def panel(sheets: DataFrame, years: Container[int] | None = None) -> DataFrame:
     """Current observations of economic output, one per (area, year)."""
-    return current_observations(sheets, [OUTPUT_INDICATOR])
+    return current_observations(sheets, [OUTPUT_INDICATOR], years)

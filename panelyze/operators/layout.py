@@ -1,24 +1,10 @@
-"""Guards on how input rows are spread over tasks."""
+"""How rows are dealt to tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``minimum`` partitions (default: the
-    cluster's default parallelism) when its scan yields fewer.
-
-    Few large files with few row groups give few scan tasks, and the unpivot or
-    JSON parsing that follows is the heavy part of a job. A large input already
-    splits into many tasks and passes through unchanged, without a shuffle.
-    """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def range_slices(df: DataFrame, keys: list, slices: int | None = None) -> DataFrame:
     """Range-partition ``df`` on ``keys`` into contiguous slices numbered in
     ``_slice`` and store the result in the session's checkpoint folder.

@@ -17,10 +17,3 @@ def top_k_with_ties(df: DataFrame, partition: list[str], order: list[Column], k:
     """
     window = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_col, F.rank().over(window)).where(F.col(rank_col) <= k)
-
-
-def rows_at_maximum(df: DataFrame, measure: str) -> DataFrame:
-    """Rows whose ``measure`` equals its overall maximum (rank 1 with ties), as an
-    equi-join on the maximum rather than a single-partition window."""
-    best = df.agg(F.max(measure).alias(measure))
-    return df.join(best, measure, "inner")

@@ -17,8 +17,21 @@ ARCHIVE_OBSERVATION_COLUMNS = ["archive_id", "CountryName", "CountryCode", "Indi
                                "Year", "Value", "load_date"]
 
 
-def _quarantine(expanded: DataFrame) -> DataFrame:
-    return expanded.where(F.col("error").isNotNull()).select("archive_id", "load_date", "error")
+def _landed_members(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
+    """Members of all archives, expanded and stored once, one folder per load date;
+    unreadable archives are rows with ``error``. Their quarantine is written first."""
+    landing = f"{store}/archive_landing"
+    expanded = archives.expand_archives(read_table(spark, source_dir, "indicator_archives"))
+    sinks.load_once(expanded.where(F.col("error").isNotNull()).select("archive_id", "load_date", "error"),
+                    f"{store}/archive_quarantine")
+    sinks.load_once(expanded, landing, partition_by=["load_date"])
+    return spark.read.parquet(landing)
+
+
+def _quarantine_records(records: DataFrame, path: str) -> None:
+    """Store the records that don't fit their header, and members that are no CSV text."""
+    sinks.load_once(records.where(F.col("error").isNotNull()).select("archive_id", "load_date", "record_no", "fields", "error"),
+                    path)
 
 
 def archive_member_landing(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -27,13 +40,8 @@ def archive_member_landing(spark: SparkSession, source_dir: str, store_dir: str
     Members are written once into a landing table with one folder per load
     date; unreadable downloads go to a quarantine table by archive id.
     """
-    store = _store(spark, source_dir, store_dir)
-    landing = f"{store}/archive_landing"
-    expanded = archives.expand_archives(read_table(spark, source_dir, "indicator_archives"))
-    if sinks.load_once(expanded, landing, partition_by=["load_date"]):
-        sinks.load_once(_quarantine(spark.read.parquet(landing)), f"{store}/archive_quarantine")
-    stored = spark.read.parquet(landing)
-    return stored.where(F.col("error").isNull()).select(*MEMBER_COLUMNS)
+    landed = _landed_members(spark, source_dir, _store(spark, source_dir, store_dir))
+    return landed.where(F.col("error").isNull()).select(*MEMBER_COLUMNS)
 
 
 def _archive_observation_schema() -> T.StructType:
@@ -46,19 +54,26 @@ def _archive_observation_schema() -> T.StructType:
 
 def archive_observation_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Parse the data CSV of each download into long observations, stored once
-    and partitioned by load date; unreadable downloads are quarantined."""
+    and partitioned by load date; unreadable downloads and records are quarantined."""
     store = _store(spark, source_dir, store_dir)
     path = f"{store}/archive_observations"
-    expanded = archives.expand_archives(read_table(spark, source_dir, "indicator_archives"))
-    if sinks.load_once(archives.archive_observations(expanded), path, partition_by=["load_date"]):
-        sinks.load_once(_quarantine(expanded), f"{store}/archive_observation_quarantine")
+    if not sinks.is_complete(spark, path):
+        records = archives.data_records(_landed_members(spark, source_dir, store))
+        _quarantine_records(records, f"{store}/archive_observation_quarantine")
+        sinks.load_once(archives.archive_observations(records), path, partition_by=["load_date"])
     return spark.read.schema(_archive_observation_schema()).parquet(path).select(*ARCHIVE_OBSERVATION_COLUMNS)
 
 
-def archive_area_notes_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of the country metadata member of every readable download."""
-    expanded = archives.expand_archives(read_table(spark, source_dir, "indicator_archives"))
-    return archives.archive_area_notes(expanded)
+def archive_area_notes_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rows of the country metadata member of every readable download, stored once;
+    unreadable downloads and records are quarantined."""
+    store = _store(spark, source_dir, store_dir)
+    path = f"{store}/archive_area_notes"
+    if not sinks.is_complete(spark, path):
+        records = archives.notes_records(_landed_members(spark, source_dir, store))
+        _quarantine_records(records, f"{store}/archive_area_notes_quarantine")
+        sinks.load_once(archives.archive_area_notes(records), path)
+    return spark.read.parquet(path)
 
 
 def all_observations_union(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelyze import sinks
-from panelyze.operators.current import (current_entities_from_records, current_observations_from,
+from panelyze.operators.current import (OBSERVATION_KEY, current_entities, current_entities_from_records, current_observations_from,
                                         merge_entity_rows)
 from panelyze.operators.latest import latest_per_key
 from panelyze.plans.common_sql import FEED_CTES_SQL, RECORD_COLUMN_LIST_SQL, SHEET_CTES_SQL, with_ctes
-from panelyze.plans.panel import BOTTOM_K_BY_REGION_SQL, bottom_k_by_region_df
+from panelyze.plans.panel import bottom_k_by_region_df
 from panelyze.schemas import OBSERVATION_COLUMNS, OUTPUT_INDICATOR, RECORD_COLUMNS, VALUE_TYPE
 from panelyze.session import shared_root
 from panelyze.sources import feed
@@ -57,9 +57,8 @@ def entity_feed_load(spark: SparkSession, source_dir: str, store_dir: str | None
     store = _store(spark, source_dir, store_dir)
     pages = read_table(spark, source_dir, "entity_pages")
     staging = f"{store}/entity_staging"
-    if sinks.load_once(feed.feed_records(pages, keep=("page_id", "run_id", "fetched_at"))
-                       .select(*STAGING_COLUMNS), staging):
-        sinks.load_once(feed.bad_pages(pages), f"{store}/entity_page_quarantine")
+    sinks.load_once(feed.bad_pages(pages), f"{store}/entity_page_quarantine")
+    sinks.load_once(feed.feed_records(pages, keep=("page_id", "run_id", "fetched_at")).select(*STAGING_COLUMNS), staging)
     return spark.read.parquet(staging).select(*STAGING_COLUMNS)
 
 
@@ -78,7 +77,7 @@ DIMENSION_BUCKETS = 256
 
 def dimension_table(spark: SparkSession, dim_path: str) -> sinks.BucketedTable:
     """The entity dimension, bucketed by a hash of the id."""
-    return sinks.BucketedTable(spark, dim_path, "id", DIMENSION_BUCKETS)
+    return sinks.BucketedTable(spark, dim_path, ["id"], DIMENSION_BUCKETS)
 
 
 def read_dimension(spark: SparkSession, dim_path: str, version: int | None = None) -> DataFrame | None:
@@ -160,14 +159,12 @@ def checked_sheet_load(spark: SparkSession, source_dir: str, store_dir: str | No
     checks = sheet_source.header_check(sheets)
     accepted = checks.where(F.col("header_ok")).select(*FILE_KEY)
     path = f"{store}/checked_observations"
+    if sinks.load_once(checks.where(~F.col("header_ok")), f"{store}/refused_sheet_files"):
+        count = spark.read.parquet(f"{store}/refused_sheet_files").count()
+        if count:
+            log.warning("refused %d sheet files whose header is not ok; see %s/refused_sheet_files", count, store)
     lines = sheets.join(accepted, FILE_KEY, "left_semi")
-    if sinks.load_once(sheet_source.observations(lines), path, partition_by=["load_date"]):
-        refused = checks.where(~F.col("header_ok"))
-        if sinks.load_once(refused, f"{store}/refused_sheet_files"):
-            count = spark.read.parquet(f"{store}/refused_sheet_files").count()
-            if count:
-                log.warning("refused %d sheet files whose header is not ok; see %s/refused_sheet_files",
-                            count, store)
+    sinks.load_once(sheet_source.observations(lines), path, partition_by=["load_date"])
     return read_observation_table(spark, path)
 
 
@@ -203,18 +200,23 @@ def merge_current_values(current: DataFrame, observations: DataFrame) -> DataFra
     return current_observations_from(both).select(*CURRENT_VALUE_COLUMNS)
 
 
+def current_value_table(spark: SparkSession, path: str, buckets: int = 64) -> sinks.BucketedTable:
+    """The current-value table, bucketed by a hash of area, indicator and year."""
+    return sinks.BucketedTable(spark, path, OBSERVATION_KEY, buckets)
+
+
 def merge_observations_into(spark: SparkSession, observations: DataFrame, path: str,
                             version: int | None = None, buckets: int = 64) -> DataFrame | None:
     """Merge observations into the current-value table at ``path``.
 
-    The table is bucketed by indicator code, so a batch that carries a few
-    indicators rewrites only their buckets. ``version`` defaults to the next one;
-    a version already committed is left as it is.
+    The table is bucketed by its whole key, so the values of one much reported
+    indicator spread over all buckets. ``version`` defaults to the next one; a
+    version already committed is left as it is.
     """
-    table = sinks.BucketedTable(spark, path, "IndicatorCode", buckets)
+    table = current_value_table(spark, path, buckets)
     version = version or (table.latest_version() or 0) + 1
-    table.merge(observations.select(*CURRENT_VALUE_COLUMNS), merge_current_values, version,
-                _current_value_schema())
+    incoming = current_observations_from(observations.select(*CURRENT_VALUE_COLUMNS)).select(*CURRENT_VALUE_COLUMNS)
+    table.merge(incoming, merge_current_values, version, _current_value_schema())
     result = table.read(version, _current_value_schema())
     return result.select(*CURRENT_VALUE_COLUMNS) if result is not None else None
 
@@ -234,21 +236,20 @@ SELECT CountryCode, IndicatorCode, Year, Value, load_date, CountryName FROM curr
 
 
 def incremental_sheet_load(spark: SparkSession, source_dir: str, store_dir: str | None = None,
-                           files_per_batch: int = 10000, max_batches: int | None = None) -> DataFrame:
+                           files_per_batch: int = 10000) -> DataFrame:
     """Load sheet files not loaded before, each landed file exactly once.
 
     Files are (source_file, load_date). Each batch writes its observations to
     its own folder and then records its files in the ledger; the ledger entry is
     the commit. A stop before the ledger write leaves an uncommitted folder that
     the next run ignores and writes again under a new attempt, so no file is
-    lost or loaded twice. ``max_batches`` stops early, as an interrupted run would.
+    lost or loaded twice.
     """
     store = _store(spark, source_dir, store_dir)
     ledger = sinks.VersionedTable(spark, f"{store}/sheet_ledger")
     data_root = f"{store}/sheet_batches"
     sheets = read_table(spark, source_dir, "indicator_sheets")
-    batches = 0
-    while max_batches is None or batches < max_batches:
+    while True:
         loaded = _committed_files(spark, ledger)
         pending = sheets.select(*FILE_KEY).distinct()
         if loaded is not None:
@@ -260,7 +261,9 @@ def incremental_sheet_load(spark: SparkSession, source_dir: str, store_dir: str
             break
         batch = (ledger.latest_version() or 0) + 1
         files = spark.createDataFrame(chosen, "source_file string, load_date date")
-        lines = sheets.join(files, FILE_KEY, "left_semi")
+        # The names reach the scan, which skips the row groups of other files.
+        named = sheets.where(F.col("source_file").isin(sorted({name for name, _ in chosen})))
+        lines = named.join(files, FILE_KEY, "left_semi")
         obs = sheet_source.observations(lines)
         payload = ["CountryName", "CountryCode", "IndicatorName", "IndicatorCode", "Value"]
         once = latest_per_key(obs, ["source_file", "load_date", "line_no", "Year"],
@@ -271,7 +274,6 @@ def incremental_sheet_load(spark: SparkSession, source_dir: str, store_dir: str
         if loaded is not None:
             entries = loaded.unionByName(entries)
         ledger.write(entries, batch)
-        batches += 1
         if len(chosen) < files_per_batch:
             # Fewer files than a full batch means none were left over.
             break
@@ -361,8 +363,9 @@ def snapshot_reread(spark: SparkSession, source_dir: str, root: str | None = Non
     as the all-string view ``country``."""
     run_date = _run_date(load_date)
     export = _export_root(spark, source_dir, root)
-    if not sinks.is_complete(spark, snapshots.dated_folder(export, run_date)):
-        snapshot_export(spark, source_dir, export, run_date)
+    path = f"{snapshots.dated_folder(export, run_date)}/country"
+    if not sinks.is_complete(spark, path):
+        snapshots.write_csv(current_entities(read_table(spark, source_dir, "entity_pages")), path)
     return read_country_snapshot(spark, export, run_date)
 
 
@@ -396,9 +399,10 @@ def inferred_snapshot_scan(spark: SparkSession, source_dir: str, root: str | Non
     inferred column types."""
     run_date = _run_date(load_date)
     export = _export_root(spark, source_dir, root)
-    if not sinks.is_complete(spark, snapshots.dated_folder(export, run_date)):
-        snapshot_export(spark, source_dir, export, run_date)
-    return read_observation_snapshot(spark, f"{snapshots.dated_folder(export, run_date)}/countryGDP")
+    path = f"{snapshots.dated_folder(export, run_date)}/countryGDP"
+    if not sinks.is_complete(spark, path):
+        snapshots.write_csv(sheet_source.observations(read_table(spark, source_dir, "indicator_sheets")), path)
+    return read_observation_snapshot(spark, path)
 
 
 # ---------------------------------------------------------------- the daily flow
@@ -418,7 +422,7 @@ def daily_snapshot_run(spark: SparkSession, source_dir: str, store_dir: str | No
         merge_records_into_dimension(spark, staged, f"{store}/entity_dimension")
     obs_new = not sinks.is_complete(spark, f"{store}/observations")
     observations = sheet_observation_load(spark, source_dir, store)
-    if obs_new or sinks.BucketedTable(spark, f"{store}/current_values", "IndicatorCode").latest_version() is None:
+    if obs_new or current_value_table(spark, f"{store}/current_values").latest_version() is None:
         merge_observations_into(spark, observations, f"{store}/current_values")
     export = f"{store}/export"
     folder = snapshots.dated_folder(export, run_date)
@@ -428,13 +432,10 @@ def daily_snapshot_run(spark: SparkSession, source_dir: str, store_dir: str | No
     country = read_country_snapshot(spark, export, run_date, view="country")
     gdp = snapshots.read_csv(spark, f"{folder}/countryGDP")
     gdp.createOrReplaceTempView("country_gdp")
-    typed = gdp.where(F.col("IndicatorCode") == OUTPUT_INDICATOR).select(
+    typed = gdp.where((F.col("IndicatorCode") == OUTPUT_INDICATOR) & (F.col("Year") == str(year))).select(
         "CountryCode", "IndicatorCode", F.col("Year").cast("int").alias("Year"),
         F.col("Value").cast(VALUE_TYPE).alias("Value"), F.col("load_date").cast("date").alias("load_date"),
         "CountryName")
     panel_rows = current_observations_from(typed)
     return bottom_k_by_region_df(panel_rows, country, year, k)
 
-
-DAILY_SNAPSHOT_RUN_SQL = BOTTOM_K_BY_REGION_SQL
-

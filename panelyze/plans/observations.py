@@ -223,9 +223,14 @@ WITH per_line AS (SELECT source_file, load_date, line_no, count(*) AS n FROM ind
 SELECT source_file, load_date, max(n) AS copies, count(*) AS lines FROM per_line GROUP BY ALL HAVING max(n) > 1"""
 
 
-def unparsable_cells(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sheet cells that hold text but no number."""
-    return sheet_source.unparsable_cells(read_table(spark, source_dir, "indicator_sheets"))
+def unparsable_cells(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Sheet cells that hold text but no number, stored once as a table of their own."""
+    from panelyze import sinks
+    from panelyze.plans.loads import _store
+    cells = sheet_source.unparsable_cells(read_table(spark, source_dir, "indicator_sheets"))
+    path = f"{_store(spark, source_dir, store_dir)}/unparsable_cells"
+    sinks.load_once(cells, path)
+    return spark.read.schema(cells.schema).parquet(path)
 
 
 UNPARSABLE_CELLS_SQL = """

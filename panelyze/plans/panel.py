@@ -11,6 +11,8 @@ unbounded windows, so a huge region never sits in one task.
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,13 @@ from panelyze.sources.tables import read_table
 ENTITY_ATTRS = ["id", "name", "regionvalue", "incomeLevelvalue"]
 
 
-def load_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return panel(read_table(spark, source_dir, "indicator_sheets"))
+def load_panel(spark: SparkSession, source_dir: str, years: Container[int] | None = None) -> DataFrame:
+    return panel(read_table(spark, source_dir, "indicator_sheets"), years)
+
+
+def since(year: int) -> range:
+    """All years from ``year`` on."""
+    return range(year, 10_000)
 
 
 def enrich(panel_rows: DataFrame, entities: DataFrame) -> DataFrame:
@@ -36,11 +43,8 @@ def enrich(panel_rows: DataFrame, entities: DataFrame) -> DataFrame:
     return panel_rows.join(dim, panel_rows["CountryCode"] == dim["id"], "inner")
 
 
-def load_enriched(spark: SparkSession, source_dir: str, year_filter=None) -> DataFrame:
-    rows = load_panel(spark, source_dir)
-    if year_filter is not None:
-        rows = rows.where(year_filter)
-    return enrich(rows, current_entities(read_table(spark, source_dir, "entity_pages")))
+def load_enriched(spark: SparkSession, source_dir: str, years: Container[int] | None = None) -> DataFrame:
+    return enrich(load_panel(spark, source_dir, years), current_entities(read_table(spark, source_dir, "entity_pages")))
 
 
 def _group_totals(df: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
@@ -65,7 +69,7 @@ FROM panel p JOIN current_entities e ON p.CountryCode = e.id""")
 def regional_totals(spark: SparkSession, source_dir: str, from_year: int = 2017) -> DataFrame:
     """For each area-year from ``from_year`` on, the total output of its region in
     that year; ordered by year, income tier label and name."""
-    joined = load_enriched(spark, source_dir, F.col("Year") >= from_year)
+    joined = load_enriched(spark, source_dir, since(from_year))
     with_total = _group_totals(joined, ["regionvalue", "Year"], "Value", "cumulative_sum")
     return with_total.select(
         "Year", F.col("regionvalue").alias("region"), F.col("incomeLevelvalue").alias("IncomeValue"),
@@ -85,7 +89,7 @@ ORDER BY Year NULLS FIRST, IncomeValue NULLS FIRST, CountryName NULLS FIRST""")
 def regional_running_totals(spark: SparkSession, source_dir: str, from_year: int = 2017) -> DataFrame:
     """Running output within each region and year, from the lowest income tier to
     the highest, then by name and code; the last row of a group is its total."""
-    joined = load_enriched(spark, source_dir, F.col("Year") >= from_year).withColumn(
+    joined = load_enriched(spark, source_dir, since(from_year)).withColumn(
         "_tier_rank", tier_rank("incomeLevelvalue"))
     order = [F.col("_tier_rank").asc_nulls_first(), F.col("CountryName").asc_nulls_first(),
              F.col("CountryCode").asc_nulls_first()]
@@ -190,16 +194,7 @@ def bottom_k_by_region(spark: SparkSession, source_dir: str, year: int = 2017, k
     rounded to whole units. Rows sharing region, name and rounded value form one
     group whose rank uses their summed value."""
     entities = current_entities(read_table(spark, source_dir, "entity_pages"))
-    return bottom_k_by_region_df(load_panel(spark, source_dir), entities, year, k)
-
-
-BOTTOM_K_BY_REGION_SQL = with_ctes(FEED_CTES_SQL, SHEET_CTES_SQL, query="""
-, t AS (SELECT e.regionvalue AS Region, p.CountryName, CAST(round(p.Value, 0) AS DECIMAL(38,0)) AS GDPValue
-        FROM panel p JOIN current_entities e ON p.CountryCode = e.id WHERE p.Year = 2017),
-g AS (SELECT Region, CountryName, GDPValue,
-             CAST(rank() OVER (PARTITION BY Region ORDER BY sum(GDPValue) ASC NULLS FIRST) AS INTEGER) AS ranking
-      FROM t GROUP BY Region, CountryName, GDPValue)
-SELECT * FROM g WHERE ranking BETWEEN 1 AND 3""")
+    return bottom_k_by_region_df(load_panel(spark, source_dir, [year]), entities, year, k)
 
 
 # ---------------------------------------------------------------- growth
@@ -245,7 +240,7 @@ def growth_between_years(spark: SparkSession, source_dir: str, from_year: int =
     """Compound annual growth of output per area between two years."""
     if from_year >= to_year:
         raise ValueError("from_year must be before to_year")
-    rows = load_panel(spark, source_dir).where(F.col("Year").isin(from_year, to_year))
+    rows = load_panel(spark, source_dir, (from_year, to_year))
     ends = rows.groupBy("CountryCode").agg(
         F.max(F.when(F.col("Year") == from_year, F.col("Value"))).alias("start_value"),
         F.max(F.when(F.col("Year") == to_year, F.col("Value"))).alias("end_value"))
@@ -346,7 +341,7 @@ def running_totals_by_tier(spark: SparkSession, source_dir: str, from_year: int
     the highest (other labels after, by label); the last row is the region's
     total. Areas are summed per tier first, so the running sum only sees a few
     rows per region and year, however many areas a region holds."""
-    joined = load_enriched(spark, source_dir, F.col("Year") >= from_year)
+    joined = load_enriched(spark, source_dir, since(from_year))
     per_tier = joined.groupBy(F.col("regionvalue").alias("region"), "Year",
                               F.col("incomeLevelvalue").alias("IncomeLevel")).agg(
         F.sum("Value").cast(VALUE_TYPE).alias("tier_total"), F.count(F.lit(1)).alias("areas"))

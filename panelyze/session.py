@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,11 +58,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_store(spark: SparkSession, name: str = "store") -> str:
-    """A fresh, uniquely named folder below the shared root for one run's tables."""
-    return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def table_path(source_dir: str, table: str) -> str:
     """Location of one source table inside a folder of Parquet tables."""
     return os.path.join(source_dir, f"{table}.parquet")

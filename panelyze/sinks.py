@@ -192,25 +192,24 @@ class VersionedTable:
 
 
 class BucketedTable(VersionedTable):
-    """A versioned table split into hash buckets of one column, where a merge
+    """A versioned table split into hash buckets of its key, where a merge
     rewrites only the buckets its incoming rows fall into.
 
     A version's commit file is a manifest naming one folder per bucket; buckets
-    a merge does not touch keep the folder of the previous version, so a
-    micro-batch that brings one indicator rewrites that indicator's bucket, not
-    the whole table. Folders are never deleted or rewritten in place.
+    a merge does not touch keep the folder of the previous version, so a small
+    micro-batch rewrites a few buckets, not the whole table. Folders are never deleted or rewritten in place.
     """
 
     BUCKET = "_bucket"
 
-    def __init__(self, spark: SparkSession, path: str, column: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = 64):
         super().__init__(spark, path)
-        self.column = column
+        self.key = key
         self.buckets = buckets
 
     def bucket_of(self, df: DataFrame) -> DataFrame:
         from pyspark.sql import functions as F
-        return df.withColumn(self.BUCKET, F.pmod(F.xxhash64(F.col(self.column)), F.lit(self.buckets)).cast("int"))
+        return df.withColumn(self.BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
 
     def manifest(self, version: int) -> dict[int, str]:
         import json
@@ -240,12 +239,9 @@ class BucketedTable(VersionedTable):
         earlier = [v for v in self.versions() if v < version]
         previous = self.manifest(earlier[-1]) if earlier else {}
         from pyspark import StorageLevel
-        from panelyze.operators.layout import spread
         # The incoming rows are used twice (bucket list, then merge); keep them
         # rather than computing them again. Lost blocks are rebuilt from lineage.
-        # A stored table or micro-batch read as a few large partitions is spread
-        # over the cluster first, so the partial aggregate of the merge is parallel.
-        tagged = self.bucket_of(spread(incoming)).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = self.bucket_of(incoming).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Only bucket numbers reach the driver, at most ``buckets`` of them.
             touched = sorted(r[0] for r in tagged.select(self.BUCKET).distinct().collect())

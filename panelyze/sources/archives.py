@@ -3,17 +3,20 @@
 A ZIP cannot be split, so parallelism comes from having many archives: each one
 is opened by one Python task, row by row, so large archives are never batched
 together in memory. Unreadable downloads (truncated or corrupt) are kept apart
-with their error. The CSV members are tokenized in Python only to split records
-and fields (keeping whether a field was quoted); unpivoting, number parsing and
+with their error. The CSV members are read in Python only to split records
+and fields; unpivoting, number parsing and
 everything after happen in Spark.
 """
 
 from __future__ import annotations
 
+import csv
 import io
-import re
+import lzma
+import struct
 import sys
 import zipfile
+import zlib
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -44,74 +47,51 @@ class ExpandArchive:
             with zipfile.ZipFile(io.BytesIO(bytes(row["content"]))) as archive:
                 members = [(info.filename, archive.read(info)) for info in archive.infolist()
                            if not info.is_dir()]
-        except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError) as exc:
+        except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, ValueError,
+                RuntimeError, struct.error) as exc:  # damaged, encrypted or packed in a way unknown here
             yield row["archive_id"], row["fetched_at"], None, None, None, f"{type(exc).__name__}: {exc}"
             return
         for name, data in members:
             yield row["archive_id"], row["fetched_at"], name, len(data), data, None
 
 
-_FIELD = re.compile(r'"((?:[^"]|"")*)"|([^,\r\n"]*)')
-
-
-def split_csv(text: str) -> list[list[str | None]]:
-    """Split CSV text into records of fields. A quoted field keeps its text (a
-    quoted empty field is ''); an unquoted empty field is None. Quoted fields may
-    hold commas, doubled quotes and line breaks; lines end in CRLF or LF."""
-    records, fields, pos, end = [], [], 0, len(text)
-    while pos < end:
-        match = _FIELD.match(text, pos)
-        quoted, bare = match.group(1), match.group(2)
-        fields.append(quoted.replace('""', '"') if quoted is not None else (bare or None))
-        pos = match.end()
-        if pos < end and text[pos] == ",":
-            pos += 1
-            if pos == end:
-                fields.append(None)
-            continue
-        if text.startswith("\r\n", pos):
-            pos += 2
-        elif pos < end and text[pos] in "\r\n":
-            pos += 1
-        elif pos < end:
-            # A stray quote inside a bare field: keep it as text.
-            nxt = text.find(",", pos)
-            fields[-1] = (fields[-1] or "") + text[pos:nxt if nxt >= 0 else end]
-            pos = nxt if nxt >= 0 else end
-            continue
-        records.append(fields)
-        fields = []
-    if fields:
-        records.append(fields)
-    return records
-
-
 def _is_blank(record: list[str | None]) -> bool:
     return all(f is None for f in record)
 
 
 @udtf(returnType="archive_id bigint, load_date date, record_no int, header array<string>, "
-                 "fields array<string>")
+                 "fields array<string>, error string")
 class CsvRecords:
-    """Data records of a headed CSV member: records before the header line (the
-    first whose first field is ``first_label``) are preamble and skipped, blank
-    records are skipped, and a trailing empty field after the last header label
-    is dropped."""
+    """Data records of a headed CSV member. An unquoted empty field is null, a quoted
+    one the empty string.
+
+    Records before the header line (the first whose first field is ``first_label``)
+    are preamble and skipped, as are blank records. The empty last field after a
+    trailing comma is ignored. A record with more fields than the header, and a
+    member that is no UTF-8 CSV text, give a row with ``error``.
+    """
 
     def eval(self, row, first_label: str):
-        text = bytes(row["content"]).decode("utf-8-sig")
-        records = split_csv(text)
-        header_at = next((i for i, r in enumerate(records) if r and r[0] == first_label), None)
-        if header_at is None:
-            return
-        header = records[header_at]
-        while header and header[-1] is None:
-            header = header[:-1]
-        width = len(header)
-        for number, record in enumerate(records[header_at + 1:], start=header_at + 2):
-            if _is_blank(record):
-                continue
-            yield row["archive_id"], row["load_date"], number, header, (record + [None] * width)[:width]
+        archive, load_date = row["archive_id"], row["load_date"]
+        csv.field_size_limit(2**31 - 1)
+        header = None
+        try:
+            text = io.StringIO(bytes(row["content"]).decode("utf-8-sig"), newline="")
+            for number, record in enumerate(csv.reader(text, quoting=csv.QUOTE_NOTNULL), start=1):
+                if record and record[-1] is None:
+                    record = record[:-1]
+                if header is None:
+                    header = record if record and record[0] == first_label else None
+                elif not _is_blank(record):
+                    width = len(header)
+                    while len(record) > width and record[-1] is None:
+                        record = record[:-1]
+                    if len(record) > width:
+                        yield archive, load_date, number, header, record, f"{len(record)} fields under {width} labels"
+                    else:
+                        yield archive, load_date, number, header, record + [None] * (width - len(record)), None
+        except (UnicodeDecodeError, csv.Error) as exc:
+            yield archive, load_date, None, None, None, f"{type(exc).__name__}: {exc}"
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
@@ -133,16 +113,26 @@ def member_records(members: DataFrame, prefix: str, first_label: str) -> DataFra
     return CsvRecords(chosen.asTable(), F.lit(first_label))
 
 
-def archive_observations(members: DataFrame) -> DataFrame:
-    """Long observations of the data members: one row per data record and year
-    column whose field holds a number."""
-    records = member_records(members, DATA_PREFIX, DATA_HEADER_FIRST)
-    cells = records.select("archive_id", "load_date", "record_no",
+def data_records(members: DataFrame) -> DataFrame:
+    """CSV records of the data members."""
+    return member_records(members, DATA_PREFIX, DATA_HEADER_FIRST)
+
+
+def notes_records(members: DataFrame) -> DataFrame:
+    """CSV records of the country metadata members."""
+    return member_records(members, COUNTRY_NOTES_PREFIX, "Country Code")
+
+
+def archive_observations(records: DataFrame) -> DataFrame:
+    """Long observations of data records: one row per record and year column whose
+    field holds a number."""
+    from_fifth = lambda column: F.slice(column, 5, F.greatest(F.size(column) - 4, F.lit(0)))
+    labelled_fields = F.arrays_zip(from_fifth("header").alias("label"), from_fifth("fields").alias("raw"))
+    cells = records.where(F.col("error").isNull()).select("archive_id", "load_date",
                            *[F.col("fields")[i].alias(name) for i, name in
                              enumerate(["CountryName", "CountryCode", "IndicatorName", "IndicatorCode"])],
-                           F.posexplode(F.slice("fields", 5, 100000)).alias("_pos", "raw"),
-                           "header")
-    labelled = cells.withColumn("Year", F.element_at("header", F.col("_pos") + 5).try_cast("int"))
+                           F.inline(labelled_fields).alias("label", "raw"))
+    labelled = cells.withColumn("Year", F.col("label").try_cast("int"))
     valued = labelled.withColumn("Value", cell_value("raw").cast(VALUE_TYPE))
     return valued.where(F.col("Value").isNotNull() & F.col("Year").isNotNull()).select(
         "archive_id", "CountryName", "CountryCode", "IndicatorName", "IndicatorCode", "Year", "Value",
@@ -152,8 +142,7 @@ def archive_observations(members: DataFrame) -> DataFrame:
 NOTE_FIELDS = ["CountryCode", "Region", "IncomeGroup", "SpecialNotes", "TableName"]
 
 
-def archive_area_notes(members: DataFrame) -> DataFrame:
-    """Rows of the country metadata members."""
-    records = member_records(members, COUNTRY_NOTES_PREFIX, "Country Code")
-    return records.select("archive_id", *[F.col("fields")[i].alias(n) for i, n in enumerate(NOTE_FIELDS)],
+def archive_area_notes(records: DataFrame) -> DataFrame:
+    """Area notes of country metadata records."""
+    return records.where(F.col("error").isNull()).select("archive_id", *[F.col("fields")[i].alias(n) for i, n in enumerate(NOTE_FIELDS)],
                           "load_date")

@@ -1,8 +1,8 @@
 """Feed pages: validation, record extraction and flattening.
 
-A feed page body is a JSON array ``[paging, records]``. The body is parsed into
-a VARIANT to check its shape, and the record list of a valid page is read
-against the declared record schema. Everything stays inside the JVM and whole-stage code
+A feed page body is a JSON array ``[paging, records]``. Its shape is checked on
+the text, and the record list of a valid page is read against the declared
+record schema. Everything stays inside the JVM and whole-stage code
 generation; pages are independent, so this is a narrow, shuffle-free step.
 """
 
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelyze.operators.columns import clean_column_names, flatten_structs
-from panelyze.operators.layout import spread
 from panelyze.schemas import RECORD_COLUMNS, RECORD_OBJECTS, RECORD_SCHEMA
 
-_PARSED = "_parsed"
-
-
-def _variant_at(path: str, type_ddl: str) -> Column:
-    return F.try_variant_get(F.col(_PARSED), path, type_ddl)
+def _is_page(body: Column) -> Column:
+    """Whether a text is one JSON array of exactly two elements, an object and then an
+    array or null. A repeated key within an object does not matter."""
+    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    ends = body.rlike(r"\A\s*\[\s*\{") & body.rlike(r"(\]|[,\s]null)\s*\]\s*\z")
+    return F.coalesce(whole & (F.json_array_length(body) == 2) & ends, F.lit(False))
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
@@ -31,22 +31,11 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     list, null for a bad page). ``_records`` holds the parsed list.
     The paging object is advisory and never compared with the rows.
     """
-    parsed = spread(pages).withColumn(_PARSED, F.try_parse_json("body"))
-    top = _variant_at("$", "array<variant>")
-    head_is_object = _variant_at("$[0]", "map<string,variant>").isNotNull()
-    tail_list = _variant_at("$[1]", "array<variant>")
-    tail_is_null = F.coalesce(F.is_variant_null(_variant_at("$[1]", "variant")), F.lit(False))
-    valid = F.coalesce((F.size(top) == 2) & head_is_object & (tail_list.isNotNull() | tail_is_null),
-                       F.lit(False))
-    # The record list is read against the declared schema straight from the
-    # text of the second element, which is faster than casting the variant.
-    records = F.from_json(F.get_json_object("body", "$[1]"), T.ArrayType(RECORD_SCHEMA))
-    return (parsed
+    valid, records = _is_page(F.col("body")), F.get_json_object("body", "$[1]")
+    return (pages
             .withColumn("status", F.when(valid, F.lit("valid")).otherwise(F.lit("bad")))
-            .withColumn("records", F.when(valid, F.coalesce(F.size(tail_list), F.lit(0)))
-                        .cast("int"))
-            .withColumn("_records", F.when(valid, records))
-            .drop(_PARSED))
+            .withColumn("records", F.when(valid, F.coalesce(F.json_array_length(records), F.lit(0))))
+            .withColumn("_records", F.when(valid, F.from_json(records, T.ArrayType(RECORD_SCHEMA)))))
 
 
 def page_validation(pages: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ track of what it asked for.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import sys
 import urllib.request
@@ -51,7 +52,7 @@ class _FetchReader(DataSourceReader):
                 try:
                     content, error = fetch(url, self.timeout), None
                     break
-                except OSError as exc:
+                except (OSError, http.client.HTTPException) as exc:
                     error = f"{type(exc).__name__}: {exc}"
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             yield position, url, now, (bytearray(content) if content is not None else None), error

@@ -11,21 +11,21 @@ the Parquet scan.
 from __future__ import annotations
 
 import re
+from collections.abc import Container
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelyze.functions.cells import cell_value, is_unparsable
-from panelyze.operators.layout import spread
 from panelyze.schemas import OBSERVATION_COLUMNS, SHEET_KEYS, SHEET_LABELS
 
 HEADER_CODE = "Indicator Code"
 _YEAR_COLUMN = re.compile(r"^y(\d{4})$")
 
 
-def year_columns(sheets: DataFrame) -> list[str]:
-    """The year cell columns of a sheet table, in schema order."""
-    return [c for c in sheets.columns if _YEAR_COLUMN.match(c)]
+def year_columns(sheets: DataFrame, years: Container[int] | None = None) -> list[str]:
+    """The year cell columns of a sheet table, in schema order; only those of ``years`` if given."""
+    return [c for c in sheets.columns if _YEAR_COLUMN.match(c) and (years is None or int(c[1:]) in years)]
 
 
 def is_data_line() -> Column:
@@ -42,20 +42,24 @@ def data_lines(sheets: DataFrame, indicators: list[str] | None = None) -> DataFr
     return lines
 
 
-def _long_cells(lines: DataFrame, keep: list[str]) -> DataFrame:
-    years = year_columns(lines)
-    long = spread(lines.select(*keep, *years)).unpivot(keep, years, "_year_col", "raw")
+def _long_cells(lines: DataFrame, keep: list[str], years: Container[int] | None = None) -> DataFrame:
+    columns = year_columns(lines, years)
+    if not columns:  # none of these years has a column
+        lines, columns = lines.where(F.lit(False)), year_columns(lines)[:1]
+    long = lines.select(*keep, *columns).unpivot(keep, columns, "_year_col", "raw")
     return long.withColumn("Year", F.substring("_year_col", 2, 4).cast("int")).drop("_year_col")
 
 
-def observations(sheets: DataFrame, indicators: list[str] | None = None) -> DataFrame:
+def observations(sheets: DataFrame, indicators: list[str] | None = None,
+                 years: Container[int] | None = None) -> DataFrame:
     """Long observations: one row per data line and year cell holding a value.
+    ``years`` restricts to some years, so that the scan reads only their columns.
 
     Files landed twice give their rows twice. Columns: CountryName, CountryCode,
     IndicatorName, IndicatorCode, Year, Value, load_date, source_file, line_no.
     """
     keep = SHEET_KEYS + ["load_date", "source_file", "line_no"]
-    long = _long_cells(data_lines(sheets, indicators), keep)
+    long = _long_cells(data_lines(sheets, indicators), keep, years)
     return (long
             .withColumn("Value", cell_value("raw"))
             .where(F.col("Value").isNotNull())

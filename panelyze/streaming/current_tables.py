@@ -1,21 +1,22 @@
 """Keep the entity dimension and the current-value table up to date from streams.
 
 Source rows arrive through Structured Streaming in any order and batch size.
-Each micro-batch is merged into a versioned table whose version number is the
-batch id plus one. The merge is a per-key maximum, so it does not depend on
-arrival order, and a late row from an older page or release never replaces a
-newer one. Exactly once: a batch whose version is already committed is skipped
-on replay, and the stream's checkpoint records which batches are done, so a
-restart after a stop neither loses nor double-applies rows.
+Each micro-batch is merged into a versioned table as its next version. The merge
+is a per-key maximum, so it does not depend on arrival order, a late row from an
+older page or release never replaces a newer one, and a batch that is merged
+again after a stop changes nothing. A stream with a new checkpoint can therefore
+continue a table that another one began.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelyze import sinks
 from panelyze.plans.loads import (DIMENSION_COLUMNS, CURRENT_VALUE_COLUMNS, _current_value_schema,
-                                  _dimension_schema, _store, merge_observations_into,
+                                  _dimension_schema, _store, current_value_table, merge_observations_into,
                                   merge_pages_into_dimension, read_dimension)
 from panelyze.schemas import ENTITY_PAGES_SCHEMA
 from panelyze.sources import feed
@@ -49,7 +50,7 @@ def entity_feed_stream(spark: SparkSession, source_dir: str, store_dir: str | No
                        checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all feed pages available as a stream and return the entity dimension.
 
-    Bad pages change nothing and are written to a quarantine folder per batch.
+    Bad pages change nothing and are written to a quarantine folder per stream and batch.
     """
     store = _store(spark, source_dir, store_dir)
     dim_path = f"{store}/stream_entity_dimension"
@@ -57,8 +58,9 @@ def entity_feed_stream(spark: SparkSession, source_dir: str, store_dir: str | No
     checkpoint = checkpoint_dir or f"{store}/_checkpoints/entity_feed_stream"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.load_once(feed.bad_pages(batch), f"{quarantine}/batch={batch_id:08d}")
-        merge_pages_into_dimension(batch.sparkSession, batch, dim_path, version=batch_id + 1)
+        stream = json.loads(sinks.read_text(spark, f"{checkpoint}/metadata"))["id"]
+        sinks.load_once(feed.bad_pages(batch), f"{quarantine}/stream={stream}/batch={batch_id:08d}")
+        merge_pages_into_dimension(batch.sparkSession, batch, dim_path)
 
     pages = stream_table(spark, source_dir, "entity_pages", ENTITY_PAGES_SCHEMA, max_files_per_trigger)
     _run(pages.writeStream.foreachBatch(merge_batch), checkpoint)
@@ -78,12 +80,12 @@ def sheet_observation_stream(spark: SparkSession, source_dir: str, store_dir: st
     """
     store = _store(spark, source_dir, store_dir)
     path = f"{store}/stream_current_values"
-    table = sinks.BucketedTable(spark, path, "IndicatorCode")
+    table = current_value_table(spark, path)
     checkpoint = checkpoint_dir or f"{store}/_checkpoints/sheet_observation_stream"
     schema = read_table(spark, source_dir, "indicator_sheets").schema
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_observations_into(batch.sparkSession, sheet_source.observations(batch), path, version=batch_id + 1)
+        merge_observations_into(batch.sparkSession, sheet_source.observations(batch), path)
 
     lines = stream_table(spark, source_dir, "indicator_sheets", schema, max_files_per_trigger)
     _run(lines.writeStream.foreachBatch(merge_batch), checkpoint)

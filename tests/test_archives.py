@@ -12,7 +12,7 @@ import zipfile
 import pandas as pd
 
 from panelyze.plans import archives as jobs
-from panelyze.sources.archives import split_csv
+from panelyze.sources import archives
 
 NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 
@@ -55,7 +55,7 @@ def test_archive_jobs_match_brute_force(spark, data_root, scratch_dir):
     assert sorted(map(tuple, got_members)) == sorted(members)
     got_obs = jobs.archive_observation_load(spark, source, scratch_dir).collect()
     assert sorted(map(tuple, got_obs)) == sorted(observations)
-    got_notes = jobs.archive_area_notes_load(spark, source).select(
+    got_notes = jobs.archive_area_notes_load(spark, source, scratch_dir).select(
         "archive_id", "CountryCode", "Region", "IncomeGroup", "SpecialNotes", "TableName").collect()
     # The standard reader cannot tell a null from an empty string; compare as text.
     as_text = sorted(tuple("" if v is None else v for v in r) for r in got_notes)
@@ -72,7 +72,35 @@ def test_landing_names_and_quarantine(spark, data_root, scratch_dir):
     assert len(quarantine) >= 1 and all(q["error"] for q in quarantine)
 
 
-def test_split_csv_keeps_quoting_apart():
-    # Made-up CSV text exercising quoting rules.
-    text = '﻿"a","",,"x ""q"", y"\r\n"multi\r\nline",2,\r\n'.lstrip("﻿")
-    assert split_csv(text) == [["a", "", None, 'x "q", y'], ["multi\r\nline", "2", None]]
+def _zipped(**members: str) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, text in members.items():
+            archive.writestr(name + ".csv", text)
+    return out.getvalue()
+
+
+def test_bad_archives_and_records_fail_alone(spark, scratch_dir):
+    # Made-up downloads: a sound one whose records test the quoting rules and one of them
+    # has a field too many, one with damage inside its packed data, and one with bad text.
+    head = '\ufeff"Data Source","x",\r\n\r\n"Country Name","Country Code","Indicator Name","Indicator Code","2019","2020",\r\n'
+    good = '"A ""a"", b\r\nc","AAA","I","C","1","2.5",\r\n"B","BBB","I","C","","..",\r\n"B","BBB","I","C","1","2","3",\r\n'
+    damaged = bytearray(_zipped(API_x=head + "".join(f'"N{i * i}","C","I","C","{i}","",\r\n' for i in range(500))))
+    damaged[200:240] = bytes(40)
+    contents = [_zipped(API_x=head + good), bytes(damaged), b"no archive"]
+    frame = pd.DataFrame({"archive_id": range(3), "url": "u", "fetched_at": pd.Timestamp("2024-01-02"), "content": contents})
+    spark.createDataFrame(frame, "archive_id long, url string, fetched_at timestamp_ntz, content binary").write.parquet(
+        os.path.join(scratch_dir, "indicator_archives.parquet"))
+    store = os.path.join(scratch_dir, "store")
+    got = jobs.archive_observation_load(spark, scratch_dir, store).select("CountryName", "Year", "Value").collect()
+    assert sorted(map(tuple, got)) == [('A "a", b\r\nc', 2019, 1), ('A "a", b\r\nc', 2020, decimal.Decimal("2.5"))]
+    assert {r.archive_id for r in spark.read.parquet(f"{store}/archive_quarantine").collect()} == {1, 2}
+    refused = spark.read.parquet(f"{store}/archive_observation_quarantine").collect()
+    assert [(r.archive_id, r.fields[-1]) for r in refused] == [(0, "3")]
+
+
+def test_csv_records_keep_null_apart_from_empty(spark):
+    # Made-up CSV text: an unquoted empty field is null, a quoted one is not.
+    members = spark.createDataFrame([(1, None, bytearray(b'a,b,c\r\n"",,x\r\n'), None, "m.csv")],
+                                    "archive_id long, load_date date, content binary, error string, member_name string")
+    assert [r.fields for r in archives.member_records(members, "m", "a").collect()] == [["", None, "x"]]

@@ -49,7 +49,7 @@ def test_bucketed_merge_writes_buckets_in_parallel_and_keeps_rows(spark, scratch
 
     # A few thousand small rows: adaptive coalescing would fold them into one task.
     rows = spark.range(4000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v"))
-    table = BucketedTable(spark, os.path.join(scratch_dir, "t"), "k", 32)
+    table = BucketedTable(spark, os.path.join(scratch_dir, "t"), ["k"], 32)
 
     def merge(stored, incoming):
         return merge_latest(stored, incoming, ["k"], [F.col("v")])

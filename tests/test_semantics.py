@@ -200,10 +200,21 @@ def test_load_once_skips_second_run(spark, data_root, scratch_dir):
     assert first == second and os.path.getmtime(os.path.join(scratch_dir, "entity_staging")) == stamp
 
 
-def test_incremental_load_resumes_after_stop(spark, data_root, scratch_dir):
+def test_incremental_load_resumes_after_stop(spark, data_root, scratch_dir, monkeypatch):
+    from panelyze import sinks
     source = os.path.join(data_root, "odd")
     store = os.path.join(scratch_dir, "inc")
-    partial = loads.incremental_sheet_load(spark, source, store, files_per_batch=20, max_batches=2)
+    commit = sinks.VersionedTable.write
+
+    def stop_at_third(table, df, version):
+        if version == 3:
+            raise InterruptedError("stopped")
+        commit(table, df, version)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(sinks.VersionedTable, "write", stop_at_third)
+        loads.incremental_sheet_load(spark, source, store, files_per_batch=20)
+    partial = loads.read_incremental_table(spark, sinks.VersionedTable(spark, f"{store}/sheet_ledger"))
     full = loads.incremental_sheet_load(spark, source, store, files_per_batch=20)
     fresh = loads.incremental_sheet_load(spark, source, os.path.join(scratch_dir, "one"))
     assert partial.count() < full.count()
@@ -289,7 +300,6 @@ def test_tier_history_merged_crawl_by_crawl_equals_full_history(spark, data_root
 
 
 def test_bucketed_merge_rewrites_only_touched_buckets(spark, data_root, scratch_dir):
-    from panelyze import sinks
     from panelyze.sources import sheets
     source = os.path.join(data_root, "sf0.001")
     obs = sheets.observations(spark.read.parquet(os.path.join(source, "indicator_sheets.parquet")))
@@ -299,10 +309,11 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, data_root, scratch_
     one_indicator = obs.where((F.col("load_date") >= F.lit("2025-01-01"))
                               & (F.col("IndicatorCode") == "EC.OUT.TOTL.CD"))
     final = loads.merge_observations_into(spark, one_indicator, path)
-    table = sinks.BucketedTable(spark, path, "IndicatorCode")
+    table = loads.current_value_table(spark, path)
     before, after = table.manifest(1), table.manifest(2)
-    changed = [b for b in after if before.get(b) != after[b]]
-    assert len(changed) == 1
+    assert len([b for b in after if before.get(b) != after[b]]) > 32  # one busy indicator is spread
+    loads.merge_observations_into(spark, one_indicator.limit(1), path)
+    assert len([b for b, folder in table.manifest(3).items() if after.get(b) != folder]) == 1
     expected = loads.merge_current_values(spark.createDataFrame([], final.schema), first.unionByName(one_indicator))
     assert not diff_rows([tuple(r) for r in final.collect()], [tuple(r) for r in expected.collect()])
 
