@@ -142,8 +142,10 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
 def _compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     """Links between the documents of two pages, or within one: each document and the
     smallest id that it reaches here."""
-    pages, ids = rows["page"].to_numpy(), rows["doc_id"].to_numpy()
-    sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"].to_pylist()]
+    members = rows["members"].combine_chunks()
+    pages, points = np.repeat(rows["page"].to_numpy(), members.value_lengths().to_numpy()), members.flatten()
+    ids = points.field("doc_id").to_numpy()
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in points.field("shingles").to_pylist()]
     points = np.stack([np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for s in sets])
     left, right = (np.flatnonzero(pages == k.as_py()) for k in key)
     links = possible_pairs(points[left], points[right])
@@ -190,10 +192,12 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     met = meetings.join(paged, "point").select("key", "page").distinct()
     across = met.withColumnRenamed("page", "left").join(met.withColumnRenamed("page", "right"), "key").where("left < right")
     pairs = across.select("left", "right").union(paged.select("page", "page")).distinct()
-    sets = stored(texts.join(paged.withColumnRenamed("point", "doc_id"), "doc_id").select("page", "doc_id", "text").mapInArrow(
-        _sets, "page long, doc_id long, shingles binary"), "similar-shingles")
+    # The points grow with the corpus, so their list is merged with the texts and never sent to all machines.
+    sets = texts.join(paged.withColumnRenamed("point", "doc_id").hint("merge"), "doc_id").select("page", "doc_id", "text").mapInArrow(
+        _sets, "page long, doc_id long, shingles binary")
+    pages = stored(sets.groupBy("page").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")), "similar-shingles")
     sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("page"))
-    links = sides.join(sets, "page").groupBy("left", "right").applyInArrow(_compare, "a long, b long")
+    links = sides.join(pages, "page").groupBy("left", "right").applyInArrow(_compare, "a long, b long")
 
     found = stored(components(links), "similar-components")
     groups = points.drop("keys").join(found, F.col("point") == F.col("node"), "left").select(
