@@ -11,6 +11,7 @@ smallest area name.
 from __future__ import annotations
 
 from collections.abc import Container
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,16 @@ from panelyze.schemas import OUTPUT_INDICATOR, RECORD_COLUMNS
 from panelyze.sources.feed import feed_records
 from panelyze.sources.sheets import observations
 
+
+@dataclass(frozen=True)
+class StoredTables:
+    """Current entities and the panel as tables at hand. Questions about them take this in
+    place of the source folder and then parse no raw deliveries."""
+
+    entities: DataFrame
+    panel: DataFrame
+
+
 ENTITY_KEY = ["id"]
 OBSERVATION_KEY = ["CountryCode", "IndicatorCode", "Year"]
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelyze.operators.current import current_entities
+from panelyze.operators.current import StoredTables, current_entities
 from panelyze.plans.common_sql import FEED_CTES_SQL, with_ctes
 from panelyze.sources.tables import read_table
 
@@ -23,7 +23,10 @@ UPPER_MIDDLE_METRIC_TEXT = "count of countries with income level of 'Upper middl
 LOW_INCOME_METRIC_TEXT = "count of countries with income level of 'Low income' per region."
 
 
-def load_current_entities(spark: SparkSession, source_dir: str, with_source: bool = False) -> DataFrame:
+def load_current_entities(spark: SparkSession, source_dir: str | StoredTables, with_source: bool = False) -> DataFrame:
+    """Current entities of a source folder, or those stored already."""
+    if isinstance(source_dir, StoredTables):
+        return source_dir.entities
     return current_entities(read_table(spark, source_dir, "entity_pages"), with_source)
 
 

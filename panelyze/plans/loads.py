@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelyze import sinks
-from panelyze.operators.current import (OBSERVATION_KEY, current_entities, current_entities_from_records, current_observations_from,
-                                        merge_entity_rows)
+from panelyze.functions.cells import compat_measure
+from panelyze.operators.current import (OBSERVATION_KEY, StoredTables, current_entities, current_entities_from_records,
+                                        current_observations_from, merge_entity_rows)
 from panelyze.operators.latest import latest_per_key
+from panelyze.plans import entities, panel
 from panelyze.plans.common_sql import FEED_CTES_SQL, RECORD_COLUMN_LIST_SQL, SHEET_CTES_SQL, with_ctes
 from panelyze.plans.panel import bottom_k_by_region_df
 from panelyze.schemas import OBSERVATION_COLUMNS, OUTPUT_INDICATOR, RECORD_COLUMNS, VALUE_TYPE
@@ -407,13 +409,9 @@ def inferred_snapshot_scan(spark: SparkSession, source_dir: str, root: str | Non
 
 # ---------------------------------------------------------------- the daily flow
 
-def daily_snapshot_run(spark: SparkSession, source_dir: str, store_dir: str | None = None,
-                       load_date: dt.date | str | None = None, year: int = 2017, k: int = 3) -> DataFrame:
-    """Load feed and sheets once, merge them, export the dated snapshot and answer
-    the bottom-k question from the re-read snapshot. A rerun on the same date
-    writes no stored table again and gives the same rows."""
-    run_date = _run_date(load_date)
-    store = _store(spark, source_dir, store_dir)
+def _snapshot_of_day(spark: SparkSession, source_dir: str, store: str, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Load feed and sheets once, merge them, export the day's snapshot and read it back:
+    the entities, and the observations of economic output."""
     staging_new = not sinks.is_complete(spark, f"{store}/entity_staging")
     staged = entity_feed_load(spark, source_dir, store)
     if staging_new or dimension_table(spark, f"{store}/entity_dimension").latest_version() is None:
@@ -427,15 +425,56 @@ def daily_snapshot_run(spark: SparkSession, source_dir: str, store_dir: str | No
     export = f"{store}/export"
     folder = snapshots.dated_folder(export, run_date)
     if not sinks.is_complete(spark, folder):
-        dimension = read_dimension(spark, f"{store}/entity_dimension")
-        export_snapshot(spark, dimension, observations, export, run_date)
-    country = read_country_snapshot(spark, export, run_date, view="country")
+        export_snapshot(spark, read_dimension(spark, f"{store}/entity_dimension"), observations, export, run_date)
     gdp = snapshots.read_csv(spark, f"{folder}/countryGDP")
     gdp.createOrReplaceTempView("country_gdp")
-    typed = gdp.where((F.col("IndicatorCode") == OUTPUT_INDICATOR) & (F.col("Year") == str(year))).select(
+    output = gdp.where(F.col("IndicatorCode") == OUTPUT_INDICATOR).select(
         "CountryCode", "IndicatorCode", F.col("Year").cast("int").alias("Year"),
         F.col("Value").cast(VALUE_TYPE).alias("Value"), F.col("load_date").cast("date").alias("load_date"),
         "CountryName")
-    panel_rows = current_observations_from(typed)
-    return bottom_k_by_region_df(panel_rows, country, year, k)
+    return read_country_snapshot(spark, export, run_date), output
+
 
+def daily_snapshot_run(spark: SparkSession, source_dir: str, store_dir: str | None = None,
+                       load_date: dt.date | str | None = None, year: int = 2017, k: int = 3) -> DataFrame:
+    """Load feed and sheets once, merge them, export the dated snapshot and answer
+    the bottom-k question from the re-read snapshot. A rerun on the same date
+    writes no stored table again and gives the same rows."""
+    country, output = _snapshot_of_day(spark, source_dir, _store(spark, source_dir, store_dir), _run_date(load_date))
+    return bottom_k_by_region_df(current_observations_from(output.where(F.col("Year") == year)), country, year, k)
+
+
+ANSWER_COLUMNS = {"question": "int", "Region": "string", "CountryName": "string", "CountryCode": "string", "Year": "int",
+                  "IncomeValue": "string", "GDPValue": "decimal(38,4)", "PercChange": "double",
+                  "cumulative_sum": "decimal(38,4)", "ranking": "int"}
+
+
+def snapshot_questions_run(spark: SparkSession, source_dir: str, store_dir: str | None = None,
+                           load_date: dt.date | str | None = None, numeric: str = "compat") -> DataFrame:
+    """Run the daily flow and answer all six standard questions from the day's snapshot.
+
+    Returns the rows of all answers, numbered by ``question``: 1 areas in the upper middle
+    tier, 2 areas in the low tier by region, 3 the leading region, 4 regional totals, 5
+    growth between observations and 6 the smallest economies of each region. With
+    ``numeric`` 'compat', output values first go through the lossy cast of older reports;
+    'exact' leaves them as they are.
+    """
+    if numeric not in ("compat", "exact"):
+        raise ValueError(f"numeric is 'compat' or 'exact', not {numeric!r}")
+    country, output = _snapshot_of_day(spark, source_dir, _store(spark, source_dir, store_dir), _run_date(load_date))
+    rows = current_observations_from(output)
+
+    def tables(scale: int) -> StoredTables:
+        value = compat_measure("Value", scale).cast(VALUE_TYPE) if numeric == "compat" else F.col("Value")
+        return StoredTables(country, rows.withColumn("Value", value))
+
+    answers = [entities.entities_in_tier(spark, tables(4)), entities.tier_members_by_region(spark, tables(4)),
+               entities.leading_region(spark, tables(4)), panel.regional_totals(spark, tables(4)),
+               panel.period_growth(spark, tables(4)), panel.bottom_k_by_region(spark, tables(0))]
+    renamed = {"region": "Region", "Country": "CountryName"}
+    result = None
+    for number, answer in enumerate(answers, start=1):
+        names = {renamed.get(name, name): F.col(name) for name in answer.columns} | {"question": F.lit(number)}
+        part = answer.select(*[names.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in ANSWER_COLUMNS.items()])
+        result = part if result is None else result.unionByName(part)
+    return result

@@ -11,24 +11,29 @@ unbounded windows, so a huge region never sits in one task.
 
 from __future__ import annotations
 
-from collections.abc import Container
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelyze.functions.cells import compat_measure, tier_rank
-from panelyze.operators.current import current_entities, panel
+from panelyze.operators.current import StoredTables, panel
 from panelyze.operators.prefix import running_sum
 from panelyze.operators.ranking import top_k_with_ties
 from panelyze.operators.series import growth
 from panelyze.plans.common_sql import FEED_CTES_SQL, SHEET_CTES_SQL, with_ctes
+from panelyze.plans.entities import load_current_entities
 from panelyze.schemas import VALUE_TYPE
 from panelyze.sources.tables import read_table
 
 ENTITY_ATTRS = ["id", "name", "regionvalue", "incomeLevelvalue"]
 
 
-def load_panel(spark: SparkSession, source_dir: str, years: Container[int] | None = None) -> DataFrame:
+def load_panel(spark: SparkSession, source_dir: str | StoredTables, years: range | list[int] | None = None) -> DataFrame:
+    """The panel of a source folder, or the one stored already; ``years`` restricts it."""
+    if isinstance(source_dir, StoredTables):
+        if years is None:
+            return source_dir.panel
+        year = F.col("Year")
+        return source_dir.panel.where(year.between(years[0], years[-1]) if isinstance(years, range) else year.isin(years))
     return panel(read_table(spark, source_dir, "indicator_sheets"), years)
 
 
@@ -43,8 +48,8 @@ def enrich(panel_rows: DataFrame, entities: DataFrame) -> DataFrame:
     return panel_rows.join(dim, panel_rows["CountryCode"] == dim["id"], "inner")
 
 
-def load_enriched(spark: SparkSession, source_dir: str, years: Container[int] | None = None) -> DataFrame:
-    return enrich(load_panel(spark, source_dir, years), current_entities(read_table(spark, source_dir, "entity_pages")))
+def load_enriched(spark: SparkSession, source_dir: str | StoredTables, years: range | list[int] | None = None) -> DataFrame:
+    return enrich(load_panel(spark, source_dir, years), load_current_entities(spark, source_dir))
 
 
 def _group_totals(df: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
@@ -193,7 +198,7 @@ def bottom_k_by_region(spark: SparkSession, source_dir: str, year: int = 2017, k
     """The k smallest economies of each region in one year, ties kept, on output
     rounded to whole units. Rows sharing region, name and rounded value form one
     group whose rank uses their summed value."""
-    entities = current_entities(read_table(spark, source_dir, "entity_pages"))
+    entities = load_current_entities(spark, source_dir)
     return bottom_k_by_region_df(load_panel(spark, source_dir, [year]), entities, year, k)
 
 
@@ -240,7 +245,7 @@ def growth_between_years(spark: SparkSession, source_dir: str, from_year: int =
     """Compound annual growth of output per area between two years."""
     if from_year >= to_year:
         raise ValueError("from_year must be before to_year")
-    rows = load_panel(spark, source_dir, (from_year, to_year))
+    rows = load_panel(spark, source_dir, [from_year, to_year])
     ends = rows.groupBy("CountryCode").agg(
         F.max(F.when(F.col("Year") == from_year, F.col("Value"))).alias("start_value"),
         F.max(F.when(F.col("Year") == to_year, F.col("Value"))).alias("end_value"))
@@ -295,7 +300,7 @@ FROM f""")
 def region_year_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per region and year with any reporting area: how many of the region's
     current entities report economic output, out of all its current entities."""
-    entity_rows = current_entities(read_table(spark, source_dir, "entity_pages"))
+    entity_rows = load_current_entities(spark, source_dir)
     sizes = entity_rows.groupBy("regionvalue").agg(F.count(F.lit(1)).alias("entities"))
     reporting = enrich(load_panel(spark, source_dir), entity_rows).groupBy("regionvalue", "Year").agg(
         F.count(F.lit(1)).alias("reporting"))
@@ -370,7 +375,7 @@ FROM t""")
 def fastest_growing_by_region(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """Per region and year, the k areas with the largest year-on-year growth of
     economic output (previous year present and non-zero), ties kept."""
-    entities = current_entities(read_table(spark, source_dir, "entity_pages"))
+    entities = load_current_entities(spark, source_dir)
     grown = growth(load_panel(spark, source_dir), ["CountryCode"], "Year", "Value", "pct_change",
                    consecutive=True).where(F.col("pct_change").isNotNull())
     joined = enrich(grown, entities)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import os
 from decimal import Decimal
 
 import pytest
 
-from panelyze.plans import loads, panel
+from panelyze.operators.current import StoredTables
+from panelyze.plans import entities, loads, panel
 from tables import page_body, record, ts, write_pages, write_sheets
 
 YEARS = [2015, 2016, 2017, 2018]
@@ -62,3 +64,23 @@ def test_scan_reads_only_the_years_asked_for(spark, source):
     assert "y2017" in plan and "y2016" not in plan.split("Relation")[0]
     physical = panel.bottom_k_by_region(spark, source, year=2017)._jdf.queryExecution().executedPlan().toString()
     assert any("y2017" in line for line in physical.splitlines()) and "y2018:string" not in physical
+
+
+QUESTIONS = [job for module in (entities, panel) for name, job in inspect.getmembers(module, inspect.isfunction)
+             if job.__module__ == module.__name__ and not name.startswith(("_", "load_")) and list(inspect.signature(job).parameters)[:2] == ["spark", "source_dir"]]
+
+
+@pytest.mark.parametrize("question", QUESTIONS, ids=lambda job: job.__name__)
+def test_stored_tables_give_the_answers_of_raw_ones(spark, source, question):
+    stored = StoredTables(entities.load_current_entities(spark, source), panel.load_panel(spark, source))
+    assert sorted(map(repr, question(spark, stored).collect())) == sorted(map(repr, question(spark, source).collect()))
+
+
+def test_all_questions_from_one_snapshot(spark, source):
+    store = os.path.join(source, "store")
+    exact = loads.snapshot_questions_run(spark, source, store, "2024-05-01", numeric="exact").collect()
+    assert [sum(r.question == n for r in exact) for n in range(1, 7)] == [0, 2, 2, 7, 17, 3]
+    assert {(r.Region, r.CountryName, r.GDPValue, r.ranking) for r in exact if r.question == 6} == {
+        ("North", "B-land", 5, 1), ("North", "A-land", 10, 2), ("South", "C-land", 6, 1)}
+    lossy = loads.snapshot_questions_run(spark, source, store, "2024-05-01").collect()
+    assert {r.GDPValue for r in lossy if (r.question, r.CountryCode, r.Year) == (5, "B", 2017)} == {Decimal("5.4000")}
