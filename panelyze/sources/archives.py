@@ -123,26 +123,26 @@ def notes_records(members: DataFrame) -> DataFrame:
     return member_records(members, COUNTRY_NOTES_PREFIX, "Country Code")
 
 
-def archive_observations(records: DataFrame) -> DataFrame:
+def archive_observations(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Long observations of data records: one row per record and year column whose
-    field holds a number."""
+    field holds a number. ``keep`` names further columns of the records to pass on."""
     from_fifth = lambda column: F.slice(column, 5, F.greatest(F.size(column) - 4, F.lit(0)))
     labelled_fields = F.arrays_zip(from_fifth("header").alias("label"), from_fifth("fields").alias("raw"))
-    cells = records.where(F.col("error").isNull()).select("archive_id", "load_date",
-                           *[F.col("fields")[i].alias(name) for i, name in
-                             enumerate(["CountryName", "CountryCode", "IndicatorName", "IndicatorCode"])],
-                           F.inline(labelled_fields).alias("label", "raw"))
+    names = ["CountryName", "CountryCode", "IndicatorName", "IndicatorCode"]
+    cells = records.where(F.col("error").isNull()).select(
+        "archive_id", "load_date", *(keep or []), *[F.col("fields")[i].alias(name) for i, name in enumerate(names)],
+        F.inline(labelled_fields).alias("label", "raw"))
     labelled = cells.withColumn("Year", F.col("label").try_cast("int"))
     valued = labelled.withColumn("Value", cell_value("raw").cast(VALUE_TYPE))
     return valued.where(F.col("Value").isNotNull() & F.col("Year").isNotNull()).select(
         "archive_id", "CountryName", "CountryCode", "IndicatorName", "IndicatorCode", "Year", "Value",
-        "load_date")
+        "load_date", *(keep or []))
 
 
 NOTE_FIELDS = ["CountryCode", "Region", "IncomeGroup", "SpecialNotes", "TableName"]
 
 
-def archive_area_notes(records: DataFrame) -> DataFrame:
-    """Area notes of country metadata records."""
-    return records.where(F.col("error").isNull()).select("archive_id", *[F.col("fields")[i].alias(n) for i, n in enumerate(NOTE_FIELDS)],
-                          "load_date")
+def archive_area_notes(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Area notes of country metadata records, with the columns in ``keep`` passed on."""
+    notes = [F.col("fields")[i].alias(name) for i, name in enumerate(NOTE_FIELDS)]
+    return records.where(F.col("error").isNull()).select("archive_id", *notes, "load_date", *(keep or []))
