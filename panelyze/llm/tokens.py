@@ -27,7 +27,7 @@ from panelyze.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 600_000  # pre-tokens whose ids a task keeps at hand
+REMEMBERED = 200_000  # pre-tokens whose ids a task keeps at hand
 
 
 def byte_characters() -> list[str]:
@@ -107,7 +107,7 @@ def encode_texts(documents: DataFrame, vocabulary: bytes, id_column: str = "doc_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = codec(sent.value).encode
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text"):
             lists = [of(text or "") for text in batch["text"].to_pylist()]
             bounds = np.cumsum([0, *map(len, lists)], dtype=np.int32)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(bounds, np.concatenate(lists))})

@@ -101,7 +101,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds), run_hashes(_BYTE_VALUES[data], starts, ends))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a column's texts take about `size` bytes a piece; a longer
     text stands alone. Keeps the memory of a task apart from how long texts are."""
     for batch in batches:
