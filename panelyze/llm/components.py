@@ -16,7 +16,8 @@ def components(links: DataFrame) -> DataFrame:
     and lead to stars around the smallest nodes, in few steps even for long chains.
     Neighbours are only ever reduced to their minimum, never gathered.
     """
-    edges, before = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"), None
+    downward = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges, before = stored(downward.distinct(), "links"), None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
         if state == before:

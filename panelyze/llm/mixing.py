@@ -65,8 +65,9 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs
     whose words come closest to its target. Null texts count as empty, a null source is
     a source of its own, and other columns are ignored.
     """
+    words = F.regexp_count(F.col(text_column), F.lit(WORD))
     sizes = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                             F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                             F.coalesce(words, F.lit(0)).cast("long").alias("size"))
     scale = F.floor(F.log2(F.col("size") + 1.0) * 8)
     cell = scale * CELLS + F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(CELLS))
     rows = stored(numbered(sizes.withColumn("cell", cell), "source", "cell",

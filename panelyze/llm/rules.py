@@ -123,8 +123,7 @@ def verdicts(texts: pa.Array, field: LineField) -> dict[str, np.ndarray]:
     """Counts and verdict of every text."""
     lines = lines_of(texts)
     n_words = lines.words.counts()
-    repeats = np.concatenate([[0], np.cumsum(lines.repeated_word)])[lines.words.first]
-    repeats = np.diff(repeats)
+    repeats = np.diff(np.concatenate([[0], np.cumsum(lines.repeated_word)])[lines.words.first])
     content = lines.per_text(lines.n_words * (field.decode(lines) == 0))
     failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEATED * n_words)
     return {"n_words": n_words, "word_chars": lines.per_text(lines.count(CODE_POINT & ~SPACES)),

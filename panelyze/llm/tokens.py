@@ -27,7 +27,7 @@ from panelyze.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 200_000  # pre-tokens whose ids a task keeps at hand
+REMEMBERED = 400_000  # pre-tokens whose ids a task keeps at hand
 
 
 def byte_characters() -> list[str]:
@@ -76,13 +76,14 @@ class Codec:
     def encode(self, text: str) -> np.ndarray:
         parts = self.split(text)
         new = set(parts).difference(self.ids)
-        if len(self.ids) + len(new) > REMEMBERED:
-            self.ids.clear()
-            new = set(parts)
         mapped = [part.encode().decode("latin-1").translate(self.characters) for part in new]
         for part, ids in zip(new, self.model.encode(mapped, num_threads=1), strict=True):
             self.ids[part] = struct.pack(f"={len(ids)}i", *ids)
-        return np.frombuffer(b"".join(map(self.ids.__getitem__, parts)), dtype=np.int32)
+        packed = b"".join(map(self.ids.__getitem__, parts))
+        if len(self.ids) > REMEMBERED:  # frequent pre-tokens came early and stay
+            for part in new:
+                del self.ids[part]
+        return np.frombuffer(packed, dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -110,7 +111,8 @@ def encode_texts(documents: DataFrame, vocabulary: bytes, id_column: str = "doc_
         for batch in slices(batches, "text"):
             lists = [of(text or "") for text in batch["text"].to_pylist()]
             bounds = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(bounds, np.concatenate(lists))})
+            ids = pa.ListArray.from_arrays(bounds, np.concatenate(lists))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, ids array<int>")
