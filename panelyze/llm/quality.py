@@ -120,10 +120,12 @@ def learn_quality(documents: DataFrame, labels: DataFrame, size: int = SAMPLE) -
     """Train on a bounded sample of labelled documents, none of them held out."""
     usable = labels.where("quality is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
     chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    rows = _texts(documents).join(F.broadcast(chosen), "doc_id").select("text", "length", "quality").toArrow().combine_chunks()
-    if not rows.num_rows:
+    rows = _texts(documents).join(F.broadcast(chosen), "doc_id").select("text", "length", "quality").toArrow()
+    parts = [inputs_of(part["text"], part["length"].to_numpy()) for part in slices(iter(rows.to_batches()), "text")]
+    if not parts:
         return FactorisationMachine(np.zeros((BUCKETS, RANK + 1)), np.zeros((12, RANK + 1)))
-    x = inputs_of(rows["text"].combine_chunks(), rows["length"].to_numpy())
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(part.first) for part in parts]))])
+    x = Inputs(np.concatenate([part.buckets for part in parts]), first, np.concatenate([part.other for part in parts]))
     return train(x, rows["quality"].to_numpy().astype(float))
 
 

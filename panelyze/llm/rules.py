@@ -110,13 +110,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
 
 def learn_field(documents: DataFrame, labels: DataFrame, size: int = SAMPLE) -> LineField:
     """Train on a bounded sample of labelled documents of up to 40 lines."""
-    rows = labelled_sample(documents, labels, size).where("text is not null").select("text", "quality").toArrow().combine_chunks()
-    if not rows.num_rows:
+    rows = labelled_sample(documents, labels, size).where("text is not null").select("text", "quality").toArrow()
+    examples, low_quality = [], []
+    for part in slices(iter(rows.to_batches()), "text"):
+        lines = lines_of(part["text"])
+        features = lines.features()
+        for a, b, quality in zip(lines.first, lines.first[1:], part["quality"].to_pylist(), strict=False):
+            if b - a <= SAMPLE_LINES:
+                examples.append(features[a:b])
+                low_quality.append(quality == 0)
+    if not examples:
         return LineField(np.zeros(9), np.zeros((2, 2)))  # nothing to learn from: all lines are content
-    lines = lines_of(rows["text"].combine_chunks())
-    features, fit = lines.features(), np.diff(lines.first) <= SAMPLE_LINES
-    parts = [features[a:b] for a, b, ok in zip(lines.first, lines.first[1:], fit, strict=False) if ok]
-    return train_field(parts, rows["quality"].to_numpy()[fit] == 0)
+    return train_field(examples, np.array(low_quality))
 
 
 def verdicts(texts: pa.Array, field: LineField) -> dict[str, np.ndarray]:
