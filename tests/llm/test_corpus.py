@@ -64,16 +64,15 @@ def test_urls(spark, url, rule, verdict):
     assert (row.rule, row.verdict) == (rule, verdict)
 
 
-def test_search_equals_scoring_every_document(spark, monkeypatch):
-    monkeypatch.setattr(search, "SHARD", 40)
-    monkeypatch.setattr(search, "BLOCK", 4)
-    monkeypatch.setattr(search, "FIRST", 1)
+@pytest.mark.parametrize("settings", [{}, {"SHARD": 40, "BLOCK": 4, "FIRST": 1, "FREQUENT": 20, "TOGETHER": 2}])
+def test_search_equals_scoring_every_document(spark, monkeypatch, settings):
+    for name, value in settings.items():
+        monkeypatch.setattr(search, name, value)
     texts = {i: text for i, text in odd_texts() if i is not None} | {i: prose(30 + i % 50, i) for i in range(100, 200)}
     queries = {i: texts[i] for i in (1, 5, 8, 100, 150)}
     bags = {i: Counter(words((text or "").translate(LOWER))) for i, text in texts.items()}
     mean = sum(sum(bag.values()) for bag in bags.values()) / len(bags)
     rarity = lambda word: math.log(1 + (len(bags) - (n := sum(word in bag for bag in bags.values())) + 0.5) / (n + 0.5))
-    monkeypatch.setattr(search, "QUERY_WORDS", 10_000)  # all words, so that ties between them don't matter
     got = defaultdict(list)
     for r in search.search(frame(spark, list(texts.items())), frame(spark, list(queries.items())).withColumnRenamed("doc_id", "query_id")).orderBy("rank").collect():
         got[r.query_id].append(r.score)
