@@ -24,8 +24,8 @@ from panelyze.sources.tables import read_table
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of the words
 MIN_CONTENT = 50  # percent of the words
-SAMPLE = 1500  # labelled documents to learn from
-SAMPLE_LINES = 40  # lines of the longest of them
+SAMPLE = 4000  # labelled documents to learn from
+CHAIN = 1000  # lines from which on a document is learned from in several chains
 
 
 @dataclass
@@ -61,44 +61,57 @@ class LineField:
         return labels
 
 
-def _expected(emission: np.ndarray, there: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chance of boilerplate by document and line, and expected moves between labels."""
-    documents, length = emission.shape
-    scores = np.stack([np.zeros_like(emission), emission], axis=2)
-    ahead, behind = np.zeros((2, documents, length, 2))
-    ahead[:, 0] = scores[:, 0]
-    for i in range(1, length):
-        ahead[:, i] = np.logaddexp(*(ahead[:, i - 1, k, None] + moves[k] for k in (0, 1))) + scores[:, i]
-    for i in range(length - 2, -1, -1):
-        later = scores[:, i + 1] + behind[:, i + 1]
-        after = np.logaddexp(*(later[:, k, None] + moves[:, k] for k in (0, 1)))
-        behind[:, i] = np.where(there[:, i + 1, None], after, 0)
-    total = np.logaddexp(*np.moveaxis(ahead + behind, 2, 0))
-    chance = np.exp(ahead[..., 1] + behind[..., 1] - total)
-    pairs = np.exp(ahead[:, :-1, :, None] + moves + (scores + behind)[:, 1:, None, :] - total[:, 1:, None, None])
-    return chance, (pairs * there[:, 1:, None, None]).sum(axis=(0, 1))
-
-
-def train_field(features: list[np.ndarray], low_quality: np.ndarray, rounds: int = 3, steps: int = 80) -> LineField:
-    """Fit the field to documents, each a matrix of its lines' features."""
-    length = max(map(len, features))
-    x = np.zeros((len(features), length, features[0].shape[1]))
-    there = np.zeros((len(features), length), dtype=bool)
-    for i, rows in enumerate(features):
-        x[i, : len(rows)], there[i, : len(rows)] = rows, True
-    labels = there & low_quality[:, None]
-    weights, moves = np.zeros(x.shape[2]), np.zeros((2, 2))
+def _expected(emission: np.ndarray, going: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of boilerplate by line, and expected moves between labels.
+
+    The first lines of all chains come first, then the second ones and so on, with the longest
+    chains leading; `going` is how many chains have a first line, a second and so on. Only the
+    odds of boilerplate against content are carried along a chain.
+    """
+    odds = np.exp(np.clip(emission, -250, 250))  # beyond that, chances are 0 or 1 anyway
+    (stay, fall), (rise, last) = np.exp(moves)
+    cuts = np.append(0, np.cumsum(going)).tolist()
+    ahead, behind = odds.copy(), np.ones_like(odds)
+    spans = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(cuts, cuts[1:], cuts[2:], strict=False)]
+    for before, now in spans:
+        ahead[now] *= (fall + last * ahead[before]) / (stay + rise * ahead[before])
+    for before, now in reversed(spans):
+        later = odds[now] * behind[now]
+        behind[before] = (rise + last * later) / (stay + fall * later)
+    both = ahead * behind
+    former, later = ahead[_before(going)], (odds * behind)[going[0]:]
+    pairs = np.stack([np.full_like(later, stay), fall * later, rise * former, last * former * later])
+    return both / (1 + both), (pairs / pairs.sum(axis=0)).sum(axis=1).reshape(2, 2)
+
+
+def _before(going: np.ndarray) -> np.ndarray:
+    """Place of the line before each line that is not the first of its chain."""
+    return np.arange(going[0], going.sum()) - np.repeat(going[:-1], going[1:])
+
+
+def train_field(features: list[np.ndarray], low_quality: np.ndarray, rounds: int = 3, steps: int = 150) -> LineField:
+    """Fit the field to documents, each a matrix of its lines' features. Very long documents
+    count as several chains."""
+    chains = [(rows[at : at + CHAIN], low) for rows, low in zip(features, low_quality, strict=True) for at in range(0, len(rows), CHAIN)]
+    chains.sort(key=lambda chain: -len(chain[0]))
+    sizes = [len(rows) for rows, _ in chains]
+    step = np.concatenate([np.arange(size) for size in sizes])
+    order, going = np.argsort(step, kind="stable"), np.bincount(step)
+    x = np.concatenate([rows for rows, _ in chains])[order]
+    low = np.repeat([bool(low) for _, low in chains], sizes)[order]
+    labels = low
+    weights, moves = np.zeros(x.shape[1]), np.zeros((2, 2))
     for turn in range(rounds):
         speed = [np.zeros_like(weights), np.zeros_like(moves)]
+        seen = np.bincount(2 * labels[_before(going)] + labels[going[0]:], minlength=4).reshape(2, 2)
         for _ in range(steps):
-            chance, expected = _expected(x @ weights, there, moves)
-            seen = [[(a & b & there[:, 1:]).sum() for b in (~labels[:, 1:], labels[:, 1:])] for a in (~labels[:, :-1], labels[:, :-1])]
-            up = np.einsum("dl,dlf->f", (labels - chance) * there, x) / there.sum() - 1e-4 * weights
-            across = (np.array(seen) - expected) / there.sum() - 1e-3 * moves
+            chance, expected = _expected(x @ weights, going, moves)
+            up = (labels - chance) @ x / len(x) - 1e-4 * weights
+            across = (seen - expected) / len(x) - 1e-3 * moves
             speed = [0.9 * speed[0] + up, 0.9 * speed[1] + across * (turn > 0)]  # at first, lines stand alone
             weights, moves = weights + 2 * speed[0], moves + 2 * speed[1]
-        chance, _ = _expected(x @ weights, there, moves)
-        labels = there & low_quality[:, None] & (chance > 0.5)
+        chance, _ = _expected(x @ weights, going, moves)
+        labels = low & (chance > 0.5)
     return LineField(weights, moves)
 
 
@@ -109,16 +122,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
 
 
 def learn_field(documents: DataFrame, labels: DataFrame, size: int = SAMPLE) -> LineField:
-    """Train on a bounded sample of labelled documents of up to 40 lines."""
+    """Train on a bounded sample of labelled documents."""
     rows = labelled_sample(documents, labels, size).where("text is not null").select("text", "quality").toArrow()
     examples, low_quality = [], []
     for part in slices(iter(rows.to_batches()), "text"):
         lines = lines_of(part["text"])
         features = lines.features()
         for a, b, quality in zip(lines.first, lines.first[1:], part["quality"].to_pylist(), strict=False):
-            if b - a <= SAMPLE_LINES:
-                examples.append(features[a:b])
-                low_quality.append(quality == 0)
+            examples.append(features[a:b])
+            low_quality.append(quality == 0)
     if not examples:
         return LineField(np.zeros(9), np.zeros((2, 2)))  # nothing to learn from: all lines are content
     return train_field(examples, np.array(low_quality))

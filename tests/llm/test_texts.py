@@ -53,6 +53,35 @@ def test_viterbi_finds_the_best_labels():
         assert value(tuple(labels[a:b])) == pytest.approx(max(map(value, itertools.product((0, 1), repeat=b - a))))
 
 
+def test_chances_equal_those_over_all_labels():
+    random = np.random.default_rng(5)
+    going, moves = np.array([3, 2, 2, 1]), random.normal(0, 1, (2, 2))
+    emission = random.normal(0, 2, going.sum())
+    chains = [[0, 3, 5, 7], [1, 4, 6], [2]]
+    chance, expected = np.zeros(len(emission)), np.zeros((2, 2))
+    for chain in chains:
+        paths = list(itertools.product((0, 1), repeat=len(chain)))
+        weight = np.exp([emission[chain] @ path + sum(moves[m] for m in itertools.pairwise(path)) for path in paths])
+        for path, share in zip(paths, weight / weight.sum(), strict=True):
+            chance[chain] += share * np.array(path)
+            for move in itertools.pairwise(path):
+                expected[move] += share
+    got = rules._expected(emission, going, moves)
+    assert got[0] == pytest.approx(chance) and got[1] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("length", [70, 1500])
+def test_quality_rules_learn_from_long_documents(spark, length):
+    # Made-up documents of many lines: plain prose, and the same with menus in most lines.
+    good = {i: "\n".join(prose(8, 1000 * i + n).replace("\n", " ") for n in range(length)) for i in range(6)}
+    menus = {10 + i: "\n".join(line if n % 5 == 0 else f"HOME | LOGIN | PAGE {n} | #{i} >>" for n, line in enumerate(text.split("\n")))
+             for i, text in good.items()}
+    documents = frame(spark, list((good | menus).items()))
+    labels = spark.createDataFrame([(i, int(i < 10)) for i in good | menus], "doc_id long, quality int")
+    got = rules.judge_quality(documents, rules.learn_field(documents, labels)).collect()
+    assert {r.doc_id for r in got if r.kept} == set(good)
+
+
 def test_quality_models_on_documents_not_learned_from(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).toPandas().set_index("doc_id").quality
