@@ -3,7 +3,8 @@
 A sparse logistic regression over words and word pairs names the licence family of a
 paragraph, or none. It is trained here on notices with words left out at random, against
 ordinary paragraphs, and calibrated on examples it has not seen. A predicted family counts
-only if the paragraph also shares enough with one of that family's notices.
+only if the paragraph also shares enough with one of that family's notices, its name included.
+Other paragraphs that grant or name a licence are reported as of an unknown one.
 
 Scoring runs in Spark's own functions. Words that ordinary paragraphs use too are no features
 by themselves, so most paragraphs have no feature at all; their score is that of an empty
@@ -37,7 +38,20 @@ NOTICES = {
     "CC-BY": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "All rights reserved": ["All rights reserved"],
 }
+UNKNOWN = "unknown"
+#: Words that name a family: a notice with one confirms only paragraphs that have it too.
+NAMES = "apache mit bsd gnu gpl mozilla mpl cc commons sa sharealike nc noncommercial".split()
+#: What notices of any licence say; a space stands for anything between two words.
+SPEAKS = "(?s)" + "|".join([
+    r"\b(sub|re)?licen[cs]ed (\w+ ){0,4}under\b", r"\bspdx license identifier\b", r"\bcc0\b", r"\blicen[cs]e\s*:",
+    r"\b(released|distributed|redistributed|published|provided|available|covered|governed|shared|used) (\w+ ){0,5}(under|by) (\w+ ){0,12}licen[cs]e\b",
+    r"\b(released|dedicated|placed|dedicate) (\w+ ){0,8}(in|into|to) the public domain\b", r"\bpublic domain dedication\b",
+    r"\b(public|isc|zlib|artistic|boost software|free documentation) licen[cs]e\b",
+    r"\bpermission (\w+ ){0,30}hereby granted\b", r"\bsee (\w+ ){0,6}licen[cs]e (\w+ ){0,3}(for|file)\b"]).replace(" ", r"\W+")
+#: Every such notice has one of these words.
+SPOKEN = "license licence licensed licenced sublicensed sublicenced relicensed relicenced spdx cc0 domain permission".split()
 #: Ordinary sentences with words that notices use.
 OTHER_USES = ["The driver had no license with him", "Her fishing licence expired in version two of the form", "Researchers at MIT released a study",
               "The Apache helicopter landed at the base", "The general public may obtain a copy at the desk", "A licence fee is due every year",
@@ -53,7 +67,7 @@ CONFIRMED = 0.5  # share of a notice's words and word pairs that a paragraph mus
 class LicenceModel:
     families: list[str]
     weights: dict[str, list[float]]  # by word or word pair: one number per family, then for none of them
-    telling: list[str]  # words of which every feature has one
+    telling: list[str]  # words of which every feature and every notice has one
     bias: list[float]
 
 
@@ -92,14 +106,14 @@ def train(ordinary: list[str], copies: int = 40, steps: int = 600, seed: int = 3
     loss = lambda sure: -(weight * np.log((chance(sure * (x @ w + b)) * y).sum(axis=1) + 1e-12))[~learning].sum()
     sure = min(np.geomspace(0.25, 8, 21), key=loss)
     weights = {gram: (sure * w[i]).tolist() for gram, i in place.items() if w[i].any()}
-    return LicenceModel(families, weights, sorted({word for gram in weights for word in gram.split()} - usual), (sure * b).tolist())
+    return LicenceModel(families, weights, sorted({word for gram in weights for word in gram.split()} - usual | set(SPOKEN)), (sure * b).tolist())
 
 
 def learn_licences(documents: DataFrame, size: int = ORDINARY) -> LicenceModel:
     """Train with the paragraphs of a bounded sample of documents as ordinary ones, those
     apart that speak of a licence."""
     sample = documents.where("text is not null").select("text").limit(size)
-    lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).where("not lower(line) rlike 'licen[cs]e|copyright'")
+    lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).where("not lower(line) rlike 'licen[cs]e|copyright|rights reserved'")
     return train([row.line for row in lines.select(F.substring("line", 1, 1000).alias("line")).limit(10 * size).collect()])
 
 
@@ -109,10 +123,12 @@ def _constant(value: object, kind: str) -> Column:
 
 def scan_licences(documents: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per paragraph (line) with a licence notice: doc_id, line (from 0), family,
-    probability, agreement (share of the closest notice found) and paragraph.
+    probability (of the class that fits best), agreement (share of its closest notice found)
+    and paragraph.
 
-    Paragraphs that the classifier gives to none of the families, or that no notice of the
-    family confirms, are left out, as are null and empty texts. Other columns are ignored.
+    Paragraphs that no notice of a family confirms have the family "unknown" if they speak of
+    a licence as notices do, and are left out otherwise, as are null and empty texts. Other
+    columns are ignored.
     """
     line = lambda text, i: F.struct(i.alias("line"), text.alias("paragraph"), F.split(F.lower(text), SPLIT).alias("words"))
     telling = F.array(*map(F.lit, model.telling))
@@ -123,15 +139,17 @@ def scan_licences(documents: DataFrame, model: LicenceModel, id_column: str = "d
     weights = _constant(model.weights, "map<string,array<double>>")
     add = lambda total, gram: F.coalesce(F.zip_with(total, F.element_at(weights, gram), lambda a, b: a + b), total)
     scored = found.withColumn("scores", F.aggregate("grams", _constant(model.bias, "array<double>"), add))
-    scored = scored.withColumn("best", F.array_position("scores", F.array_max("scores"))).where(F.col("best") <= len(model.families))
+    scored = scored.withColumn("best", F.array_position("scores", F.array_max("scores")))
     total = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.array_max("scores")))
-    notices = [[sorted(grams(notice)) for notice in NOTICES[family]] for family in model.families]
+    notices = [[sorted(grams(notice)) for notice in NOTICES[family]] for family in model.families] + [[]]
+    named = lambda notice: F.size(F.array_except(F.array_intersect(notice, F.array(*map(F.lit, NAMES))), "grams")) == 0
     shares = F.transform(F.element_at(_constant(notices, "array<array<array<string>>>"), F.col("best").cast("int")),
-                         lambda notice: F.size(F.array_intersect(notice, "grams")) / F.size(notice))
-    family = F.element_at(F.array(*map(F.lit, model.families)), F.col("best").cast("int"))
-    named = scored.select("doc_id", "line", family.alias("family"), (1 / total).alias("probability"),
-                          F.array_max(shares).alias("agreement"), "paragraph")
-    return named.where(F.col("agreement") >= CONFIRMED)
+                         lambda notice: F.when(named(notice), F.size(F.array_intersect(notice, "grams")) / F.size(notice)).otherwise(0.0))
+    family = F.element_at(F.array(*map(F.lit, [*model.families, UNKNOWN])), F.col("best").cast("int"))
+    judged = scored.select("doc_id", "line", family.alias("family"), (1 / total).alias("probability"),
+                           F.coalesce(F.array_max(shares), F.lit(0.0)).alias("agreement"), "paragraph")
+    family = F.when(F.col("agreement") >= CONFIRMED, F.col("family")).when(F.lower("paragraph").rlike(SPEAKS), UNKNOWN)
+    return judged.withColumn("family", family).where("family is not null")
 
 
 def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:

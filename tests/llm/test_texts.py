@@ -108,3 +108,20 @@ def test_licence_notices(spark):
     documents = frame(spark, texts)
     got = licences.scan_licences(documents, licences.learn_licences(frame(spark, [(i, prose(100, i)) for i in range(30)])))
     assert {(r.doc_id, r.line, r.family) for r in got.collect()} == {(50, 4, "MIT"), (51, 0, "Apache")}
+
+
+@pytest.mark.parametrize("notice, family", [
+    ("All rights reserved.", "All rights reserved"), ("Copyright 2020 Some Press. All Rights Reserved", "All rights reserved"),
+    ("Licensed under the Eclipse Public License, version 2.0", "unknown"), ("Released under the ISC License", "unknown"),
+    ("SPDX-License-Identifier: CC0-1.0", "unknown"), ("This text is dedicated to the public domain.", "unknown"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC"),
+    ("All seats are reserved.", None), ("Her fishing licence expired.", None), ("The domain of the king was public.", None)])
+def test_every_licence_notice_is_reported(spark, licence_model, notice, family):
+    # Made-up documents of one notice or sentence between lines of prose.
+    got = licences.scan_licences(frame(spark, [(1, f"{prose(12, 1)}{notice}\n{prose(12, 2)}")]), licence_model).collect()
+    assert [(r.line, r.family) for r in got] == ([(1, family)] if family else [])
+
+
+@pytest.fixture(scope="module")
+def licence_model(spark):
+    return licences.learn_licences(frame(spark, [(i, prose(100, i)) for i in range(30)]))
