@@ -60,6 +60,7 @@ ORDINARY = 400  # documents whose paragraphs serve as examples without a licence
 SPLIT = "[^a-z0-9]+"
 COMMON = 0.002  # share of ordinary paragraphs from which on a word is a usual one
 FUNCTION_WORDS = frozenset("a an and any are as at by for from in is it may of or the this to under use with without you".split())
+WRAPPED = 3  # lines that a notice may be broken into
 CONFIRMED = 0.5  # share of a notice's words and word pairs that a paragraph must have
 
 
@@ -122,18 +123,35 @@ def _constant(value: object, kind: str) -> Column:
 
 
 def scan_licences(documents: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per paragraph (line) with a licence notice: doc_id, line (from 0), family,
-    probability (of the class that fits best), agreement (share of its closest notice found)
-    and paragraph.
+    """One row per licence notice: doc_id, line (from 0, where it starts), family, probability
+    (of the class that fits best), agreement (share of its closest notice found) and paragraph.
+
+    A paragraph is a line, or up to three lines that a notice runs across.
 
     Paragraphs that no notice of a family confirms have the family "unknown" if they speak of
     a licence as notices do, and are left out otherwise, as are null and empty texts. Other
     columns are ignored.
     """
-    line = lambda text, i: F.struct(i.alias("line"), text.alias("paragraph"), F.split(F.lower(text), SPLIT).alias("words"))
     telling = F.array(*map(F.lit, model.telling))
-    lines = F.filter(F.transform(F.split(text_column, "\n"), line), lambda line: F.arrays_overlap(line["words"], telling))
-    words = documents.select(F.col(id_column).alias("doc_id"), F.inline(lines)).withColumn("words", F.array_remove("words", ""))
+    line = lambda text: F.struct(text.alias("text"), F.array_remove(F.split(F.lower(text), SPLIT), "").alias("words"))
+    texts = documents.select(F.col(id_column).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
+                             F.transform(F.split(text_column, "\n"), line).alias("lines"))
+    texts = texts.withColumn("told", F.transform("lines", lambda line: F.arrays_overlap(line["words"], telling))).where(
+        F.exists("told", lambda told: told))
+
+    def joined(i: Column, n: int) -> Column:
+        """Lines i to i + n - 1 as one paragraph, with the word pairs across their breaks."""
+        lines = F.slice("lines", i + 1, n)
+        across = F.zip_with(F.slice(lines, 1, n - 1), F.slice(lines, 2, n - 1), lambda a, b: F.concat_ws(
+            " ", F.try_element_at(a["words"], F.lit(-1)), F.try_element_at(b["words"], F.lit(1))))
+        whole = (i + n <= F.size("lines")) & F.exists(F.slice("told", i + 1, n), lambda told: told)
+        return F.when(whole & F.forall(lines, lambda line: F.size(line["words"]) > 0), F.struct(
+            i.alias("line"), F.lit(n).alias("n_lines"), F.array_join(F.transform(lines, lambda line: line["text"]), "\n").alias("paragraph"),
+            F.flatten(F.transform(lines, lambda line: line["words"])).alias("words"), across.alias("across")))
+
+    paragraphs = F.flatten(F.transform(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.array_compact(
+        F.array(*(joined(i, n) for n in range(1, WRAPPED + 1))))))
+    words = texts.select("doc_id", "row", F.inline(paragraphs))
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
     found = words.withColumn("grams", F.array_distinct(F.concat("words", F.slice(pairs, 1, F.greatest(F.size("words") - 1, F.lit(0))))))
     weights = _constant(model.weights, "map<string,array<double>>")
@@ -142,14 +160,27 @@ def scan_licences(documents: DataFrame, model: LicenceModel, id_column: str = "d
     scored = scored.withColumn("best", F.array_position("scores", F.array_max("scores")))
     total = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.array_max("scores")))
     notices = [[sorted(grams(notice)) for notice in NOTICES[family]] for family in model.families] + [[]]
-    named = lambda notice: F.size(F.array_except(F.array_intersect(notice, F.array(*map(F.lit, NAMES))), "grams")) == 0
+    names = lambda notice: F.array_intersect(notice, F.array(*map(F.lit, NAMES)))
+    fits = lambda notice: (F.size(F.array_except(names(notice), "grams")) == 0) & (F.size(F.array_except("across", notice)) == 0)
     shares = F.transform(F.element_at(_constant(notices, "array<array<array<string>>>"), F.col("best").cast("int")),
-                         lambda notice: F.when(named(notice), F.size(F.array_intersect(notice, "grams")) / F.size(notice)).otherwise(0.0))
+                         lambda notice: F.when(fits(notice), F.size(F.array_intersect(notice, "grams")) / F.size(notice)).otherwise(0.0))
     family = F.element_at(F.array(*map(F.lit, [*model.families, UNKNOWN])), F.col("best").cast("int"))
-    judged = scored.select("doc_id", "line", family.alias("family"), (1 / total).alias("probability"),
+    judged = scored.select("row", "n_lines", "doc_id", "line", family.alias("family"), (1 / total).alias("probability"),
                            F.coalesce(F.array_max(shares), F.lit(0.0)).alias("agreement"), "paragraph")
     family = F.when(F.col("agreement") >= CONFIRMED, F.col("family")).when(F.lower("paragraph").rlike(SPEAKS), UNKNOWN)
-    return judged.withColumn("family", family).where("family is not null")
+    return _apart(judged.withColumn("family", family).where("family is not null"))
+
+
+def _apart(notices: DataFrame) -> DataFrame:
+    """Of notices that share lines of a text keep the best: known families before unknown
+    ones, then the closest, then the shortest."""
+    order = F.when(F.col("family") == UNKNOWN, 0.0).otherwise(-F.col("agreement"))
+    columns = ["doc_id", "line", "family", "probability", "agreement", "paragraph"]
+    found = notices.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(order.alias("order"), "n_lines", "line", F.struct(*columns).alias("notice")))).alias("found"))
+    meets = lambda a, b: (a["line"] < b["line"] + b["n_lines"]) & (b["line"] < a["line"] + a["n_lines"])
+    kept = F.aggregate("found", F.slice("found", 1, 0), lambda kept, new: F.when(
+        F.exists(kept, lambda old: meets(old, new)), kept).otherwise(F.concat(kept, F.array(new))))
+    return found.select(F.inline(F.transform(kept, lambda one: one["notice"])))
 
 
 def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -122,6 +122,18 @@ def test_every_licence_notice_is_reported(spark, licence_model, notice, family):
     assert [(r.line, r.family) for r in got] == ([(1, family)] if family else [])
 
 
+def test_licence_notices_across_lines(spark, licence_model):
+    # Made-up source headers whose notices are broken into lines.
+    texts = [(1, "# Some tool\n# Licensed under the Apache\n# License, Version 2.0\n#\nx = 1"),
+             (2, "This work is licensed under a\nCreative Commons Attribution-\nShareAlike 4.0 International License"),
+             (3, "Released under the MIT License\nAll rights reserved\nLicensed under the Eclipse Public License"),
+             (4, "Released under the\n\nHe studied at MIT."), (5, "Released under the\nMIT License"), (5, "All rights\nreserved.")]
+    got = licences.scan_licences(frame(spark, texts), licence_model).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in got) == [
+        (1, 1, "Apache"), (2, 0, "CC-BY-SA"), (3, 0, "MIT"), (3, 1, "All rights reserved"), (3, 2, "unknown"),
+        (5, 0, "All rights reserved"), (5, 0, "MIT")]
+
+
 @pytest.fixture(scope="module")
 def licence_model(spark):
     return licences.learn_licences(frame(spark, [(i, prose(100, i)) for i in range(30)]))
