@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,18 +77,21 @@ def grams(paragraph: str) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:], strict=False))}
 
 
-def train(ordinary: list[str], copies: int = 40, steps: int = 600, seed: int = 3) -> LicenceModel:
+def noticed() -> set[str]:
+    """Words and word pairs of all notices."""
+    return set().union(*(grams(notice) for notices in NOTICES.values() for notice in notices))
+
+
+def train(ordinary: list[str], usual: set[str], copies: int = 40, steps: int = 600, seed: int = 3) -> LicenceModel:
     """Fit by gradient steps that pull small weights to zero, on two thirds of the examples;
-    the others set how sure the scores are."""
+    the others set how sure the scores are. Usual words are no features by themselves."""
     random = np.random.default_rng(seed)
     families = list(NOTICES)
     examples = [(" ".join(word for word in notice.split() if random.random() > 0.15 * (copy > 0)), k)
                 for k, family in enumerate(families) for notice in NOTICES[family] for copy in range(copies)]
     examples += [(text, len(families)) for text in OTHER_USES * (copies // 4) + ordinary]
-    usual = Counter(word for text in ordinary for word in set(re.split(SPLIT, text.lower())))
-    usual = {word for word, count in usual.items() if count >= COMMON * len(ordinary)} | FUNCTION_WORDS
-    noticed = set().union(*(grams(notice) for notices in NOTICES.values() for notice in notices))
-    vocabulary = sorted(gram for gram in noticed if not usual.issuperset(gram.split()))
+    usual = usual | FUNCTION_WORDS
+    vocabulary = sorted(gram for gram in noticed() if not usual.issuperset(gram.split()))
     place = {gram: i for i, gram in enumerate(vocabulary)}
     x = np.zeros((len(examples), len(vocabulary)))
     for row, (text, _) in enumerate(examples):
@@ -111,11 +113,26 @@ def train(ordinary: list[str], copies: int = 40, steps: int = 600, seed: int = 3
 
 
 def learn_licences(documents: DataFrame, size: int = ORDINARY) -> LicenceModel:
-    """Train with the paragraphs of a bounded sample of documents as ordinary ones, those
-    apart that speak of a licence."""
-    sample = documents.where("text is not null").select("text").limit(size)
-    lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).where("not lower(line) rlike 'licen[cs]e|copyright|rights reserved'")
-    return train([row.line for row in lines.select(F.substring("line", 1, 1000).alias("line")).limit(10 * size).collect()])
+    """Train with the paragraphs of a bounded sample of documents, chosen by a hash of their id,
+    as ordinary ones, those apart that speak of a licence."""
+    chosen = documents.where("text is not null and doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    sample = _ordinary(documents.join(F.broadcast(chosen.distinct()), "doc_id")).orderBy(F.xxhash64("line"), "line").limit(10 * size)
+    return train([row.line for row in sample.select(F.substring("line", 1, 1000).alias("line")).collect()], usual_words(documents))
+
+
+def _ordinary(documents: DataFrame) -> DataFrame:
+    lines = documents.select(F.explode(F.split("text", "\n")).alias("line"))
+    return lines.where("not lower(line) rlike 'licen[cs]e|copyright|rights reserved'")
+
+
+def usual_words(documents: DataFrame) -> set[str]:
+    """Words of notices that ordinary paragraphs of all documents use too."""
+    words = F.array(*(F.lit(gram) for gram in sorted(noticed()) if " " not in gram))
+    found = F.array_intersect(F.array_remove(F.split(F.lower("line"), SPLIT), ""), words)
+    counts = _ordinary(documents).select(F.explode(F.concat(F.array(F.lit("")), found)).alias("word")).groupBy("word").count()
+    counts = {row["word"]: row["count"] for row in counts.collect()}
+    paragraphs = counts.pop("", 0)  # each counts once as the empty word
+    return {word for word, count in counts.items() if count >= COMMON * paragraphs}
 
 
 def _constant(value: object, kind: str) -> Column:

@@ -134,6 +134,14 @@ def test_licence_notices_across_lines(spark, licence_model):
         (5, 0, "All rights reserved"), (5, 0, "MIT")]
 
 
+def test_usual_words_are_those_of_all_documents(spark):
+    # Made-up documents: those of the second source, which come last, use a word of notices.
+    texts = [(i, "one two\nthree") for i in range(600)] + [(600 + i, "x " * 600 + "version") for i in range(20)]
+    assert licences.usual_words(frame(spark, texts)) == {"version"}
+    models = [licences.learn_licences(frame(spark, some), 50) for some in (texts, texts[::-1])]
+    assert models[0] == models[1]
+
+
 @pytest.fixture(scope="module")
 def licence_model(spark):
     return licences.learn_licences(frame(spark, [(i, prose(100, i)) for i in range(30)]))
