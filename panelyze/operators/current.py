@@ -32,7 +32,8 @@ class StoredTables:
 
 
 ENTITY_KEY = ["id"]
-OBSERVATION_KEY = ["CountryCode", "IndicatorCode", "Year"]
+SERIES_KEY = ["CountryCode", "IndicatorCode"]
+OBSERVATION_KEY = [*SERIES_KEY, "Year"]
 
 
 def entity_order() -> list:

@@ -13,6 +13,7 @@ import hashlib
 import logging
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from panelyze import sinks
 from panelyze.functions.cells import compat_measure
-from panelyze.operators.current import (OBSERVATION_KEY, StoredTables, current_entities, current_entities_from_records,
+from panelyze.operators.current import (SERIES_KEY, StoredTables, current_entities, current_entities_from_records,
                                         current_observations_from, merge_entity_rows)
 from panelyze.operators.latest import latest_per_key
 from panelyze.plans import entities, panel
@@ -52,16 +53,30 @@ def _store(spark: SparkSession, source_dir: str, store_dir: str | None) -> str:
 
 # ---------------------------------------------------------------- entity feed
 
-def entity_feed_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+STAGING_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()), T.StructField("run_id", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("position", T.IntegerType()), *(T.StructField(c, T.StringType()) for c in RECORD_COLUMNS)])
+
+
+def page_table(spark: SparkSession, store: str, name: str) -> sinks.GrowingTable:
+    """A stored table that takes each feed page once."""
+    return sinks.GrowingTable(spark, f"{store}/{name}", ["page_id"])
+
+
+def entity_feed_load(spark: SparkSession, source_dir: str, store_dir: str | None = None, add_new: bool = False) -> DataFrame:
     """Load every record of every valid feed page into the flat staging table,
     once; bad pages go to a quarantine table. A run that finds the staging table
-    present writes nothing and logs the skip."""
+    present writes nothing and logs the skip, unless ``add_new`` asks for the pages
+    that came since."""
     store = _store(spark, source_dir, store_dir)
-    pages = read_table(spark, source_dir, "entity_pages")
-    staging = f"{store}/entity_staging"
-    sinks.load_once(feed.bad_pages(pages), f"{store}/entity_page_quarantine")
-    sinks.load_once(feed.feed_records(pages, keep=("page_id", "run_id", "fetched_at")).select(*STAGING_COLUMNS), staging)
-    return spark.read.parquet(staging).select(*STAGING_COLUMNS)
+    staging = page_table(spark, store, "entity_staging")
+    if staging.versions() and not add_new:
+        log.warning("table %s already present; load skipped", staging.path)
+    else:
+        pages = read_table(spark, source_dir, "entity_pages")
+        page_table(spark, store, "entity_page_quarantine").add(pages, feed.bad_pages)
+        staging.add(pages, lambda new: feed.feed_records(new).select(*STAGING_COLUMNS))
+    return staging.rows(STAGING_SCHEMA)
 
 
 ENTITY_FEED_LOAD_SQL = with_ctes(FEED_CTES_SQL, query=f"""
@@ -133,18 +148,21 @@ def _observation_schema() -> T.StructType:
         T.StructField("load_date", T.DateType())])
 
 
-def read_observation_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_observation_schema()).parquet(path).select(*OBSERVATION_COLUMNS)
+def observation_table(spark: SparkSession, store: str) -> sinks.GrowingTable:
+    """The stored observations, which take each sheet file of a release once."""
+    return sinks.GrowingTable(spark, f"{store}/observations", FILE_KEY)
 
 
-def sheet_observation_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Unpivot sheet data lines into the observation table, partitioned by
-    release date, once; an existing table is left as it is."""
-    store = _store(spark, source_dir, store_dir)
-    path = f"{store}/observations"
-    obs = sheet_source.observations(read_table(spark, source_dir, "indicator_sheets"))
-    sinks.load_once(obs, path, partition_by=["load_date"])
-    return read_observation_table(spark, path)
+def sheet_observation_load(spark: SparkSession, source_dir: str, store_dir: str | None = None, add_new: bool = False) -> DataFrame:
+    """Unpivot sheet data lines into the observation table, partitioned by release
+    date, once; an existing table is left as it is, unless ``add_new`` asks for the
+    files that came since. A file is known by its name and release."""
+    table = observation_table(spark, _store(spark, source_dir, store_dir))
+    if table.versions() and not add_new:
+        log.warning("table %s already present; load skipped", table.path)
+    else:
+        table.add(read_table(spark, source_dir, "indicator_sheets"), sheet_source.observations, ["load_date"])
+    return table.rows(_observation_schema()).select(*OBSERVATION_COLUMNS)
 
 
 SHEET_OBSERVATION_LOAD_SQL = with_ctes(SHEET_CTES_SQL, query="""
@@ -162,12 +180,12 @@ def checked_sheet_load(spark: SparkSession, source_dir: str, store_dir: str | No
     accepted = checks.where(F.col("header_ok")).select(*FILE_KEY)
     path = f"{store}/checked_observations"
     if sinks.load_once(checks.where(~F.col("header_ok")), f"{store}/refused_sheet_files"):
-        count = spark.read.parquet(f"{store}/refused_sheet_files").count()
+        count = sinks.VersionedTable(spark, f"{store}/refused_sheet_files").read().count()
         if count:
             log.warning("refused %d sheet files whose header is not ok; see %s/refused_sheet_files", count, store)
     lines = sheets.join(accepted, FILE_KEY, "left_semi")
     sinks.load_once(sheet_source.observations(lines), path, partition_by=["load_date"])
-    return read_observation_table(spark, path)
+    return sinks.VersionedTable(spark, path).read(schema=_observation_schema()).select(*OBSERVATION_COLUMNS)
 
 
 _YEARS_OK_SQL = " AND ".join(f"y{year} = '{year}'" for year in range(1960, 2025))
@@ -203,16 +221,16 @@ def merge_current_values(current: DataFrame, observations: DataFrame) -> DataFra
 
 
 def current_value_table(spark: SparkSession, path: str, buckets: int = 64) -> sinks.BucketedTable:
-    """The current-value table, bucketed by a hash of area, indicator and year."""
-    return sinks.BucketedTable(spark, path, OBSERVATION_KEY, buckets)
+    """The current-value table, bucketed by a hash of area and indicator."""
+    return sinks.BucketedTable(spark, path, SERIES_KEY, buckets)
 
 
 def merge_observations_into(spark: SparkSession, observations: DataFrame, path: str,
                             version: int | None = None, buckets: int = 64) -> DataFrame | None:
     """Merge observations into the current-value table at ``path``.
 
-    The table is bucketed by its whole key, so the values of one much reported
-    indicator spread over all buckets. ``version`` defaults to the next one; a
+    The table is bucketed by series, so a sheet line touches one bucket, and a much
+    reported indicator still spreads over all of them. ``version`` defaults to the next one; a
     version already committed is left as it is.
     """
     table = current_value_table(spark, path, buckets)
@@ -409,23 +427,39 @@ def inferred_snapshot_scan(spark: SparkSession, source_dir: str, root: str | Non
 
 # ---------------------------------------------------------------- the daily flow
 
+def _catch_up(staged: sinks.GrowingTable, schema: T.StructType, merged: sinks.VersionedTable,
+              merge: Callable[[DataFrame, int], object]) -> None:
+    """Merge each batch of ``staged`` as the version of the same number, if that is missing."""
+    done = merged.latest_version() or 0
+    for version in staged.versions():
+        if version > done:
+            merge(staged.rows(schema, [version]), version)
+
+
 def _snapshot_of_day(spark: SparkSession, source_dir: str, store: str, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Load feed and sheets once, merge them, export the day's snapshot and read it back:
-    the entities, and the observations of economic output."""
-    staging_new = not sinks.is_complete(spark, f"{store}/entity_staging")
-    staged = entity_feed_load(spark, source_dir, store)
-    if staging_new or dimension_table(spark, f"{store}/entity_dimension").latest_version() is None:
-        # The staged records are the feed's records already parsed; merging
-        # them avoids parsing every page body a second time.
-        merge_records_into_dimension(spark, staged, f"{store}/entity_dimension")
-    obs_new = not sinks.is_complete(spark, f"{store}/observations")
-    observations = sheet_observation_load(spark, source_dir, store)
-    if obs_new or current_value_table(spark, f"{store}/current_values").latest_version() is None:
-        merge_observations_into(spark, observations, f"{store}/current_values")
+    """Load the pages and files that are new, merge them, export the day's snapshot and read
+    it back: the entities, and the observations of economic output.
+
+    Every step notes what it has seen, so a rerun on unchanged sources writes nothing. A
+    snapshot is exported again if the day's first one lacks something that came since.
+    """
+    entity_feed_load(spark, source_dir, store, add_new=True)
+    observations = sheet_observation_load(spark, source_dir, store, add_new=True)
+    pages, files = page_table(spark, store, "entity_staging"), observation_table(spark, store)
+    dimension, values = f"{store}/daily_entities", f"{store}/daily_values"
+    _catch_up(pages, STAGING_SCHEMA, dimension_table(spark, dimension),
+              lambda rows, version: merge_records_into_dimension(spark, rows, dimension, version))
+    _catch_up(files, _observation_schema(), current_value_table(spark, values),
+              lambda rows, version: merge_observations_into(spark, rows, values, version))
     export = f"{store}/export"
     folder = snapshots.dated_folder(export, run_date)
-    if not sinks.is_complete(spark, folder):
-        export_snapshot(spark, read_dimension(spark, f"{store}/entity_dimension"), observations, export, run_date)
+    holds = f"pages {pages.latest_version()}, files {files.latest_version()}"
+    if not sinks.exists(spark, f"{folder}/_HOLDS") or sinks.read_text(spark, f"{folder}/_HOLDS") != holds:
+        entities = read_dimension(spark, dimension)
+        if entities is None:
+            entities = spark.createDataFrame([], _dimension_schema())
+        export_snapshot(spark, entities, observations, export, run_date)
+        sinks.write_file(spark, f"{folder}/_HOLDS", holds)
     gdp = snapshots.read_csv(spark, f"{folder}/countryGDP")
     gdp.createOrReplaceTempView("country_gdp")
     output = gdp.where(F.col("IndicatorCode") == OUTPUT_INDICATOR).select(
@@ -437,9 +471,9 @@ def _snapshot_of_day(spark: SparkSession, source_dir: str, store: str, run_date:
 
 def daily_snapshot_run(spark: SparkSession, source_dir: str, store_dir: str | None = None,
                        load_date: dt.date | str | None = None, year: int = 2017, k: int = 3) -> DataFrame:
-    """Load feed and sheets once, merge them, export the dated snapshot and answer
-    the bottom-k question from the re-read snapshot. A rerun on the same date
-    writes no stored table again and gives the same rows."""
+    """Load what is new in feed and sheets, merge it, export the dated snapshot and answer
+    the bottom-k question from the re-read snapshot. A rerun on the same date and
+    sources writes no stored table again and gives the same rows."""
     country, output = _snapshot_of_day(spark, source_dir, _store(spark, source_dir, store_dir), _run_date(load_date))
     return bottom_k_by_region_df(current_observations_from(output.where(F.col("Year") == year)), country, year, k)
 

@@ -224,13 +224,14 @@ SELECT source_file, load_date, max(n) AS copies, count(*) AS lines FROM per_line
 
 
 def unparsable_cells(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Sheet cells that hold text but no number, stored once as a table of their own."""
+    """Sheet cells that hold text but no number. Each run stores them anew, as the next
+    version of a table of their own."""
     from panelyze import sinks
     from panelyze.plans.loads import _store
     cells = sheet_source.unparsable_cells(read_table(spark, source_dir, "indicator_sheets"))
-    path = f"{_store(spark, source_dir, store_dir)}/unparsable_cells"
-    sinks.load_once(cells, path)
-    return spark.read.schema(cells.schema).parquet(path)
+    table = sinks.VersionedTable(spark, f"{_store(spark, source_dir, store_dir)}/unparsable_cells")
+    table.write(cells, (table.latest_version() or 0) + 1)
+    return table.read(schema=cells.schema)
 
 
 UNPARSABLE_CELLS_SQL = """

@@ -50,3 +50,8 @@ OUTPUT_INDICATOR = "EC.OUT.TOTL.CD"
 
 # Income tiers from lowest to highest; any other label sorts after them.
 TIER_ORDER = ["Low income", "Lower middle income", "Upper middle income", "High income"]
+
+
+def schema_of(**columns: T.DataType) -> T.StructType:
+    """The schema of a table with these columns, all nullable."""
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])

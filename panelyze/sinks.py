@@ -1,25 +1,26 @@
-"""Writing tables safely: load-once tables and versioned tables.
+"""Writing tables safely: load-once, growing, dated, versioned and bucketed tables.
 
 Paths go through the Hadoop FileSystem of the session, so the same code works
 on HDFS, object stores and local disks. Nothing here deletes data it was given.
 
-*Load once*: the table is written under a staging name and renamed into place
-when the write has succeeded, so a failed run never leaves a half-written table
-that a later run would accept. A table already present is left as it is.
-
-*Versioned table*: every change writes a complete new version folder
-``version=N``; a version counts once Spark's ``_SUCCESS`` marker is in it.
-Rewriting version N after a failure is idempotent, which is what micro-batch
-and resumable jobs need for exactly-once results.
+Every write goes to a new folder of its own, and a small file ``commit-N``, written
+last, names the folders that count. So nothing is renamed, which object stores cannot do
+in one step, and a stopped write leaves a folder that no reader ever looks at. Writing
+version N again after a failure is idempotent, which is what micro-batch and resumable
+jobs need for exactly-once results.
 """
 
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
+import json
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
@@ -64,34 +65,17 @@ def write_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def load_once(df: DataFrame, path: str, partition_by: list[str] | None = None,
-              fmt: str = "parquet") -> bool:
-    """Write ``df`` to ``path`` unless a finished table is already there.
+def load_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+    """Store ``df`` as the table at ``path`` unless one is there already.
 
-    Returns True when it wrote, False when it skipped (and logs the skip).
+    Returns True when it wrote, False when it skipped (and logs the skip). A load that
+    was stopped half-way does not count as a table.
     """
-    spark = df.sparkSession
-    if is_complete(spark, path):
+    table = VersionedTable(df.sparkSession, path)
+    if table.latest_version() is not None:
         log.warning("table %s already present; load skipped", path)
         return False
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-    if partition_by:
-        # Group rows by partition value before writing so each folder gets a few
-        # well-sized files; adaptive execution splits a skewed value over tasks.
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(staging)
-    fs, target = _fs(spark, path)
-    _, source = _fs(spark, staging)
-    if fs.exists(target):
-        # An unfinished earlier attempt holds the name; park it beside the table
-        # rather than deleting anything.
-        fs.rename(target, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-            f"{path.rstrip('/')}.__abandoned-{uuid.uuid4().hex[:12]}"))
-    if not fs.rename(source, target):
-        raise RuntimeError(f"could not move {staging} into place at {path}")
+    table.write(df, 1, partition_by)
     return True
 
 
@@ -161,7 +145,8 @@ class VersionedTable:
         fs, p = _fs(self.spark, self.path)
         if not fs.exists(p):
             return []
-        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+        # A file without content is one that a stopped writer had only opened.
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile() and s.getLen() > 0]
         return sorted(int(n.split("-", 1)[1]) for n in names if n.startswith("commit-"))
 
     def latest_version(self) -> int | None:
@@ -181,14 +166,95 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.location(version))
 
-    def write(self, df: DataFrame, version: int) -> None:
+    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
         """Write ``df`` as ``version`` and commit it. A version that is already
         committed stays as it is, so replaying a step changes nothing."""
         if version in self.versions():
             return
         folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        write_file(self.spark, f"{self.path}/commit-{version:08d}", folder)
+        _write(df, f"{self.path}/{folder}", partition_by)
+        self.commit(version, folder)
+
+    def commit(self, version: int, text: str) -> None:
+        write_file(self.spark, f"{self.path}/commit-{version:08d}", text)
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
+    """Write to a new folder. Rows of one partition value are gathered first, so that each
+    gets a few well-sized files; adaptive execution splits a skewed value over tasks."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
+
+
+class GrowingTable(VersionedTable):
+    """A table of deliveries (pages, files, archives) that stores each of them once.
+
+    Every batch holds the rows of the deliveries that no batch before it had, together
+    with their keys; both count from the same commit. Deliveries that give no rows are
+    remembered too and never opened again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+        super().__init__(spark, path)
+        self.key = key
+
+    def _batches(self, part: str, schema: T.StructType, versions: list[int]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        folders = [f"{self.path}/{part}/batch=" + read_text(self.spark, f"{self.path}/commit-{v:08d}") for v in versions]
+        full = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+        return self.spark.read.schema(full).option("basePath", f"{self.path}/{part}").parquet(*folders).select(*schema.names)
+
+    def add(self, deliveries: DataFrame, rows_of: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None) -> bool:
+        """Store ``rows_of`` the deliveries that are new. Returns False, and writes
+        nothing, if there are none. ``deliveries`` is one listing of its files, so what
+        lands meanwhile is left to the next run as a whole."""
+        versions, fresh = self.versions(), deliveries
+        if versions:
+            held = self._batches("keys", deliveries.select(*self.key).schema, versions)
+            fresh = deliveries.join(held, self.key, "left_anti")
+        if fresh.select(*self.key).isEmpty():
+            log.warning("nothing new for table %s; load skipped", self.path)
+            return False
+        batch = f"{(versions or [0])[-1] + 1:08d}-{uuid.uuid4().hex[:12]}"
+        _write(rows_of(fresh), f"{self.path}/rows/batch={batch}", partition_by)
+        _write(fresh.select(*self.key).distinct(), f"{self.path}/keys/batch={batch}", None)
+        self.commit((versions or [0])[-1] + 1, batch)
+        return True
+
+    def rows(self, schema: T.StructType, versions: list[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of some; none if nothing was stored yet."""
+        return self._batches("rows", schema, self.versions() if versions is None else versions)
+
+
+class DatedTable(VersionedTable):
+    """A table with a folder per date. Writing some dates anew leaves the folders of all
+    others as they are."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        super().__init__(spark, path)
+        self.column = column
+
+    def _folders(self) -> dict[str, str]:
+        version = self.latest_version()
+        return json.loads(read_text(self.spark, f"{self.path}/commit-{version:08d}")) if version else {}
+
+    def replace(self, df: DataFrame, dates: list[dt.date]) -> None:
+        """Store ``df``, whose rows all belong to ``dates``, in place of what these held."""
+        attempt = f"attempt={uuid.uuid4().hex[:12]}"
+        _write(df, f"{self.path}/{attempt}", [self.column])
+        written = {name.partition("=")[2] for name in list_subdirs(self.spark, f"{self.path}/{attempt}") if "=" in name}
+        folders = self._folders() | {date.isoformat(): attempt if date.isoformat() in written else "" for date in dates}
+        self.commit((self.latest_version() or 0) + 1, json.dumps(folders))
+
+    def rows(self, schema: T.StructType) -> DataFrame:
+        """The rows of all dates."""
+        folders = [f"{self.path}/{attempt}/{self.column}={date}" for date, attempt in self._folders().items() if attempt]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
+        return self.spark.read.schema(full).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
 
 class BucketedTable(VersionedTable):
@@ -212,7 +278,6 @@ class BucketedTable(VersionedTable):
         return df.withColumn(self.BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
 
     def manifest(self, version: int) -> dict[int, str]:
-        import json
         text = read_text(self.spark, f"{self.path}/commit-{version:08d}").strip()
         return {int(k): v for k, v in json.loads(text).items()}
 
@@ -233,7 +298,6 @@ class BucketedTable(VersionedTable):
         """Commit ``version``: for every bucket the incoming rows touch, the result
         of ``merge_fn(stored rows of those buckets, incoming rows)``; other
         buckets carry over. A committed version is left as it is."""
-        import json
         if version in self.versions():
             return
         earlier = [v for v in self.versions() if v < version]

@@ -34,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LANDING_TAG = "_gdp_mktp_cd_"
 DATA_PREFIX = "API_"
 COUNTRY_NOTES_PREFIX = "Metadata_Country_"
+INDICATOR_NOTES_PREFIX = "Metadata_Indicator_"
 DATA_HEADER_FIRST = "Country Name"
 
 
@@ -123,6 +124,11 @@ def notes_records(members: DataFrame) -> DataFrame:
     return member_records(members, COUNTRY_NOTES_PREFIX, "Country Code")
 
 
+def indicator_records(members: DataFrame) -> DataFrame:
+    """CSV records of the indicator metadata members."""
+    return member_records(members, INDICATOR_NOTES_PREFIX, "INDICATOR_CODE")
+
+
 def archive_observations(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Long observations of data records: one row per record and year column whose
     field holds a number. ``keep`` names further columns of the records to pass on."""
@@ -146,3 +152,13 @@ def archive_area_notes(records: DataFrame, keep: list[str] | None = None) -> Dat
     """Area notes of country metadata records, with the columns in ``keep`` passed on."""
     notes = [F.col("fields")[i].alias(name) for i, name in enumerate(NOTE_FIELDS)]
     return records.where(F.col("error").isNull()).select("archive_id", *notes, "load_date", *(keep or []))
+
+
+INDICATOR_FIELDS = ["INDICATOR_CODE", "INDICATOR_NAME", "SOURCE_NOTE", "SOURCE_ORGANIZATION"]
+
+
+def archive_indicators(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Indicators of metadata records, with the columns in ``keep`` passed on. Fields are
+    found by the labels of the header."""
+    labelled = lambda name: F.get("fields", (F.array_position("header", name) - 1).cast("int")).alias(name)
+    return records.where(F.col("error").isNull()).select("archive_id", *map(labelled, INDICATOR_FIELDS), *(keep or []))

@@ -19,7 +19,7 @@ def _is_page(body: Column) -> Column:
     """Whether a text is one JSON array of exactly two elements, an object and then an
     array or null. A repeated key within an object does not matter."""
     whole = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
-    ends = body.rlike(r"\A\s*\[\s*\{") & body.rlike(r"(\]|[,\s]null)\s*\]\s*\z")
+    ends = body.rlike(r'\A\s*\[\s*\{\s*["}]') & body.rlike(r"(\]|[,\s]null)\s*\]\s*\z")
     return F.coalesce(whole & (F.json_array_length(body) == 2) & ends, F.lit(False))
 
 

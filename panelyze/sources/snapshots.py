@@ -21,6 +21,9 @@ _WRITE_OPTIONS = {
     "encoding": "UTF-8", "lineSep": "\n",
 }
 
+# A file with line breaks inside values is read by one task, so files are kept small.
+ROWS_PER_FILE = 200_000
+
 # A null marker that cannot occur in data, so that the reader leaves quoted empty
 # fields as empty strings and only unquoted empty fields become null.
 _NEVER = "\u0000\u0001null\u0001\u0000"
@@ -39,7 +42,7 @@ def dated_folder(root: str, load_date: dt.date) -> str:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV part files under ``path``."""
-    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(maxRecordsPerFile=ROWS_PER_FILE, **_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:

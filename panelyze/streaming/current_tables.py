@@ -10,14 +10,12 @@ continue a table that another one began.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from panelyze import sinks
 from panelyze.plans.loads import (DIMENSION_COLUMNS, CURRENT_VALUE_COLUMNS, _current_value_schema,
                                   _dimension_schema, _store, current_value_table, merge_observations_into,
-                                  merge_pages_into_dimension, read_dimension)
+                                  merge_pages_into_dimension, page_table, read_dimension)
 from panelyze.schemas import ENTITY_PAGES_SCHEMA
 from panelyze.sources import feed
 from panelyze.sources import sheets as sheet_source
@@ -50,16 +48,15 @@ def entity_feed_stream(spark: SparkSession, source_dir: str, store_dir: str | No
                        checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all feed pages available as a stream and return the entity dimension.
 
-    Bad pages change nothing and are written to a quarantine folder per stream and batch.
+    Bad pages change nothing and are added to a quarantine table.
     """
     store = _store(spark, source_dir, store_dir)
     dim_path = f"{store}/stream_entity_dimension"
-    quarantine = f"{store}/stream_page_quarantine"
+    quarantine = page_table(spark, store, "stream_page_quarantine")
     checkpoint = checkpoint_dir or f"{store}/_checkpoints/entity_feed_stream"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        stream = json.loads(sinks.read_text(spark, f"{checkpoint}/metadata"))["id"]
-        sinks.load_once(feed.bad_pages(batch), f"{quarantine}/stream={stream}/batch={batch_id:08d}")
+        quarantine.add(batch, feed.bad_pages)
         merge_pages_into_dimension(batch.sparkSession, batch, dim_path)
 
     pages = stream_table(spark, source_dir, "entity_pages", ENTITY_PAGES_SCHEMA, max_files_per_trigger)

@@ -68,7 +68,7 @@ def test_landing_names_and_quarantine(spark, data_root, scratch_dir):
     for r in rows:
         stem = r["member_name"].split(".", 1)[0]
         assert r["landing_name"] == f"{stem}_gdp_mktp_cd_{r['load_date']:%Y%m%d}.csv".lower()
-    quarantine = spark.read.parquet(os.path.join(scratch_dir, "archive_quarantine")).collect()
+    quarantine = jobs.archive_table(spark, scratch_dir, "archive_quarantine").rows(jobs.BROKEN).collect()
     assert len(quarantine) >= 1 and all(q["error"] for q in quarantine)
 
 
@@ -94,8 +94,8 @@ def test_bad_archives_and_records_fail_alone(spark, scratch_dir):
     store = os.path.join(scratch_dir, "store")
     got = jobs.archive_observation_load(spark, scratch_dir, store).select("CountryName", "Year", "Value").collect()
     assert sorted(map(tuple, got)) == [('A "a", b\r\nc', 2019, 1), ('A "a", b\r\nc', 2020, decimal.Decimal("2.5"))]
-    assert {r.archive_id for r in spark.read.parquet(f"{store}/archive_quarantine").collect()} == {1, 2}
-    refused = spark.read.parquet(f"{store}/archive_observation_quarantine").collect()
+    assert {r.archive_id for r in jobs.archive_table(spark, store, "archive_quarantine").rows(jobs.BROKEN).collect()} == {1, 2}
+    refused = jobs.archive_table(spark, store, "archive_observations_quarantine").rows(jobs.REFUSED).collect()
     assert [(r.archive_id, r.fields[-1]) for r in refused] == [(0, "3")]
 
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelyze import sinks
 from panelyze.plans import feed, loads
@@ -44,28 +45,30 @@ def test_stream_with_new_checkpoint_continues_the_table(spark, scratch_dir):
 
 def test_stop_between_quarantine_and_table_is_made_good(spark, scratch_dir, monkeypatch):
     write_pages(spark, scratch_dir, [*_pages(), (9, 1, 4, ts(50), "[cut off")])
-    store, write = os.path.join(scratch_dir, "store"), sinks.load_once
+    store, commit = os.path.join(scratch_dir, "store"), sinks.VersionedTable.commit
 
-    def stop_at_staging(df, path, *args, **kwargs):
-        if path.endswith("entity_staging"):
+    def stop_at_staging(table, version, text):
+        if table.path.endswith("entity_staging"):
             raise InterruptedError("stopped")
-        return write(df, path, *args, **kwargs)
+        return commit(table, version, text)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(sinks, "load_once", stop_at_staging)
+        patched.setattr(sinks.VersionedTable, "commit", stop_at_staging)
         loads.entity_feed_load(spark, scratch_dir, store)
+    assert loads.page_table(spark, store, "entity_staging").rows(loads.STAGING_SCHEMA).count() == 0
     assert loads.entity_feed_load(spark, scratch_dir, store).count() == 4
-    assert [r.page_id for r in spark.read.parquet(f"{store}/entity_page_quarantine").collect()] == [9]
+    bad = loads.page_table(spark, store, "entity_page_quarantine").rows(T.StructType.fromDDL("page_id long, body string"))
+    assert [tuple(r) for r in bad.collect()] == [(9, "[cut off")]
 
 
 def test_page_with_repeated_key_keeps_its_records(spark, scratch_dir):
-    # Made-up bodies: valid JSON with a key given twice; text after the array; a string for the list.
+    # Made-up bodies: valid JSON with a key given twice; text after the array; a string for the list; single quotes.
     body = page_body(1, [record("A", "a")]).replace('"page": 1', '"page": 1, "page": 1')
-    bodies = [body, body + " x", body + "]", '[{"page": 1}, "[]"]', '[{"page": 1}, null]', '[{"page": 1}, []]', "[1, []]", None]
+    bodies = [body, body + " x", body + "]", '[{"page": 1}, "[]"]', '[{"page": 1}, null]', '[{"page": 1}, []]', "[1, []]", None, "[{'page': 1}, []]"]
     write_pages(spark, scratch_dir, [(i, 1, i, ts(i), b) for i, b in enumerate(bodies)])
     got = feed.feed_page_validation(spark, scratch_dir, os.path.join(scratch_dir, "store")).orderBy("page_id").collect()
     assert [(r.status, r.records) for r in got] == [
-        ("valid", 1), ("bad", None), ("bad", None), ("bad", None), ("valid", 0), ("valid", 0), ("bad", None), ("bad", None)]
+        ("valid", 1), ("bad", None), ("bad", None), ("bad", None), ("valid", 0), ("valid", 0), ("bad", None), ("bad", None), ("bad", None)]
 
 
 def test_each_snapshot_needs_only_its_own_table(spark, scratch_dir):

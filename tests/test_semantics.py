@@ -268,6 +268,7 @@ def test_approximate_answers_stay_within_bounds(spark, data_root):
 
 
 def test_checked_load_refuses_files_with_bad_headers(spark, scratch_dir):
+    from panelyze import sinks
     years = [2019, 2020]
     d, code = dt.date(2024, 1, 1), "EC.OUT.TOTL.CD"
     bad_header = ("bad.csv", d, 3, "Country Name", "Country Code", "Indicator Name", "Indicator Code", "2019", "2021")
@@ -278,7 +279,7 @@ def test_checked_load_refuses_files_with_bad_headers(spark, scratch_dir):
     store = os.path.join(scratch_dir, "store")
     loaded = loads.checked_sheet_load(spark, scratch_dir, store)
     assert {r["source_file"] for r in loaded.collect()} == {"good.csv"}
-    refused = spark.read.parquet(os.path.join(store, "refused_sheet_files")).collect()
+    refused = sinks.VersionedTable(spark, os.path.join(store, "refused_sheet_files")).read().collect()
     assert {(r["source_file"], r["header_lines"]) for r in refused} == {("bad.csv", 1), ("none.csv", 0)}
     checks = {r["source_file"]: r["header_ok"] for r in observations.sheet_header_check(spark, scratch_dir).collect()}
     assert checks == {"good.csv": True, "bad.csv": False, "none.csv": False}
@@ -311,8 +312,11 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, data_root, scratch_
     final = loads.merge_observations_into(spark, one_indicator, path)
     table = loads.current_value_table(spark, path)
     before, after = table.manifest(1), table.manifest(2)
-    assert len([b for b in after if before.get(b) != after[b]]) > 32  # one busy indicator is spread
-    loads.merge_observations_into(spark, one_indicator.limit(1), path)
+    areas = [r[0] for r in one_indicator.select("CountryCode").distinct().collect()]
+    assert 1 < len([b for b in after if before.get(b) != after[b]]) <= len(areas)  # a busy indicator is spread by area
+    one_line = one_indicator.where(F.col("CountryCode") == areas[0])
+    assert one_line.count() > 1
+    loads.merge_observations_into(spark, one_line, path)
     assert len([b for b, folder in table.manifest(3).items() if after.get(b) != folder]) == 1
     expected = loads.merge_current_values(spark.createDataFrame([], final.schema), first.unionByName(one_indicator))
     assert not diff_rows([tuple(r) for r in final.collect()], [tuple(r) for r in expected.collect()])

@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 
 from oracle import diff_rows
+from pyspark.sql import types as T
+
 from panelyze.plans import loads
 from panelyze.streaming import current_tables
 
@@ -39,7 +41,7 @@ def test_feed_stream_in_reverse_order_matches_batch_merge(spark, data_root, scra
                                                  max_files_per_trigger=1)
     batch = loads.entity_dimension_merge(spark, source, store_dir=os.path.join(scratch_dir, "b"))
     assert not diff_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
-    bad = spark.read.parquet(os.path.join(scratch_dir, "s", "stream_page_quarantine", "*"))
+    bad = loads.page_table(spark, os.path.join(scratch_dir, "s"), "stream_page_quarantine").rows(T.StructType.fromDDL("page_id long"))
     assert bad.count() >= 1
 
 
