@@ -81,13 +81,27 @@ def current_observations_from(obs: DataFrame, payload: list[str] | None = None)
     return latest_per_key(obs, OBSERVATION_KEY, observation_order(), payload, smallest=True)
 
 
+def current_values_from(obs: DataFrame) -> DataFrame:
+    """Current observations without dates and names: one value per (area, indicator, year).
+
+    The largest value of each release comes first, then the latest release. Without text
+    in their buffers both aggregations hash, where one over whole rows has to sort.
+    """
+    releases = obs.groupBy(*OBSERVATION_KEY, "load_date").agg(F.max("Value").alias("Value"))
+    return releases.groupBy(*OBSERVATION_KEY).agg(F.max_by("Value", F.unix_date("load_date")).alias("Value"))
+
+
 def current_observations(sheets: DataFrame, indicators: list[str] | None = None,
-                         years: Container[int] | None = None) -> DataFrame:
-    """Current observations: CountryCode, IndicatorCode, Year, Value, load_date, CountryName."""
-    return current_observations_from(observations(sheets, indicators, years)).select(
+                         years: Container[int] | None = None, named: bool = True) -> DataFrame:
+    """Current observations: CountryCode, IndicatorCode, Year, Value, and, if ``named``,
+    load_date and CountryName, which make them dearer."""
+    found = observations(sheets, indicators, years)
+    if not named:
+        return current_values_from(found)
+    return current_observations_from(found).select(
         "CountryCode", "IndicatorCode", "Year", "Value", "load_date", "CountryName")
 
 
-def panel(sheets: DataFrame, years: Container[int] | None = None) -> DataFrame:
+def panel(sheets: DataFrame, years: Container[int] | None = None, named: bool = True) -> DataFrame:
     """Current observations of economic output, one per (area, year)."""
-    return current_observations(sheets, [OUTPUT_INDICATOR], years)
+    return current_observations(sheets, [OUTPUT_INDICATOR], years, named)

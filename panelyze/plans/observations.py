@@ -20,8 +20,9 @@ from panelyze.sources.tables import read_table
 SERIES = ["CountryCode", "IndicatorCode"]
 
 
-def load_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_observations(read_table(spark, source_dir, "indicator_sheets"))
+def load_current(spark: SparkSession, source_dir: str, named: bool = False) -> DataFrame:
+    """Current observations of all indicators, with area names only if asked for."""
+    return current_observations(read_table(spark, source_dir, "indicator_sheets"), named=named)
 
 
 def latest_value_per_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,12 +42,14 @@ FROM current_observations GROUP BY ALL""")
 def indicator_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Areas reporting each indicator in each year, their share of all areas that
     ever report it, and the indicator's catalog name."""
-    cur = load_current(spark, source_dir)
-    per_year = cur.groupBy("IndicatorCode", "Year").agg(F.count("CountryCode").alias("areas"))
-    ever = cur.groupBy("IndicatorCode").agg(F.count_distinct("CountryCode").alias("_ever"))
+    series = load_current(spark, source_dir).groupBy(*SERIES).agg(F.collect_set("Year").alias("_years"))
+    # Besides its years each area counts once under no year, which gives all areas of the indicator.
+    years = F.explode(F.concat("_years", F.array(F.lit(None).cast("int")))).alias("Year")
+    per_year = series.select(*SERIES, years).groupBy("IndicatorCode", "Year").agg(F.count("CountryCode").alias("areas"))
+    ever = F.max(F.when(F.col("Year").isNull(), F.col("areas"))).over(Window.partitionBy("IndicatorCode"))
     catalog = read_table(spark, source_dir, "indicator_catalog").select(
         F.col("INDICATOR_CODE").alias("IndicatorCode"), F.col("INDICATOR_NAME").alias("IndicatorName"))
-    out = per_year.join(ever, "IndicatorCode", "left").join(catalog, "IndicatorCode", "left")
+    out = per_year.withColumn("_ever", ever).where("Year is not null").join(catalog, "IndicatorCode", "left")
     return out.select("IndicatorCode", "Year", "IndicatorName", "areas",
                       F.when(F.col("_ever") > 0, F.col("areas") / F.col("_ever")).alias("share"))
 
@@ -166,7 +169,7 @@ WHERE nxt > n.Year + 1""")
 
 def orphan_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Areas with current observations but no current entity."""
-    cur = load_current(spark, source_dir)
+    cur = load_current(spark, source_dir, named=True)
     ids = current_entities(read_table(spark, source_dir, "entity_pages")).select(
         F.col("id").alias("CountryCode"))
     orphans = cur.join(ids, "CountryCode", "left_anti")

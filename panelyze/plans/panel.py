@@ -27,14 +27,16 @@ from panelyze.sources.tables import read_table
 ENTITY_ATTRS = ["id", "name", "regionvalue", "incomeLevelvalue"]
 
 
-def load_panel(spark: SparkSession, source_dir: str | StoredTables, years: range | list[int] | None = None) -> DataFrame:
-    """The panel of a source folder, or the one stored already; ``years`` restricts it."""
+def load_panel(spark: SparkSession, source_dir: str | StoredTables, years: range | list[int] | None = None,
+               named: bool = True) -> DataFrame:
+    """The panel of a source folder, or the one stored already; ``years`` restricts it.
+    Questions that need no area names or dates are cheaper without: ``named`` False."""
     if isinstance(source_dir, StoredTables):
         if years is None:
             return source_dir.panel
         year = F.col("Year")
         return source_dir.panel.where(year.between(years[0], years[-1]) if isinstance(years, range) else year.isin(years))
-    return panel(read_table(spark, source_dir, "indicator_sheets"), years)
+    return panel(read_table(spark, source_dir, "indicator_sheets"), years, named)
 
 
 def since(year: int) -> range:
@@ -48,14 +50,22 @@ def enrich(panel_rows: DataFrame, entities: DataFrame) -> DataFrame:
     return panel_rows.join(dim, panel_rows["CountryCode"] == dim["id"], "inner")
 
 
-def load_enriched(spark: SparkSession, source_dir: str | StoredTables, years: range | list[int] | None = None) -> DataFrame:
-    return enrich(load_panel(spark, source_dir, years), load_current_entities(spark, source_dir))
+def load_enriched(spark: SparkSession, source_dir: str | StoredTables, years: range | list[int] | None = None,
+                  named: bool = True) -> DataFrame:
+    return enrich(load_panel(spark, source_dir, years, named), load_current_entities(spark, source_dir))
 
 
-def _group_totals(df: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
-    totals = df.groupBy(*group).agg(F.sum(value).alias(out))
-    cond = [df[g].eqNullSafe(totals[g]) for g in group]
-    return df.join(totals, cond, "inner").select(df["*"], totals[out])
+def with_group_totals(spark: SparkSession, source_dir: str | StoredTables, group: list[str], out: str,
+                      years: range | None = None, named: bool = True) -> DataFrame:
+    """Enriched panel rows with ``out``, the sum of ``Value`` over their ``group``.
+
+    The totals are reduced before they are shuffled and joined back, so a huge group
+    never sits in one task. Rows and totals are loaded by two equal plans, of which Spark
+    runs the sheets' part once; joining one DataFrame with itself would hide that they are equal.
+    """
+    rows, again = (load_enriched(spark, source_dir, years, named) for _ in range(2))
+    totals = again.groupBy(*group).agg(F.sum("Value").alias(out))
+    return rows.join(totals, [rows[g].eqNullSafe(totals[g]) for g in group]).select(rows["*"], totals[out])
 
 
 # ---------------------------------------------------------------- enrichment and totals
@@ -74,8 +84,7 @@ FROM panel p JOIN current_entities e ON p.CountryCode = e.id""")
 def regional_totals(spark: SparkSession, source_dir: str, from_year: int = 2017) -> DataFrame:
     """For each area-year from ``from_year`` on, the total output of its region in
     that year; ordered by year, income tier label and name."""
-    joined = load_enriched(spark, source_dir, since(from_year))
-    with_total = _group_totals(joined, ["regionvalue", "Year"], "Value", "cumulative_sum")
+    with_total = with_group_totals(spark, source_dir, ["regionvalue", "Year"], "cumulative_sum", since(from_year))
     return with_total.select(
         "Year", F.col("regionvalue").alias("region"), F.col("incomeLevelvalue").alias("IncomeValue"),
         "CountryName", F.col("cumulative_sum").cast(VALUE_TYPE).alias("cumulative_sum"),
@@ -118,8 +127,7 @@ WHERE p.Year >= 2017""")
 
 def region_share_of_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each area's share of its region's output in each year."""
-    joined = load_enriched(spark, source_dir)
-    with_total = _group_totals(joined, ["regionvalue", "Year"], "Value", "region_total")
+    with_total = with_group_totals(spark, source_dir, ["regionvalue", "Year"], "region_total", named=False)
     return with_total.select(
         "CountryCode", "Year", F.col("regionvalue").alias("Region"), "Value",
         F.col("region_total").cast(VALUE_TYPE).alias("region_total"),
@@ -138,7 +146,7 @@ FROM j""")
 
 def region_tier_year_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total output and contributing areas per region, income tier and year."""
-    joined = load_enriched(spark, source_dir)
+    joined = load_enriched(spark, source_dir, named=False)
     return joined.groupBy(F.col("regionvalue").alias("Region"), F.col("incomeLevelvalue").alias("IncomeLevel"),
                           "Year").agg(F.sum("Value").cast(VALUE_TYPE).alias("total"),
                                       F.count(F.lit(1)).alias("areas"))
@@ -152,7 +160,7 @@ FROM panel p JOIN current_entities e ON p.CountryCode = e.id GROUP BY ALL""")
 
 def regional_total_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-on-year percent change of each region's total output."""
-    joined = load_enriched(spark, source_dir)
+    joined = load_enriched(spark, source_dir, named=False)
     totals = joined.groupBy("regionvalue", "Year").agg(F.sum("Value").cast(VALUE_TYPE).alias("total"))
     grown = growth(totals, ["regionvalue"], "Year", "total", "pct_change", consecutive=True)
     return grown.select(F.col("regionvalue").alias("Region"), "Year", "total", "pct_change")
@@ -245,7 +253,7 @@ def growth_between_years(spark: SparkSession, source_dir: str, from_year: int =
     """Compound annual growth of output per area between two years."""
     if from_year >= to_year:
         raise ValueError("from_year must be before to_year")
-    rows = load_panel(spark, source_dir, [from_year, to_year])
+    rows = load_panel(spark, source_dir, [from_year, to_year], named=False)
     ends = rows.groupBy("CountryCode").agg(
         F.max(F.when(F.col("Year") == from_year, F.col("Value"))).alias("start_value"),
         F.max(F.when(F.col("Year") == to_year, F.col("Value"))).alias("end_value"))
@@ -273,7 +281,7 @@ def tier_value_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 1
     ``percentile_approx`` keeps a bounded sketch per group, merged across tasks,
     so no group is ever gathered whole.
     """
-    joined = load_enriched(spark, source_dir)
+    joined = load_enriched(spark, source_dir, named=False)
     q = F.percentile_approx(F.col("Value").cast("double"), [0.5, 0.9], accuracy)
     out = joined.groupBy(F.col("incomeLevelvalue").alias("IncomeLevel"), "Year").agg(
         F.count(F.lit(1)).alias("areas"), q.alias("_q"))
@@ -283,7 +291,7 @@ def tier_value_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 1
 def measure_cast_compat(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lossy legacy cast of output values: through a 32-bit float into
     DECIMAL(16,4) and DECIMAL(16,0), null where the value does not fit."""
-    rows = load_panel(spark, source_dir)
+    rows = load_panel(spark, source_dir, named=False)
     return rows.select("CountryCode", "Year", "Value",
                        compat_measure("Value", 4).alias("value4"),
                        compat_measure("Value", 0).alias("value0"))
@@ -302,7 +310,7 @@ def region_year_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     current entities report economic output, out of all its current entities."""
     entity_rows = load_current_entities(spark, source_dir)
     sizes = entity_rows.groupBy("regionvalue").agg(F.count(F.lit(1)).alias("entities"))
-    reporting = enrich(load_panel(spark, source_dir), entity_rows).groupBy("regionvalue", "Year").agg(
+    reporting = enrich(load_panel(spark, source_dir, named=False), entity_rows).groupBy("regionvalue", "Year").agg(
         F.count(F.lit(1)).alias("reporting"))
     joined = reporting.join(sizes, reporting["regionvalue"].eqNullSafe(sizes["regionvalue"]), "inner")
     return joined.select(reporting["regionvalue"].alias("Region"), "Year", "entities", "reporting",
@@ -320,11 +328,11 @@ FROM rep r JOIN sizes s ON r.regionvalue IS NOT DISTINCT FROM s.regionvalue""")
 def tier_output_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per income tier and year: total economic output of the tier's areas and
     its share of that year's output over all areas with an entity."""
-    joined = load_enriched(spark, source_dir)
+    joined = load_enriched(spark, source_dir, named=False)
     per_tier = joined.groupBy(F.col("incomeLevelvalue").alias("IncomeLevel"), "Year").agg(
         F.sum("Value").cast(VALUE_TYPE).alias("total"), F.count(F.lit(1)).alias("areas"))
-    per_year = per_tier.groupBy("Year").agg(F.sum("total").alias("_year_total"))
-    out = per_tier.join(per_year, "Year", "inner")
+    # A year has a row per tier by now, so a window over it is small.
+    out = per_tier.withColumn("_year_total", F.sum("total").over(Window.partitionBy("Year")))
     return out.select("IncomeLevel", "Year", "total", "areas",
                       F.when(F.col("_year_total") != 0,
                              F.col("total").cast("double") / F.col("_year_total").cast("double")).alias("share"))
@@ -346,7 +354,7 @@ def running_totals_by_tier(spark: SparkSession, source_dir: str, from_year: int
     the highest (other labels after, by label); the last row is the region's
     total. Areas are summed per tier first, so the running sum only sees a few
     rows per region and year, however many areas a region holds."""
-    joined = load_enriched(spark, source_dir, since(from_year))
+    joined = load_enriched(spark, source_dir, since(from_year), named=False)
     per_tier = joined.groupBy(F.col("regionvalue").alias("region"), "Year",
                               F.col("incomeLevelvalue").alias("IncomeLevel")).agg(
         F.sum("Value").cast(VALUE_TYPE).alias("tier_total"), F.count(F.lit(1)).alias("areas"))

@@ -120,7 +120,7 @@ def rollup_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     group = F.explode(F.when(is_rollup, itself).otherwise(_memberships("regionvalue", "incomeLevelvalue"))).alias("group")
     grouped = entities.select("id", is_rollup.alias("is_rollup"), group).select("id", "is_rollup", "group.*")
     with_members = grouped.where(~F.col("is_rollup")).select("kind", "name").distinct()
-    rows = load_panel(spark, source_dir).join(grouped, F.col("CountryCode") == F.col("id"))
+    rows = load_panel(spark, source_dir, named=False).join(grouped, F.col("CountryCode") == F.col("id"))
     summed = rows.groupBy("kind", "name", "Year").agg(
         F.collect_list(F.when(F.col("is_rollup"), F.struct("id", F.col("Value").alias("reported")))).alias("_rollups"),
         F.count_if(~F.col("is_rollup")).alias("areas"),
