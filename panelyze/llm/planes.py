@@ -33,7 +33,7 @@ CHUNK = 1 << 18  # ids after which a chunk is written; a longer document has its
 BLOCK = 1 << 15  # ids that are transposed together
 LEVEL = 3  # of zstandard
 TOGETHER = 5000  # words that the tokenizer gets as one text
-TEXTS = 1 << 25  # bytes of text that a task encodes at once
+TEXTS = 1 << 24  # bytes of text that a task encodes at once
 WHITE = r"[\t\n\v\f\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 CHUNKS = "slice int, first long, doc_ids array<long>, lengths array<long>, blocks array<array<binary>>"
 
