@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelyze.llm.numbering import numbered
-from panelyze.llm.storage import stored
+from panelyze.llm.storage import free_name, stored
 from panelyze.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)  # of the sources in code point order, repeating
@@ -89,10 +89,11 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs
 def repeated(documents: DataFrame, mix: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The documents as often as the mix takes them, with their own columns. Rows that
     share an id come equally often."""
-    copies = mix.groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies"))
-    joined = documents.join(copies, F.col(id_column).eqNullSafe(F.col("_mixed_id")))
-    times = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))
-    return joined.withColumn("_time", times).select(*documents.columns)
+    mixed, copies, time = (free_name(documents, name) for name in ("_mixed_id", "_copies", "_time"))
+    taken = mix.groupBy(F.col("doc_id").alias(mixed)).agg(F.max("copies").alias(copies))
+    joined = documents.join(taken, F.col(id_column).eqNullSafe(F.col(mixed)))
+    times = F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int")))
+    return joined.withColumn(time, times).select(*documents.columns)
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

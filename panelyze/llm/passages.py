@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelyze.llm.storage import stored
+from panelyze.llm.storage import free_name, stored
 from panelyze.llm.words import Words, run_hashes, slices, words_of
 from panelyze.sources.tables import read_table
 
@@ -177,8 +177,9 @@ def without_repeated_passages(documents: DataFrame, id_column: str = "doc_id", t
             columns[place] = cut(columns[place], columns[-1])[0]
             yield pa.record_batch(columns[:-1], names)
 
-    marks = repeated_marks(documents, id_column, text_column).select(F.col("doc_id").alias("_marked_id"), F.col("marks").alias("_marks"))
-    return documents.join(marks, F.col(id_column) == F.col("_marked_id"), "left").drop("_marked_id").mapInArrow(remove, documents.schema)
+    marked, found = free_name(documents, "_marked_id"), free_name(documents, "_marks")
+    marks = repeated_marks(documents, id_column, text_column).select(F.col("doc_id").alias(marked), F.col("marks").alias(found))
+    return documents.join(marks, F.col(id_column) == F.col(marked), "left").drop(marked).mapInArrow(remove, documents.schema)
 
 
 def passage_digests(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from panelyze.llm.components import components
 from panelyze.llm.lines import repeated_within
-from panelyze.llm.storage import stored
+from panelyze.llm.storage import free_name, stored
 from panelyze.llm.words import Words, mix, slices, words_of
 from panelyze.sources.tables import read_table
 
@@ -209,10 +209,11 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
 def one_of_each(documents: DataFrame, groups: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The document with the smallest id of each group, with all its columns. Of rows that
     share an id one stays; rows without an id all stay."""
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_other_id"))
-    rest = documents.join(others, F.col(id_column) == F.col("_other_id"), "left_anti")
-    again = F.row_number().over(Window.partitionBy(id_column).orderBy(id_column))
-    return rest.withColumn("_again", again).where(F.col(id_column).isNull() | (F.col("_again") == 1)).drop("_again")
+    other, again = free_name(documents, "_other_id"), free_name(documents, "_again")
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(other))
+    rest = documents.join(others, F.col(id_column) == F.col(other), "left_anti")
+    number = F.row_number().over(Window.partitionBy(id_column).orderBy(id_column))
+    return rest.withColumn(again, number).where(F.col(id_column).isNull() | (F.col(again) == 1)).drop(again)
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,3 +20,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, made longer until no column of `df` has it, upper and lower case being one."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from panelyze.sources.tables import read_table
 
 
+PIECE = 64  # characters of each URL that are read between two looks at what is settled
+
+
 @dataclass(frozen=True)
 class Rule:
     """A verdict for a host with its subdomains and the paths that start alike."""
@@ -73,24 +76,33 @@ class GlobAutomaton:
             word, mask = bit(i)
             self.begin[word] |= mask
         self.ends = [bit(i) for i in last]
+        self.settled = np.zeros(words, dtype=np.uint64)  # bits that stay as they are, and lead nowhere else
+        for i in anything.intersection(last):
+            word, mask = bit(i)
+            self.settled[word] |= mask
 
     def matches(self, urls: list[bytes]) -> np.ndarray:
-        """For each URL and glob, whether the whole URL matches it."""
-        order = np.argsort([-len(u) for u in urls], kind="stable")
-        lengths = np.array([len(urls[i]) for i in order], dtype=np.int64)
-        text = np.zeros((len(urls), int(lengths.max(initial=0))), dtype=np.uint8)
-        for row, i in enumerate(order):
-            text[row, : lengths[row]] = np.frombuffer(urls[i], dtype=np.uint8)
+        """For each URL and glob, whether the whole URL matches it.
+
+        URLs are read a few characters at a time. One whose rules have all failed or
+        reached their closing `**` is read no further, however long it is.
+        """
+        lengths = np.array([len(url) for url in urls], dtype=np.int64)
         state = np.tile(self.begin, (len(urls), 1))
-        for at in range(text.shape[1]):
-            alive = int(np.searchsorted(-lengths, -at, side="left"))  # longest first: those with a character here
-            now, seen = state[:alive], text[:alive, at]
-            shifted = now << np.uint64(1)
-            shifted[:, 1:] |= now[:, :-1] >> np.uint64(63)
-            state[:alive] = (shifted & self.take[seen]) | (now & self.stay[seen])
-        found = np.empty((len(urls), len(self.ends)), dtype=bool)
-        found[order] = np.stack([(state[:, word] & mask) != 0 for word, mask in self.ends], axis=1)
-        return found
+        open_ = np.flatnonzero(lengths)
+        for start in range(0, int(lengths.max(initial=0)), PIECE):
+            open_ = open_[(lengths[open_] > start) & (state[open_] & ~self.settled).any(axis=1)]
+            if not len(open_):
+                break
+            text = np.frombuffer(b"".join(urls[i][start : start + PIECE].ljust(PIECE, b"\0") for i in open_), dtype=np.uint8).reshape(-1, PIECE)
+            now = state[open_]
+            for at in range(int(min(PIECE, lengths[open_].max() - start))):
+                shifted = now << np.uint64(1)
+                shifted[:, 1:] |= now[:, :-1] >> np.uint64(63)
+                after = (shifted & self.take[text[:, at]]) | (now & self.stay[text[:, at]])
+                now = np.where((lengths[open_] > start + at)[:, None], after, now)
+            state[open_] = now
+        return np.stack([(state[:, word] & mask) != 0 for word, mask in self.ends], axis=1)
 
 
 def longest_match(url: Column, globs: list[str], priority: list[int]) -> Column:
@@ -103,9 +115,9 @@ def longest_match(url: Column, globs: list[str], priority: list[int]) -> Column:
     def match(urls: pd.Series) -> pd.Series:
         automaton, best = GlobAutomaton(sorted_globs), np.full(len(urls), -1)
         texts = [u.encode() for u in urls]
-        for start in range(0, len(texts), 2048):  # bounds the matrix of characters
-            found = automaton.matches(texts[start : start + 2048])
-            best[start : start + 2048] = np.where(found.any(axis=1), np.array(order)[found.argmax(axis=1)], -1)
+        if texts:
+            found = automaton.matches(texts)
+            best = np.where(found.any(axis=1), np.array(order)[found.argmax(axis=1)], -1)
         return pd.Series(best)
 
     return match(url)
@@ -117,7 +129,8 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, spam_hosts: t
     verdict: the rule's, else `block` for a spam host and `allow` for the rest.
 
     The host is lower-cased; query and fragment are cut off. URLs that are null or have
-    no `://` have an empty host and path and are allowed.
+    no `://` have an empty host and path and are allowed. URLs may be of any length. Repeated
+    rows are judged alike and all stay; other columns are ignored.
     """
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     part = lambda i: F.coalesce(F.regexp_extract(F.col(url_column), parts, i), F.lit(""))

@@ -75,12 +75,13 @@ def test_search_equals_scoring_every_document(spark, monkeypatch, settings):
     rarity = lambda word: math.log(1 + (len(bags) - (n := sum(word in bag for bag in bags.values())) + 0.5) / (n + 0.5))
     got = defaultdict(list)
     for r in search.search(frame(spark, list(texts.items())), frame(spark, list(queries.items())).withColumnRenamed("doc_id", "query_id")).orderBy("rank").collect():
-        got[r.query_id].append(r.score)
+        got[r.query_id].append((r.doc_id, r.score))
     for i in queries:
         known = {word: rarity(word) for word in bags[i]}
-        scores = [sum(w * bag[word] * 2.2 / (bag[word] + 1.2 * (0.25 + 0.75 * sum(bag.values()) / mean)) for word, w in known.items() if word in bag)
-                  for bag in bags.values()]
-        assert got[i] == pytest.approx(sorted((s for s in scores if s > 0), reverse=True)[:10], rel=1e-5)
+        scores = {doc: sum(w * bag[word] * 2.2 / (bag[word] + 1.2 * (0.25 + 0.75 * sum(bag.values()) / mean)) for word, w in known.items() if word in bag)
+                  for doc, bag in bags.items()}
+        assert [score for _, score in got[i]] == pytest.approx(sorted((s for s in scores.values() if s > 0), reverse=True)[:10], rel=1e-5)
+        assert len({doc for doc, _ in got[i]}) == len(got[i]) and all(score == pytest.approx(scores[doc], rel=1e-5) for doc, score in got[i])
 
 
 def test_jobs_take_empty_tables(spark):
