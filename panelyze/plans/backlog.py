@@ -18,9 +18,10 @@ from panelyze import sinks
 from panelyze.operators.current import OBSERVATION_KEY, SERIES_KEY
 from panelyze.operators.latest import latest_per_key, merge_latest
 from panelyze.plans.archives import LANDED, archive_table
-from panelyze.plans.loads import _store
-from panelyze.schemas import VALUE_TYPE
+from panelyze.plans.loads import _store, merge_new_sheets
+from panelyze.schemas import VALUE_TYPE, schema_of
 from panelyze.sources import archives
+from panelyze.sources.feed import classify_pages
 from panelyze.sources.tables import read_table
 
 SOURCE = [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("download_id", T.LongType())]
@@ -93,3 +94,43 @@ def indicator_catalog_merge(spark: SparkSession, source_dir: str, store_dir: str
     table = sinks.VersionedTable(spark, f"{store}/indicator_catalog")
     table.write(merged, (table.latest_version() or 0) + 1)
     return table.read(schema=merged.schema)
+
+
+UNIFIED = ["CountryCode", "IndicatorCode", "Year", "Value", "CountryName", "load_date", "download_id"]
+
+
+def unified_observation_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """One table with the latest value of every area, indicator and year, whether a sheet
+    file or a download delivered it; on the same date the download wins.
+
+    New deliveries of both kinds are merged into a stored table each, and the two meet
+    here, as the next version of the common table.
+    """
+    store = _store(spark, source_dir, store_dir)
+    sheets = merge_new_sheets(spark, source_dir, store).withColumn("download_id", F.lit(None).cast("long"))
+    downloads = archive_backlog_load(spark, source_dir, store_dir).withColumn("load_date", F.to_date("fetched_at"))
+    both = sheets.select(*UNIFIED).unionByName(downloads.select(*UNIFIED))
+    latest = latest_per_key(both, OBSERVATION_KEY, [F.col("load_date"), F.col("download_id").isNotNull()], UNIFIED[3:])
+    table = sinks.VersionedTable(spark, f"{store}/unified_values")
+    table.write(latest.select(*UNIFIED), (table.latest_version() or 0) + 1)
+    return table.read(schema=latest.schema)
+
+
+def missed_fetches(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """What has to be fetched again: pages that a crawl never received intact, up to the
+    count that its valid pages announce, and URLs whose newest download is broken."""
+    pages = classify_pages(read_table(spark, source_dir, "entity_pages"))
+    valid = F.col("status") == "valid"
+    announced = F.from_json(F.get_json_object("body", "$[0]"), "pages bigint")["pages"]
+    counts = pages.where(valid).groupBy("run_id").agg(F.max(announced).alias("last")).where("last >= 1")
+    expected = counts.select("run_id", F.explode(F.sequence(F.lit(1), F.col("last").cast("int"))).alias("page"))
+    tried = pages.groupBy("run_id", "page").agg(F.max("fetched_at").alias("last_tried"), F.bool_or(valid).alias("received"))
+    missed = tried.join(expected, ["run_id", "page"], "full").where(~F.coalesce("received", F.lit(False)))
+    _members(spark, source_dir, store := _store(spark, source_dir, store_dir))
+    broken = archive_table(spark, store, "backlog_quarantine").rows(schema_of(download_id=T.LongType()))
+    downloads = read_table(spark, source_dir, "archive_backlog").select("url", "fetched_at", "download_id")
+    newest = latest_per_key(downloads, ["url"], [F.col("fetched_at"), F.col("download_id")], ["download_id", "fetched_at"])
+    again = newest.join(broken, "download_id", "left_semi")
+    none = lambda kind: F.lit(None).cast(kind)
+    return missed.select(F.lit("page").alias("kind"), "run_id", "page", none("string").alias("url"), "last_tried").unionByName(
+        again.select(F.lit("archive").alias("kind"), none("long").alias("run_id"), none("int").alias("page"), "url", F.col("fetched_at").alias("last_tried")))

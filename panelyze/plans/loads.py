@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from panelyze import sinks
 from panelyze.functions.cells import compat_measure
-from panelyze.operators.current import (SERIES_KEY, StoredTables, current_entities, current_entities_from_records,
+from panelyze.operators.current import (OBSERVATION_KEY, SERIES_KEY, StoredTables, current_entities, current_entities_from_records,
                                         current_observations_from, merge_entity_rows)
 from panelyze.operators.latest import latest_per_key
 from panelyze.plans import entities, panel
@@ -252,6 +252,43 @@ OBSERVATION_RELEASE_MERGE_SQL = with_ctes(SHEET_CTES_SQL, query="""
 SELECT CountryCode, IndicatorCode, Year, Value, load_date, CountryName FROM current_observations""")
 
 
+def release_withdrawal(spark: SparkSession, source_dir: str, store_dir: str | None = None,
+                       release_date: dt.date | str | None = None) -> DataFrame:
+    """Take one release, by default the latest, back out of the stored current values.
+
+    Every value that the release supplied falls back to the newest other release that has
+    one, or disappears. Only the buckets of such values are written again; withdrawing
+    the release twice changes nothing more, and merging it again brings its values back.
+    """
+    sheets = read_table(spark, source_dir, "indicator_sheets")
+    date = sheets.agg(F.max("load_date")).first()[0] if release_date is None else _run_date(release_date)
+    table = current_value_table(spark, f"{_store(spark, source_dir, store_dir)}/withdrawal_values")
+    every = sheet_source.observations(sheets)
+    rest = every.where(~F.col("load_date").eqNullSafe(F.lit(date)))
+    merge_observations_into(spark, rest if table.versions() else every, table.path)
+    stored = table.read(schema=_current_value_schema())
+    gone = stored.where(F.col("load_date") == F.lit(date)).select(*OBSERVATION_KEY)
+    same = lambda left, right: [left[name].eqNullSafe(right[name]) for name in OBSERVATION_KEY]
+    before = current_observations_from(rest.join(gone, same(rest, gone), "left_semi"))
+    fallback = gone.join(before, same(gone, before), "left").select(
+        *[gone[name] for name in OBSERVATION_KEY], "Value", "load_date", "CountryName").select(*CURRENT_VALUE_COLUMNS)
+
+    def replace(held: DataFrame, changed: DataFrame) -> DataFrame:
+        kept = held.join(changed, same(held, changed), "left_anti")
+        return kept.select(*CURRENT_VALUE_COLUMNS).unionByName(changed.where("Value is not null"))
+
+    if not gone.isEmpty():
+        table.merge(fallback, replace, table.latest_version() + 1, _current_value_schema())
+    return table.read(schema=_current_value_schema()).select(*CURRENT_VALUE_COLUMNS)
+
+
+RELEASE_WITHDRAWAL_SQL = with_ctes(SHEET_CTES_SQL, query="""
+SELECT CountryCode, IndicatorCode, Year, Value, load_date, CountryName FROM observations
+WHERE load_date <> (SELECT max(load_date) FROM indicator_sheets)
+QUALIFY row_number() OVER (PARTITION BY CountryCode, IndicatorCode, Year
+                           ORDER BY load_date DESC, Value DESC, CountryName ASC NULLS LAST) = 1""")
+
+
 # ---------------------------------------------------------------- incremental file loads
 
 
@@ -389,28 +426,22 @@ def snapshot_reread(spark: SparkSession, source_dir: str, root: str | None = Non
     return read_country_snapshot(spark, export, run_date)
 
 
-_EXPECTED_INFERRED = {"Year": T.IntegerType(), "line_no": T.IntegerType(), "Value": T.DoubleType(),
-                      "load_date": T.DateType()}
+_EXPECTED_INFERRED = {"Year": "int", "line_no": "int", "Value": "double", "load_date": "date"}
 
 
 def read_observation_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported observation snapshot with types inferred from its text.
 
-    Inference runs first; columns that should stay text are then pinned to
-    strings and the file is read again with that schema, so a code that happens
-    to look numeric keeps its exact text.
+    The types were noted when the export was written, so its files are read once. An
+    export without such a note is looked through first. Columns that should stay text do,
+    so that a code that happens to look numeric keeps its exact text.
     """
-    inferred = snapshots.read_csv(spark, path, infer=True).schema
-    fields = []
-    for field in inferred.fields:
-        wanted = _EXPECTED_INFERRED.get(field.name)
-        if wanted is not None and field.dataType in (wanted, T.LongType(), T.DoubleType(), T.DateType()):
-            fields.append(T.StructField(field.name, field.dataType))
-        else:
-            fields.append(T.StructField(field.name, T.StringType()))
-    df = snapshots.read_csv(spark, path, schema=T.StructType(fields))
-    return df.select(*[F.col(f).cast(t) if f in _EXPECTED_INFERRED and df.schema[f].dataType != t else F.col(f)
-                       for f, t in [(c, _EXPECTED_INFERRED.get(c)) for c in df.columns]])
+    types = snapshots.read_types(spark, path)
+    if types is None:
+        types = dict(snapshots.read_csv(spark, path, infer=True).dtypes)
+    schema = ", ".join(f"{name} {types.get(name, 'string') if name in _EXPECTED_INFERRED else 'string'}" for name in OBSERVATION_COLUMNS)
+    df = snapshots.read_csv(spark, path, schema=schema)
+    return df.select(*[F.col(name).cast(_EXPECTED_INFERRED.get(name, "string")).alias(name) for name in OBSERVATION_COLUMNS])
 
 
 def inferred_snapshot_scan(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -436,6 +467,17 @@ def _catch_up(staged: sinks.GrowingTable, schema: T.StructType, merged: sinks.Ve
             merge(staged.rows(schema, [version]), version)
 
 
+def merge_new_sheets(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
+    """Load the sheet files that are new and return the current value of every area,
+    indicator and year, kept in a stored table of its own."""
+    sheet_observation_load(spark, source_dir, store, add_new=True)
+    path = f"{store}/daily_values"
+    _catch_up(observation_table(spark, store), _observation_schema(), current_value_table(spark, path),
+              lambda rows, version: merge_observations_into(spark, rows, path, version))
+    values = current_value_table(spark, path).read(schema=_current_value_schema())
+    return spark.createDataFrame([], _current_value_schema()) if values is None else values
+
+
 def _snapshot_of_day(spark: SparkSession, source_dir: str, store: str, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
     """Load the pages and files that are new, merge them, export the day's snapshot and read
     it back: the entities, and the observations of economic output.
@@ -444,13 +486,10 @@ def _snapshot_of_day(spark: SparkSession, source_dir: str, store: str, run_date:
     snapshot is exported again if the day's first one lacks something that came since.
     """
     entity_feed_load(spark, source_dir, store, add_new=True)
-    observations = sheet_observation_load(spark, source_dir, store, add_new=True)
-    pages, files = page_table(spark, store, "entity_staging"), observation_table(spark, store)
-    dimension, values = f"{store}/daily_entities", f"{store}/daily_values"
+    merge_new_sheets(spark, source_dir, store)
+    pages, files, dimension = page_table(spark, store, "entity_staging"), observation_table(spark, store), f"{store}/daily_entities"
     _catch_up(pages, STAGING_SCHEMA, dimension_table(spark, dimension),
               lambda rows, version: merge_records_into_dimension(spark, rows, dimension, version))
-    _catch_up(files, _observation_schema(), current_value_table(spark, values),
-              lambda rows, version: merge_observations_into(spark, rows, values, version))
     export = f"{store}/export"
     folder = snapshots.dated_folder(export, run_date)
     holds = f"pages {pages.latest_version()}, files {files.latest_version()}"
@@ -458,7 +497,7 @@ def _snapshot_of_day(spark: SparkSession, source_dir: str, store: str, run_date:
         entities = read_dimension(spark, dimension)
         if entities is None:
             entities = spark.createDataFrame([], _dimension_schema())
-        export_snapshot(spark, entities, observations, export, run_date)
+        export_snapshot(spark, entities, files.rows(_observation_schema()), export, run_date)
         sinks.write_file(spark, f"{folder}/_HOLDS", holds)
     gdp = snapshots.read_csv(spark, f"{folder}/countryGDP")
     gdp.createOrReplaceTempView("country_gdp")

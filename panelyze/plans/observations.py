@@ -14,6 +14,7 @@ from panelyze.functions.cells import percent_change
 from panelyze.operators.current import current_entities, current_observations
 from panelyze.operators.series import gaps, growth
 from panelyze.plans.common_sql import FEED_CTES_SQL, SHEET_CTES_SQL, with_ctes
+from panelyze.plans.feed import area_notes_current
 from panelyze.sources import sheets as sheet_source
 from panelyze.sources.tables import read_table
 
@@ -279,3 +280,20 @@ SELECT source_file, load_date,
        count(*) FILTER (WHERE is_data) AS data_lines,
        min(line_no) FILTER (WHERE is_data) AS first_data_line
 FROM marked GROUP BY ALL"""
+
+
+def entity_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One nested profile per current entity: region, income tier, latest note and the
+    latest value of every indicator, by code. The list is as long as there are indicators
+    at most, and empty for an entity without observations."""
+    latest = load_current(spark, source_dir).groupBy(*SERIES).agg(F.max("Year").alias("Year"), F.max_by("Value", "Year").alias("Value"))
+    catalog = read_table(spark, source_dir, "indicator_catalog").select(
+        F.col("INDICATOR_CODE").alias("IndicatorCode"), F.col("INDICATOR_NAME").alias("IndicatorName"))
+    named = latest.join(catalog, "IndicatorCode", "left")
+    lists = named.groupBy(F.col("CountryCode").alias("id")).agg(
+        F.sort_array(F.collect_list(F.struct("IndicatorCode", "IndicatorName", "Year", "Value"))).alias("_found"))
+    notes = area_notes_current(spark, source_dir).select(F.col("CountryCode").alias("id"), "SpecialNotes")
+    entities = current_entities(read_table(spark, source_dir, "entity_pages"))
+    joined = entities.join(notes, "id", "left").join(lists, "id", "left")
+    return joined.select("id", "name", F.col("regionvalue").alias("Region"), F.col("incomeLevelvalue").alias("IncomeLevel"), "SpecialNotes",
+                         F.coalesce("_found", F.array().cast(lists.schema["_found"].dataType)).alias("indicators"))

@@ -11,8 +11,13 @@ become null; multi-line reading keeps line breaks inside quoted values.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelyze import sinks
 
 # Written for nulls: nothing at all between two separators.
 _WRITE_OPTIONS = {
@@ -40,9 +45,33 @@ def dated_folder(root: str, load_date: dt.date) -> str:
     return f"{root.rstrip('/')}/{load_date:%Y/%m/%d}"
 
 
+TYPES_FILE = "_TYPES"
+_INFERRED = ("int", "double", "date")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV part files under ``path``."""
+    """Write ``df`` as headed CSV part files under ``path``.
+
+    While the rows are written, it is noted as which types the text of every column that
+    isn't text itself can be read back. The first that fits all values is kept beside the
+    files, so that no reader has to look through them first.
+    """
+    others = [field.name for field in df.schema.fields if not isinstance(field.dataType, T.StringType)]
+    if others:
+        text = lambda name: F.col(f"`{name}`").cast("string")
+        observed = Observation()
+        df = df.observe(observed, *[F.count(text(name).try_cast(kind)).alias(f"{kind} {name}") for name in others for kind in ("string", *_INFERRED)])
     df.write.mode("errorifexists").options(maxRecordsPerFile=ROWS_PER_FILE, **_WRITE_OPTIONS).csv(path)
+    if others:
+        found = observed.get
+        fits = {name: [kind for kind in _INFERRED if found[f"{kind} {name}"] == found[f"string {name}"] > 0] for name in others}
+        sinks.write_file(df.sparkSession, f"{path}/{TYPES_FILE}", json.dumps({name: kinds[0] for name, kinds in fits.items() if kinds}))
+
+
+def read_types(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """The types noted when an export was written; columns without one are text."""
+    at = f"{path}/{TYPES_FILE}"
+    return json.loads(sinks.read_text(spark, at)) if sinks.exists(spark, at) else None
 
 
 def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
