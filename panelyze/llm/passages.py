@@ -1,17 +1,15 @@
 """Removal of long passages that an earlier document holds already.
 
-A window of 50 words goes if a document with a smaller id has the same 50 words. To find
-such windows without shuffling every one, the corpus is treated as a De Bruijn graph of
-sampled word k-mers:
+A window of 50 words goes if a document with a smaller id has the same 50 words. Not
+every window is shuffled to find these:
 
 * Every window is represented by one of its k-mers, the one with the smallest hash.
   Equal windows choose equal k-mers, so a window can only be repeated if its k-mer is.
-  Windows of a document that share a k-mer form an edge, and the edge's words its path.
-* A k-mer that always comes with the same path does not branch: the whole path is
-  settled by the smallest document that has it. Joins on k-mers and paths compact all
-  copies of a path to that one source.
-* Where a k-mer branches, the windows of each path are read again from the path's source
-  document, once, and compared with those of the other paths.
+  Neighbouring windows that share a k-mer form a run, known by the hash of its words.
+* A k-mer that always comes with the same run is settled by the smallest document that
+  has it, for all windows of the run at once.
+* Where a k-mer comes with different runs, the windows of each are read again from one
+  document that has it, and compared with those of the other runs.
 """
 
 from __future__ import annotations
