@@ -55,7 +55,7 @@ def load_enriched(spark: SparkSession, source_dir: str | StoredTables, years: ra
     return enrich(load_panel(spark, source_dir, years, named), load_current_entities(spark, source_dir))
 
 
-def with_group_totals(spark: SparkSession, source_dir: str | StoredTables, group: list[str], out: str,
+def _with_group_totals(spark: SparkSession, source_dir: str | StoredTables, group: list[str], out: str,
                       years: range | None = None, named: bool = True) -> DataFrame:
     """Enriched panel rows with ``out``, the sum of ``Value`` over their ``group``.
 
@@ -84,7 +84,7 @@ FROM panel p JOIN current_entities e ON p.CountryCode = e.id""")
 def regional_totals(spark: SparkSession, source_dir: str, from_year: int = 2017) -> DataFrame:
     """For each area-year from ``from_year`` on, the total output of its region in
     that year; ordered by year, income tier label and name."""
-    with_total = with_group_totals(spark, source_dir, ["regionvalue", "Year"], "cumulative_sum", since(from_year))
+    with_total = _with_group_totals(spark, source_dir, ["regionvalue", "Year"], "cumulative_sum", since(from_year))
     return with_total.select(
         "Year", F.col("regionvalue").alias("region"), F.col("incomeLevelvalue").alias("IncomeValue"),
         "CountryName", F.col("cumulative_sum").cast(VALUE_TYPE).alias("cumulative_sum"),
@@ -127,7 +127,7 @@ WHERE p.Year >= 2017""")
 
 def region_share_of_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each area's share of its region's output in each year."""
-    with_total = with_group_totals(spark, source_dir, ["regionvalue", "Year"], "region_total", named=False)
+    with_total = _with_group_totals(spark, source_dir, ["regionvalue", "Year"], "region_total", named=False)
     return with_total.select(
         "CountryCode", "Year", F.col("regionvalue").alias("Region"), "Value",
         F.col("region_total").cast(VALUE_TYPE).alias("region_total"),
