@@ -11,7 +11,6 @@ it names the documents of a chunk and their places, and is read without the ids.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
