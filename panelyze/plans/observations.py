@@ -79,6 +79,35 @@ SELECT CountryCode, IndicatorCode, Year, Value, prev_year,
 FROM s""")
 
 
+def indicator_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of every two indicators over the areas and years that report both.
+
+    Null where either indicator has one value throughout. An area and year holds at most one
+    value per indicator, so no join key is hot, and pairs are summed up before they are sent.
+    Each indicator's smallest value is taken off before values become doubles, so that small
+    changes of large values keep their digits.
+    """
+    current = load_current(spark, source_dir).where("CountryCode is not null")
+    smallest = current.groupBy("IndicatorCode").agg(F.min("Value").alias("_smallest"))
+    values = current.join(smallest, "IndicatorCode").withColumn("Value", (F.col("Value") - F.col("_smallest")).cast("double"))
+    first, second = (values.select("CountryCode", "Year", F.col("IndicatorCode").alias(f"Indicator{side}"), F.col("Value").alias(side))
+                     for side in "AB")
+    pairs = first.join(second, ["CountryCode", "Year"]).where("IndicatorA < IndicatorB").groupBy("IndicatorA", "IndicatorB").agg(
+        F.count("*").alias("points"), F.covar_pop("A", "B").alias("together"), F.stddev_pop("A").alias("a"), F.stddev_pop("B").alias("b"))
+    ratio = F.try_divide(F.try_divide("together", "a"), F.col("b"))
+    bounded = F.when(ratio.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+    return pairs.select("IndicatorA", "IndicatorB", "points", bounded.alias("correlation"))
+
+
+INDICATOR_CORRELATIONS_SQL = with_ctes(SHEET_CTES_SQL, query="""
+SELECT a.IndicatorCode AS IndicatorA, b.IndicatorCode AS IndicatorB, count(*) AS points,
+       CASE WHEN min(a.Value) < max(a.Value) AND min(b.Value) < max(b.Value)
+            THEN corr(CAST(a.Value AS DOUBLE), CAST(b.Value AS DOUBLE)) END AS correlation
+FROM current_observations a JOIN current_observations b
+  ON a.CountryCode = b.CountryCode AND a.Year = b.Year AND a.IndicatorCode < b.IndicatorCode
+GROUP BY ALL""")
+
+
 # ---------------------------------------------------------------- releases
 
 def release_values(sheets: DataFrame) -> DataFrame:
