@@ -28,6 +28,7 @@ def test_correlations_use_points_that_both_indicators_have(spark, scratch_dir):
                   for x, y in zip(values, cells[area, b], strict=True) if None not in (x, y)]
         if points:
             x, y = zip(*points, strict=True)
+            x, y = [v - x[0] for v in x], [v - y[0] for v in y]  # whole numbers: exact, also where values are large
             varied = len(set(x)) > 1 and len(set(y)) > 1
             expected[a, b] = len(points), pytest.approx(statistics.correlation(x, y), abs=1e-9) if varied else None
     got = {(r.IndicatorA, r.IndicatorB): (r.points, r.correlation) for r in observations.indicator_correlations(spark, scratch_dir).collect()}
