@@ -69,7 +69,8 @@ def test_search_equals_scoring_every_document(spark, monkeypatch, settings):
     for name, value in settings.items():
         monkeypatch.setattr(search, name, value)
     texts = {i: text for i, text in odd_texts() if i is not None} | {i: prose(30 + i % 50, i) for i in range(100, 200)}
-    queries = {i: texts[i] for i in (1, 5, 8, 100, 150)}
+    texts[200] = texts[100]
+    queries = {i: texts[i] for i in (1, 5, 8, 100, 150, 200)}
     bags = {i: Counter(words((text or "").translate(LOWER))) for i, text in texts.items()}
     mean = sum(sum(bag.values()) for bag in bags.values()) / len(bags)
     rarity = lambda word: math.log(1 + (len(bags) - (n := sum(word in bag for bag in bags.values())) + 0.5) / (n + 0.5))
