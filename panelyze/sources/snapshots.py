@@ -3,7 +3,8 @@
 Spark's CSV defaults lose information: values are trimmed, quotes are escaped
 with a backslash and an empty quoted field reads as null. These options keep
 every value: quotes are doubled, white space is kept, a null is an empty
-unquoted field and an empty string is a quoted empty field. Reading uses a
+unquoted field and an empty string is a quoted empty field. Files are packed with gzip,
+as the same names stand in every row. Reading uses a
 null marker that never occurs in data, so only truly empty unquoted fields
 become null; multi-line reading keeps line breaks inside quoted values.
 """
@@ -23,7 +24,7 @@ from panelyze import sinks
 _WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8", "lineSep": "\n",
+    "encoding": "UTF-8", "lineSep": "\n", "compression": "gzip",
 }
 
 # A file with line breaks inside values is read by one task, so files are kept small.
@@ -49,22 +50,35 @@ TYPES_FILE = "_TYPES"
 _INFERRED = ("int", "double", "date")
 
 
+def _text_type(kind: T.DataType) -> str | None:
+    """As which type the text of every value of a column reads back, as far as the column's
+    own type says so."""
+    if isinstance(kind, T.ByteType | T.ShortType | T.IntegerType):
+        return "int"
+    if isinstance(kind, T.DecimalType) and kind.scale > 0:  # always written with a point
+        return "double"
+    return "date" if isinstance(kind, T.DateType) else None
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV part files under ``path``.
 
     While the rows are written, it is noted as which types the text of every column that
     isn't text itself can be read back. The first that fits all values is kept beside the
-    files, so that no reader has to look through them first.
+    files, so that no reader has to look through them first. Values are looked at only where
+    the column's type leaves it open.
     """
-    others = [field.name for field in df.schema.fields if not isinstance(field.dataType, T.StringType)]
+    others = {field.name: _text_type(field.dataType) for field in df.schema.fields if not isinstance(field.dataType, T.StringType)}
     if others:
         text = lambda name: F.col(f"`{name}`").cast("string")
         observed = Observation()
-        df = df.observe(observed, *[F.count(text(name).try_cast(kind)).alias(f"{kind} {name}") for name in others for kind in ("string", *_INFERRED)])
+        df = df.observe(observed, *[F.count(F.col(f"`{name}`")).alias(f"string {name}") for name in others],
+                        *[F.count(text(name).try_cast(kind)).alias(f"{kind} {name}") for name, known in others.items() if not known for kind in _INFERRED])
     df.write.mode("errorifexists").options(maxRecordsPerFile=ROWS_PER_FILE, **_WRITE_OPTIONS).csv(path)
     if others:
         found = observed.get
-        fits = {name: [kind for kind in _INFERRED if found[f"{kind} {name}"] == found[f"string {name}"] > 0] for name in others}
+        fits = {name: [known] if known else [kind for kind in _INFERRED if found[f"{kind} {name}"] == found[f"string {name}"]]
+                for name, known in others.items() if found[f"string {name}"]}
         sinks.write_file(df.sparkSession, f"{path}/{TYPES_FILE}", json.dumps({name: kinds[0] for name, kinds in fits.items() if kinds}))
 
 
