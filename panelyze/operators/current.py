@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from panelyze.operators.latest import latest_per_key, merge_latest
 from panelyze.schemas import OUTPUT_INDICATOR, RECORD_COLUMNS
 from panelyze.sources.feed import feed_records
-from panelyze.sources.sheets import observations
+from panelyze.sources.sheets import best_cells, data_lines, year_columns
 
 
 @dataclass(frozen=True)
@@ -76,30 +76,32 @@ def observation_order() -> list:
 
 
 def current_observations_from(obs: DataFrame, payload: list[str] | None = None) -> DataFrame:
-    """Collapse long observations to one current row per (area, indicator, year)."""
-    payload = payload or ["Value", "load_date", "CountryName"]
-    return latest_per_key(obs, OBSERVATION_KEY, observation_order(), payload, smallest=True)
-
-
-def current_values_from(obs: DataFrame) -> DataFrame:
-    """Current observations without dates and names: one value per (area, indicator, year).
+    """Collapse long observations to one current row per (area, indicator, year).
 
-    The largest value of each release comes first, then the latest release. Without text
-    in their buffers both aggregations hash, where one over whole rows has to sort.
+    Rows are gathered by series, not by year too: those of a series follow one another in
+    the stored tables and pack well when they are sent together.
     """
-    releases = obs.groupBy(*OBSERVATION_KEY, "load_date").agg(F.max("Value").alias("Value"))
-    return releases.groupBy(*OBSERVATION_KEY).agg(F.max_by("Value", F.unix_date("load_date")).alias("Value"))
+    payload = payload or ["Value", "load_date", "CountryName"]
+    return latest_per_key(obs.select(*OBSERVATION_KEY, *dict.fromkeys([*payload, "Value", "load_date", "CountryName"])).repartition(*SERIES_KEY), OBSERVATION_KEY, observation_order(), payload, smallest=True)
 
 
-def current_observations(sheets: DataFrame, indicators: list[str] | None = None,
-                         years: Container[int] | None = None, named: bool = True) -> DataFrame:
+def current_observations(sheets: DataFrame, indicators: list[str] | None = None, years: Container[int] | None = None,
+                         named: bool = True, near: list[str] | None = None) -> DataFrame:
     """Current observations: CountryCode, IndicatorCode, Year, Value, and, if ``named``,
-    load_date and CountryName, which make them dearer."""
-    found = observations(sheets, indicators, years)
+    load_date and CountryName, which make them dearer.
+
+    All rows of a series are in one partition, or all with equal ``near`` columns, so
+    grouping by these sends no row again.
+    """
+    lines = data_lines(sheets, indicators).select(
+        F.col("country_code").alias("CountryCode"), F.col("indicator_code").alias("IndicatorCode"), "load_date",
+        *([F.col("country_name").alias("CountryName")] if named else []), *year_columns(sheets))
     if not named:
-        return current_values_from(found)
-    return current_observations_from(found).select(
-        "CountryCode", "IndicatorCode", "Year", "Value", "load_date", "CountryName")
+        latest = best_cells(lines, SERIES_KEY, lambda value: F.max(F.when(value.isNotNull(), F.struct("load_date", value.alias("Value")))), years, near)
+        return latest.select(*OBSERVATION_KEY, F.when(F.col("load_date").isNotNull(), F.col("Value")).alias("Value"))
+    first = best_cells(lines, SERIES_KEY, lambda value: F.min(F.when(value.isNotNull(), F.struct(
+        (-F.unix_date("load_date")).alias("_day"), (-value).alias("_value"), F.col("CountryName").isNull().alias("_unnamed"), "CountryName"))), years, near)
+    return first.select(*OBSERVATION_KEY, (-F.col("_value")).alias("Value"), F.date_from_unix_date(-F.col("_day")).alias("load_date"), "CountryName")
 
 
 def panel(sheets: DataFrame, years: Container[int] | None = None, named: bool = True) -> DataFrame:

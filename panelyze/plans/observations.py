@@ -21,9 +21,9 @@ from panelyze.sources.tables import read_table
 SERIES = ["CountryCode", "IndicatorCode"]
 
 
-def load_current(spark: SparkSession, source_dir: str, named: bool = False) -> DataFrame:
-    """Current observations of all indicators, with area names only if asked for."""
-    return current_observations(read_table(spark, source_dir, "indicator_sheets"), named=named)
+def load_current(spark: SparkSession, source_dir: str, near: list[str] | None = None) -> DataFrame:
+    """Current observations of all indicators, without dates and area names."""
+    return current_observations(read_table(spark, source_dir, "indicator_sheets"), named=False, near=near)
 
 
 def latest_value_per_series(spark: SparkSession, source_dir: str) -> DataFrame:
