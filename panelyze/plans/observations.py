@@ -113,9 +113,10 @@ GROUP BY ALL""")
 def release_values(sheets: DataFrame) -> DataFrame:
     """Per (area, indicator, year, release) the largest value observed that day,
     with the same key's value and date in its previous release."""
-    obs = sheet_source.observations(sheets)
-    per_release = obs.groupBy("CountryCode", "IndicatorCode", "Year", "load_date").agg(
-        F.max("Value").alias("value"))
+    lines = sheet_source.data_lines(sheets).select(
+        F.col("country_code").alias("CountryCode"), F.col("indicator_code").alias("IndicatorCode"), "load_date", *sheet_source.year_columns(sheets))
+    per_release = sheet_source.best_cells(
+        lines, [*SERIES, "load_date"], lambda value: F.max(F.when(value.isNotNull(), F.struct(value.alias("value")))), near=SERIES)
     window = Window.partitionBy("CountryCode", "IndicatorCode", "Year").orderBy("load_date")
     return (per_release.withColumn("prev_value", F.lag("value").over(window))
             .withColumn("prev_load_date", F.lag("load_date").over(window)))
