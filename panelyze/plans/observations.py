@@ -200,10 +200,9 @@ WHERE nxt > n.Year + 1""")
 
 def orphan_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Areas with current observations but no current entity."""
-    cur = load_current(spark, source_dir, named=True)
-    ids = current_entities(read_table(spark, source_dir, "entity_pages")).select(
-        F.col("id").alias("CountryCode"))
-    orphans = cur.join(ids, "CountryCode", "left_anti")
+    ids = current_entities(read_table(spark, source_dir, "entity_pages")).select(F.col("id").alias("country_code"))
+    lines = read_table(spark, source_dir, "indicator_sheets").join(ids, "country_code", "left_anti")
+    orphans = current_observations(lines, near=["CountryCode"])
     return orphans.groupBy("CountryCode").agg(
         F.min("CountryName").alias("CountryName"),
         F.count_distinct("IndicatorCode").alias("indicators"),
