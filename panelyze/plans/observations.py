@@ -83,16 +83,18 @@ def indicator_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson correlation of every two indicators over the areas and years that report both.
 
     Null where either indicator has one value throughout. An area and year holds at most one
-    value per indicator, so no join key is hot, and pairs are summed up before they are sent.
-    Each indicator's smallest value is taken off before values become doubles, so that small
-    changes of large values keep their digits.
+    value per indicator, so its values fit in a list and are paired where they are; only sums
+    of pairs are sent. Each indicator's smallest value is taken off before values become
+    doubles, so that small changes of large values keep their digits.
     """
-    current = load_current(spark, source_dir).where("CountryCode is not null")
+    current = load_current(spark, source_dir, near=["CountryCode"]).where("CountryCode is not null")
     smallest = current.groupBy("IndicatorCode").agg(F.min("Value").alias("_smallest"))
-    values = current.join(smallest, "IndicatorCode").withColumn("Value", (F.col("Value") - F.col("_smallest")).cast("double"))
-    first, second = (values.select("CountryCode", "Year", F.col("IndicatorCode").alias(f"Indicator{side}"), F.col("Value").alias(side))
-                     for side in "AB")
-    pairs = first.join(second, ["CountryCode", "Year"]).where("IndicatorA < IndicatorB").groupBy("IndicatorA", "IndicatorB").agg(
+    values = current.join(F.broadcast(smallest), "IndicatorCode").withColumn("Value", (F.col("Value") - F.col("_smallest")).cast("double"))
+    held = values.groupBy("CountryCode", "Year").agg(F.collect_list(F.struct("IndicatorCode", "Value")).alias("_held"))
+    first = held.select("_held", F.explode("_held").alias("_a"))
+    both = first.select("_a", F.explode(F.filter("_held", lambda other: other["IndicatorCode"] > F.col("_a.IndicatorCode"))).alias("_b"))
+    pairs = both.select(F.col("_a.IndicatorCode").alias("IndicatorA"), F.col("_b.IndicatorCode").alias("IndicatorB"),
+                        F.col("_a.Value").alias("A"), F.col("_b.Value").alias("B")).groupBy("IndicatorA", "IndicatorB").agg(
         F.count("*").alias("points"), F.covar_pop("A", "B").alias("together"), F.stddev_pop("A").alias("a"), F.stddev_pop("B").alias("b"))
     ratio = F.try_divide(F.try_divide("together", "a"), F.col("b"))
     bounded = F.when(ratio.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
