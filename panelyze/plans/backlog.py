@@ -110,7 +110,7 @@ def unified_observation_load(spark: SparkSession, source_dir: str, store_dir: st
     sheets = merge_new_sheets(spark, source_dir, store).withColumn("download_id", F.lit(None).cast("long"))
     downloads = archive_backlog_load(spark, source_dir, store_dir).withColumn("load_date", F.to_date("fetched_at"))
     both = sheets.select(*UNIFIED).unionByName(downloads.select(*UNIFIED))
-    latest = latest_per_key(both, OBSERVATION_KEY, [F.col("load_date"), F.col("download_id").isNotNull()], UNIFIED[3:])
+    latest = latest_per_key(both.repartition(*SERIES_KEY), OBSERVATION_KEY, [F.col("load_date"), F.col("download_id").isNotNull()], UNIFIED[3:])
     table = sinks.VersionedTable(spark, f"{store}/unified_values")
     table.write(latest.select(*UNIFIED), (table.latest_version() or 0) + 1)
     return table.read(schema=latest.schema)

@@ -22,12 +22,12 @@ from pyspark.sql import types as T
 from panelyze import sinks
 from panelyze.functions.cells import compat_measure
 from panelyze.operators.current import (OBSERVATION_KEY, SERIES_KEY, StoredTables, current_entities, current_entities_from_records,
-                                        current_observations_from, merge_entity_rows)
+                                        current_observations, current_observations_from, merge_entity_rows)
 from panelyze.operators.latest import latest_per_key
 from panelyze.plans import entities, panel
 from panelyze.plans.common_sql import FEED_CTES_SQL, RECORD_COLUMN_LIST_SQL, SHEET_CTES_SQL, with_ctes
 from panelyze.plans.panel import bottom_k_by_region_df
-from panelyze.schemas import OBSERVATION_COLUMNS, OUTPUT_INDICATOR, RECORD_COLUMNS, VALUE_TYPE
+from panelyze.schemas import OBSERVATION_COLUMNS, OUTPUT_INDICATOR, RECORD_COLUMNS, SHEET_KEYS, VALUE_TYPE
 from panelyze.session import shared_root
 from panelyze.sources import feed
 from panelyze.sources import sheets as sheet_source
@@ -161,7 +161,7 @@ def sheet_observation_load(spark: SparkSession, source_dir: str, store_dir: str
     if table.versions() and not add_new:
         log.warning("table %s already present; load skipped", table.path)
     else:
-        table.add(read_table(spark, source_dir, "indicator_sheets"), sheet_source.observations, ["load_date"])
+        table.add(read_table(spark, source_dir, "indicator_sheets"), sheet_source.observations, ["load_date"], gather=False)
     return table.rows(_observation_schema()).select(*OBSERVATION_COLUMNS)
 
 
@@ -184,7 +184,7 @@ def checked_sheet_load(spark: SparkSession, source_dir: str, store_dir: str | No
         if count:
             log.warning("refused %d sheet files whose header is not ok; see %s/refused_sheet_files", count, store)
     lines = sheets.join(accepted, FILE_KEY, "left_semi")
-    sinks.load_once(sheet_source.observations(lines), path, partition_by=["load_date"])
+    sinks.load_once(sheet_source.observations(lines), path, partition_by=["load_date"], gather=False)
     return sinks.VersionedTable(spark, path).read(schema=_observation_schema()).select(*OBSERVATION_COLUMNS)
 
 
@@ -233,10 +233,15 @@ def merge_observations_into(spark: SparkSession, observations: DataFrame, path:
     reported indicator still spreads over all of them. ``version`` defaults to the next one; a
     version already committed is left as it is.
     """
+    return merge_values_into(spark, current_observations_from(observations), path, version, buckets)
+
+
+def merge_values_into(spark: SparkSession, values: DataFrame, path: str, version: int | None = None, buckets: int = 64) -> DataFrame | None:
+    """Merge observations, of which there is one per area, indicator and year already, as
+    ``merge_observations_into`` does."""
     table = current_value_table(spark, path, buckets)
     version = version or (table.latest_version() or 0) + 1
-    incoming = current_observations_from(observations.select(*CURRENT_VALUE_COLUMNS)).select(*CURRENT_VALUE_COLUMNS)
-    table.merge(incoming, merge_current_values, version, _current_value_schema())
+    table.merge(values.select(*CURRENT_VALUE_COLUMNS), merge_current_values, version, _current_value_schema())
     result = table.read(version, _current_value_schema())
     return result.select(*CURRENT_VALUE_COLUMNS) if result is not None else None
 
@@ -244,8 +249,7 @@ def merge_observations_into(spark: SparkSession, observations: DataFrame, path:
 def observation_release_merge(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert all releases into the current-value table keyed by area, indicator and year."""
     store = _store(spark, source_dir, store_dir)
-    obs = sheet_source.observations(read_table(spark, source_dir, "indicator_sheets"))
-    return merge_observations_into(spark, obs, f"{store}/current_values")
+    return merge_values_into(spark, current_observations(read_table(spark, source_dir, "indicator_sheets")), f"{store}/current_values")
 
 
 OBSERVATION_RELEASE_MERGE_SQL = with_ctes(SHEET_CTES_SQL, query="""
@@ -263,19 +267,20 @@ def release_withdrawal(spark: SparkSession, source_dir: str, store_dir: str | No
     sheets = read_table(spark, source_dir, "indicator_sheets")
     date = sheets.agg(F.max("load_date")).first()[0] if release_date is None else _run_date(release_date)
     table = current_value_table(spark, f"{_store(spark, source_dir, store_dir)}/withdrawal_values")
-    every = sheet_source.observations(sheets)
-    rest = every.where(~F.col("load_date").eqNullSafe(F.lit(date)))
-    merge_observations_into(spark, rest if table.versions() else every, table.path)
+    rest = sheets.where(~F.col("load_date").eqNullSafe(F.lit(date)))
+    merge_values_into(spark, current_observations(rest if table.versions() else sheets), table.path)
     stored = table.read(schema=_current_value_schema())
     gone = stored.where(F.col("load_date") == F.lit(date)).select(*OBSERVATION_KEY)
-    same = lambda left, right: [left[name].eqNullSafe(right[name]) for name in OBSERVATION_KEY]
-    before = current_observations_from(rest.join(gone, same(rest, gone), "left_semi"))
-    fallback = gone.join(before, same(gone, before), "left").select(
+    series = gone.select(*SERIES_KEY).distinct()
+    of_series = rest["country_code"].eqNullSafe(series["CountryCode"]) & rest["indicator_code"].eqNullSafe(series["IndicatorCode"])
+    before = current_observations(rest.join(series, of_series, "left_semi"))
+    fallback = gone.join(before, [gone[name].eqNullSafe(before[name]) for name in OBSERVATION_KEY], "left").select(
         *[gone[name] for name in OBSERVATION_KEY], "Value", "load_date", "CountryName").select(*CURRENT_VALUE_COLUMNS)
 
     def replace(held: DataFrame, changed: DataFrame) -> DataFrame:
-        kept = held.join(changed, same(held, changed), "left_anti")
-        return kept.select(*CURRENT_VALUE_COLUMNS).unionByName(changed.where("Value is not null"))
+        both = held.select(*CURRENT_VALUE_COLUMNS, F.lit(0).alias("_changed")).unionByName(changed.withColumn("_changed", F.lit(1)))
+        newest = latest_per_key(both.repartition(*SERIES_KEY), OBSERVATION_KEY, [F.col("_changed")], ["Value", "load_date", "CountryName"])
+        return newest.select(*CURRENT_VALUE_COLUMNS).where("Value is not null")
 
     if not gone.isEmpty():
         table.merge(fallback, replace, table.latest_version() + 1, _current_value_schema())
@@ -321,12 +326,9 @@ def incremental_sheet_load(spark: SparkSession, source_dir: str, store_dir: str
         # The names reach the scan, which skips the row groups of other files.
         named = sheets.where(F.col("source_file").isin(sorted({name for name, _ in chosen})))
         lines = named.join(files, FILE_KEY, "left_semi")
-        obs = sheet_source.observations(lines)
-        payload = ["CountryName", "CountryCode", "IndicatorName", "IndicatorCode", "Value"]
-        once = latest_per_key(obs, ["source_file", "load_date", "line_no", "Year"],
-                              [F.struct(*payload)], payload)
+        once = _observations_once(lines)
         attempt = f"{data_root}/attempt=b{batch:08d}-{uuid.uuid4().hex[:12]}"
-        once.write.mode("errorifexists").partitionBy("load_date").parquet(attempt)
+        sinks.write_folders(once, attempt, ["load_date"])
         entries = files.withColumn("batch_folder", F.lit(attempt))
         if loaded is not None:
             entries = loaded.unionByName(entries)
@@ -337,6 +339,14 @@ def incremental_sheet_load(spark: SparkSession, source_dir: str, store_dir: str
     return read_incremental_table(spark, ledger)
 
 
+def _observations_once(lines: DataFrame) -> DataFrame:
+    """Observations with one row per file, line and year, however often the file landed."""
+    named = sheet_source.data_lines(lines).select(
+        *[F.col(old).alias(new) for old, new in zip(SHEET_KEYS, OBSERVATION_COLUMNS)], *FILE_KEY, "line_no", *sheet_source.year_columns(lines))
+    last = lambda value: F.max(F.when(value.isNotNull(), F.struct(*OBSERVATION_COLUMNS[:4], value.alias("Value"))))
+    return sheet_source.best_cells(named, [*FILE_KEY, "line_no"], last).select(*OBSERVATION_COLUMNS)
+
+
 INCREMENTAL_SHEET_LOAD_SQL = with_ctes(SHEET_CTES_SQL, query="""
 SELECT DISTINCT ON (source_file, load_date, line_no, Year)
        CountryName, CountryCode, IndicatorName, IndicatorCode, Year, Value, load_date, source_file, line_no

@@ -65,7 +65,7 @@ def write_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def load_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+def load_once(df: DataFrame, path: str, partition_by: list[str] | None = None, gather: bool = True) -> bool:
     """Store ``df`` as the table at ``path`` unless one is there already.
 
     Returns True when it wrote, False when it skipped (and logs the skip). A load that
@@ -75,7 +75,7 @@ def load_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     if table.latest_version() is not None:
         log.warning("table %s already present; load skipped", path)
         return False
-    table.write(df, 1, partition_by)
+    table.write(df, 1, partition_by, gather)
     return True
 
 
@@ -166,25 +166,33 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.location(version))
 
-    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
+    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None, gather: bool = True) -> None:
         """Write ``df`` as ``version`` and commit it. A version that is already
         committed stays as it is, so replaying a step changes nothing."""
         if version in self.versions():
             return
         folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
-        _write(df, f"{self.path}/{folder}", partition_by)
+        _write(df, f"{self.path}/{folder}", partition_by, gather)
         self.commit(version, folder)
 
     def commit(self, version: int, text: str) -> None:
         write_file(self.spark, f"{self.path}/commit-{version:08d}", text)
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
+def _write(df: DataFrame, path: str, partition_by: list[str] | None, gather: bool = True) -> None:
     """Write to a new folder. Rows of one partition value are gathered first, so that each
-    gets a few well-sized files; adaptive execution splits a skewed value over tasks."""
-    if partition_by:
+    gets a few well-sized files; adaptive execution splits a skewed value over tasks. Without
+    ``gather`` every task writes its own files, which suits large tasks with few values."""
+    if partition_by and gather:
         df = df.hint("rebalance", *partition_by)
-    df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
+    write_folders(df, path, partition_by or [])
+
+
+def write_folders(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write to a new folder with one below it for each partition value. A task holds files of
+    several values open at once, where Spark would otherwise sort all its rows first."""
+    with session_conf(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
 class GrowingTable(VersionedTable):
@@ -206,7 +214,8 @@ class GrowingTable(VersionedTable):
         full = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
         return self.spark.read.schema(full).option("basePath", f"{self.path}/{part}").parquet(*folders).select(*schema.names)
 
-    def add(self, deliveries: DataFrame, rows_of: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None) -> bool:
+    def add(self, deliveries: DataFrame, rows_of: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None,
+            gather: bool = True) -> bool:
         """Store ``rows_of`` the deliveries that are new. Returns False, and writes
         nothing, if there are none. ``deliveries`` is one listing of its files, so what
         lands meanwhile is left to the next run as a whole."""
@@ -218,7 +227,7 @@ class GrowingTable(VersionedTable):
             log.warning("nothing new for table %s; load skipped", self.path)
             return False
         batch = f"{(versions or [0])[-1] + 1:08d}-{uuid.uuid4().hex[:12]}"
-        _write(rows_of(fresh), f"{self.path}/rows/batch={batch}", partition_by)
+        _write(rows_of(fresh), f"{self.path}/rows/batch={batch}", partition_by, gather)
         _write(fresh.select(*self.key).distinct(), f"{self.path}/keys/batch={batch}", None)
         self.commit((versions or [0])[-1] + 1, batch)
         return True
@@ -297,11 +306,17 @@ class BucketedTable(VersionedTable):
     def merge(self, incoming: DataFrame, merge_fn, version: int, schema) -> None:
         """Commit ``version``: for every bucket the incoming rows touch, the result
         of ``merge_fn(stored rows of those buckets, incoming rows)``; other
-        buckets carry over. A committed version is left as it is."""
+        buckets carry over. A committed version is left as it is. ``incoming`` has one
+        row per key, so the first version holds its rows as they are."""
         if version in self.versions():
             return
         earlier = [v for v in self.versions() if v < version]
-        previous = self.manifest(earlier[-1]) if earlier else {}
+        attempt = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        if not earlier:
+            self._write_buckets(self.bucket_of(incoming), attempt, self.buckets)
+            names = [name for name in list_subdirs(self.spark, attempt) if name.startswith(f"{self.BUCKET}=")]
+            self._commit_buckets(version, {int(name.partition("=")[2]): f"{attempt}/{name}" for name in names})
+            return
         from pyspark import StorageLevel
         # The incoming rows are used twice (bucket list, then merge); keep them
         # rather than computing them again. Lost blocks are rebuilt from lineage.
@@ -309,22 +324,21 @@ class BucketedTable(VersionedTable):
         try:
             # Only bucket numbers reach the driver, at most ``buckets`` of them.
             touched = sorted(r[0] for r in tagged.select(self.BUCKET).distinct().collect())
-            stored = self.read(earlier[-1], schema, touched) if earlier else None
+            stored = self.read(earlier[-1], schema, touched)
             if stored is None:
                 stored = self.spark.createDataFrame([], schema)
-            merged = self.bucket_of(merge_fn(stored, tagged.drop(self.BUCKET)))
-            attempt = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-            # One write task per touched bucket (up to the shuffle partition
-            # count), so bucket files are written in parallel. Coalescing is off
-            # for this write: it would fold a small merge into one task that
-            # writes every bucket file in turn. Skew splitting stays on, so a
-            # bucket holding much of the table is still written by many tasks.
-            with session_conf(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-                (merged.hint("rebalance", write_tasks(self.spark, len(touched)), self.BUCKET)
-                 .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(attempt))
+            self._write_buckets(self.bucket_of(merge_fn(stored, tagged.drop(self.BUCKET))), attempt, len(touched))
         finally:
             tagged.unpersist()
-        folders = dict(previous)
-        for bucket in touched:
-            folders[bucket] = f"{attempt}/{self.BUCKET}={bucket}"
-        write_file(self.spark, f"{self.path}/commit-{version:08d}", json.dumps({str(k): v for k, v in folders.items()}))
+        self._commit_buckets(version, self.manifest(earlier[-1]) | {b: f"{attempt}/{self.BUCKET}={b}" for b in touched})
+
+    def _write_buckets(self, rows: DataFrame, attempt: str, count: int) -> None:
+        """One write task per bucket (up to the shuffle partition count), so bucket files
+        are written in parallel. Coalescing is off for this write: it would fold a small
+        merge into one task that writes every bucket file in turn. Skew splitting stays on,
+        so a bucket holding much of the table is still written by many tasks."""
+        with session_conf(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            write_folders(rows.hint("rebalance", write_tasks(self.spark, count), self.BUCKET), attempt, [self.BUCKET])
+
+    def _commit_buckets(self, version: int, folders: dict[int, str]) -> None:
+        self.commit(version, json.dumps({str(k): v for k, v in folders.items()}))

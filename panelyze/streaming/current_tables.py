@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelyze import sinks
+from panelyze.operators.current import current_observations
 from panelyze.plans.loads import (DIMENSION_COLUMNS, CURRENT_VALUE_COLUMNS, _current_value_schema,
-                                  _dimension_schema, _store, current_value_table, merge_observations_into,
-                                  merge_pages_into_dimension, page_table, read_dimension)
+                                  _dimension_schema, _store, current_value_table, merge_pages_into_dimension,
+                                  merge_values_into, page_table, read_dimension)
 from panelyze.schemas import ENTITY_PAGES_SCHEMA
 from panelyze.sources import feed
-from panelyze.sources import sheets as sheet_source
 from panelyze.sources.tables import read_table
 
 
@@ -82,7 +82,7 @@ def sheet_observation_stream(spark: SparkSession, source_dir: str, store_dir: st
     schema = read_table(spark, source_dir, "indicator_sheets").schema
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_observations_into(batch.sparkSession, sheet_source.observations(batch), path)
+        merge_values_into(batch.sparkSession, current_observations(batch), path)
 
     lines = stream_table(spark, source_dir, "indicator_sheets", schema, max_files_per_trigger)
     _run(lines.writeStream.foreachBatch(merge_batch), checkpoint)
