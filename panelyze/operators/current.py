@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelyze.operators.latest import latest_per_key, merge_latest
 from panelyze.schemas import OUTPUT_INDICATOR, RECORD_COLUMNS
+from panelyze.sinks import BucketedTable
 from panelyze.sources.feed import feed_records
 from panelyze.sources.sheets import best_cells, data_lines, year_columns
 
@@ -75,23 +76,33 @@ def observation_order() -> list:
             F.col("CountryName").isNull(), F.col("CountryName")]
 
 
-def current_observations_from(obs: DataFrame, payload: list[str] | None = None) -> DataFrame:
+def current_observations_from(obs: DataFrame, payload: list[str] | None = None, table: BucketedTable | None = None) -> DataFrame:
     """Collapse long observations to one current row per (area, indicator, year).
 
     Rows are gathered by series, not by year too: those of a series follow one another in
-    the stored tables and pack well when they are sent together.
+    the stored tables and pack well when they are sent together. Rows that go to ``table`` are
+    gathered by its parts, which they then name too.
     """
     payload = payload or ["Value", "load_date", "CountryName"]
-    return latest_per_key(obs.select(*OBSERVATION_KEY, *dict.fromkeys([*payload, "Value", "load_date", "CountryName"])).repartition(*SERIES_KEY), OBSERVATION_KEY, observation_order(), payload, smallest=True)
+    rows, keys = gather_series(obs.select(*OBSERVATION_KEY, *dict.fromkeys([*payload, "Value", "load_date", "CountryName"])), table)
+    return latest_per_key(rows, keys, observation_order(), payload, smallest=True)
+
+
+def gather_series(rows: DataFrame, table: BucketedTable | None = None) -> tuple[DataFrame, list[str]]:
+    """The rows with each series in one task, and the columns to group observations by."""
+    if table is None:
+        return rows.repartition(*SERIES_KEY), OBSERVATION_KEY
+    return table.deal(table.part_of(rows)), [table.PART, *OBSERVATION_KEY]
 
 
 def current_observations(sheets: DataFrame, indicators: list[str] | None = None, years: Container[int] | None = None,
-                         named: bool = True, near: list[str] | None = None) -> DataFrame:
+                         named: bool = True, near: list[str] | None = None, table: BucketedTable | None = None) -> DataFrame:
     """Current observations: CountryCode, IndicatorCode, Year, Value, and, if ``named``,
     load_date and CountryName, which make them dearer.
 
     All rows of a series are in one partition, or all with equal ``near`` columns, so
-    grouping by these sends no row again.
+    grouping by these sends no row again. Rows that go to ``table`` are gathered by its parts,
+    which they then name too.
     """
     lines = data_lines(sheets, indicators).select(
         F.col("country_code").alias("CountryCode"), F.col("indicator_code").alias("IndicatorCode"), "load_date",
@@ -99,9 +110,10 @@ def current_observations(sheets: DataFrame, indicators: list[str] | None = None,
     if not named:
         latest = best_cells(lines, SERIES_KEY, lambda value: F.max(F.when(value.isNotNull(), F.struct("load_date", value.alias("Value")))), years, near)
         return latest.select(*OBSERVATION_KEY, F.when(F.col("load_date").isNotNull(), F.col("Value")).alias("Value"))
-    first = best_cells(lines, SERIES_KEY, lambda value: F.min(F.when(value.isNotNull(), F.struct(
-        (-F.unix_date("load_date")).alias("_day"), (-value).alias("_value"), F.col("CountryName").isNull().alias("_unnamed"), "CountryName"))), years, near)
-    return first.select(*OBSERVATION_KEY, (-F.col("_value")).alias("Value"), F.date_from_unix_date(-F.col("_day")).alias("load_date"), "CountryName")
+    part = [table.PART] if table else []
+    first = best_cells(table.part_of(lines) if table else lines, [*part, *SERIES_KEY], lambda value: F.min(F.when(value.isNotNull(), F.struct(
+        (-F.unix_date("load_date")).alias("_day"), (-value).alias("_value"), F.col("CountryName").isNull().alias("_unnamed"), "CountryName"))), years, near, table.deal if table else None)
+    return first.select(*part, *OBSERVATION_KEY, (-F.col("_value")).alias("Value"), F.date_from_unix_date(-F.col("_day")).alias("load_date"), "CountryName")
 
 
 def panel(sheets: DataFrame, years: Container[int] | None = None, named: bool = True) -> DataFrame:

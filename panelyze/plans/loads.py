@@ -211,13 +211,14 @@ def _current_value_schema() -> T.StructType:
         T.StructField("load_date", T.DateType()), T.StructField("CountryName", T.StringType())])
 
 
-def merge_current_values(current: DataFrame, observations: DataFrame) -> DataFrame:
+def merge_current_values(current: DataFrame, observations: DataFrame, table: sinks.BucketedTable | None = None) -> DataFrame:
     """Upsert observations into current values: per (area, indicator, year) the
     latest release wins (then the largest value, then the smallest name). Order
-    and batching of releases do not matter and re-merging changes nothing."""
+    and batching of releases do not matter and re-merging changes nothing. Rows that go
+    to ``table`` are gathered by its parts."""
     incoming = observations.select(*CURRENT_VALUE_COLUMNS)
     both = current.select(*CURRENT_VALUE_COLUMNS).unionByName(incoming)
-    return current_observations_from(both).select(*CURRENT_VALUE_COLUMNS)
+    return current_observations_from(both, table=table)
 
 
 def current_value_table(spark: SparkSession, path: str, buckets: int = 64) -> sinks.BucketedTable:
@@ -233,23 +234,27 @@ def merge_observations_into(spark: SparkSession, observations: DataFrame, path:
     reported indicator still spreads over all of them. ``version`` defaults to the next one; a
     version already committed is left as it is.
     """
-    return merge_values_into(spark, current_observations_from(observations), path, version, buckets)
+    values = current_observations_from(observations, table=current_value_table(spark, path, buckets))
+    return merge_values_into(spark, values, path, version, buckets)
 
 
 def merge_values_into(spark: SparkSession, values: DataFrame, path: str, version: int | None = None, buckets: int = 64) -> DataFrame | None:
     """Merge observations, of which there is one per area, indicator and year already, as
-    ``merge_observations_into`` does."""
+    ``merge_observations_into`` does. Values that name their part of the table are not sent again."""
     table = current_value_table(spark, path, buckets)
     version = version or (table.latest_version() or 0) + 1
-    table.merge(values.select(*CURRENT_VALUE_COLUMNS), merge_current_values, version, _current_value_schema())
+    part = [table.PART] if table.PART in values.columns else []
+    table.merge(values.select(*part, *CURRENT_VALUE_COLUMNS), lambda stored, new: merge_current_values(stored, new, table), version,
+                _current_value_schema())
     result = table.read(version, _current_value_schema())
     return result.select(*CURRENT_VALUE_COLUMNS) if result is not None else None
 
 
 def observation_release_merge(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert all releases into the current-value table keyed by area, indicator and year."""
-    store = _store(spark, source_dir, store_dir)
-    return merge_values_into(spark, current_observations(read_table(spark, source_dir, "indicator_sheets")), f"{store}/current_values")
+    path = f"{_store(spark, source_dir, store_dir)}/current_values"
+    values = current_observations(read_table(spark, source_dir, "indicator_sheets"), table=current_value_table(spark, path))
+    return merge_values_into(spark, values, path)
 
 
 OBSERVATION_RELEASE_MERGE_SQL = with_ctes(SHEET_CTES_SQL, query="""

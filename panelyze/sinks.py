@@ -190,9 +190,10 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None, gather: boo
 
 def write_folders(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write to a new folder with one below it for each partition value. A task holds files of
-    several values open at once, where Spark would otherwise sort all its rows first."""
+    several values open at once, where Spark would otherwise sort all its rows first. Tables of
+    single values take up much of the disk, so files are packed tighter than by default."""
     with session_conf(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path, compression="zstd")
 
 
 class GrowingTable(VersionedTable):
@@ -276,6 +277,7 @@ class BucketedTable(VersionedTable):
     """
 
     BUCKET = "_bucket"
+    PART = "_part"
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = 64):
         super().__init__(spark, path)
@@ -286,6 +288,21 @@ class BucketedTable(VersionedTable):
         from pyspark.sql import functions as F
         return df.withColumn(self.BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
 
+    def _parts(self) -> int:
+        """A multiple of the number of buckets, so that each part lies in one bucket."""
+        return self.buckets * max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+
+    def part_of(self, df: DataFrame) -> DataFrame:
+        """Number the parts of buckets that rows fall into. Rows that keep this column through
+        ``deal`` and a grouping by it are written where they are, without being sent again."""
+        from pyspark.sql import functions as F
+        return df.withColumn(self.PART, F.pmod(F.xxhash64(*self.key), F.lit(self._parts())).cast("int"))
+
+    def deal(self, df: DataFrame) -> DataFrame:
+        """Send each part to a task of its own."""
+        from pyspark.sql import functions as F
+        return df.repartitionById(self._parts(), F.col(self.PART))
+
     def manifest(self, version: int) -> dict[int, str]:
         text = read_text(self.spark, f"{self.path}/commit-{version:08d}").strip()
         return {int(k): v for k, v in json.loads(text).items()}
@@ -327,7 +344,7 @@ class BucketedTable(VersionedTable):
             stored = self.read(earlier[-1], schema, touched)
             if stored is None:
                 stored = self.spark.createDataFrame([], schema)
-            self._write_buckets(self.bucket_of(merge_fn(stored, tagged.drop(self.BUCKET))), attempt, len(touched))
+            self._write_buckets(self.bucket_of(merge_fn(stored, tagged.drop(self.BUCKET, self.PART))), attempt, len(touched))
         finally:
             tagged.unpersist()
         self._commit_buckets(version, self.manifest(earlier[-1]) | {b: f"{attempt}/{self.BUCKET}={b}" for b in touched})
@@ -336,7 +353,11 @@ class BucketedTable(VersionedTable):
         """One write task per bucket (up to the shuffle partition count), so bucket files
         are written in parallel. Coalescing is off for this write: it would fold a small
         merge into one task that writes every bucket file in turn. Skew splitting stays on,
-        so a bucket holding much of the table is still written by many tasks."""
+        so a bucket holding much of the table is still written by many tasks. Rows dealt by
+        ``deal`` stay in their tasks."""
+        if self.PART in rows.columns:
+            write_folders(rows.drop(self.PART), attempt, [self.BUCKET])
+            return
         with session_conf(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             write_folders(rows.hint("rebalance", write_tasks(self.spark, count), self.BUCKET), attempt, [self.BUCKET])
 

@@ -72,18 +72,19 @@ def observations(sheets: DataFrame, indicators: list[str] | None = None,
 
 
 def best_cells(lines: DataFrame, keys: list[str], best: Callable[[Column], Column], years: Container[int] | None = None,
-               near: list[str] | None = None) -> DataFrame:
+               near: list[str] | None = None, deal: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One row per ``keys`` and year that has a value, with the fields of the struct that
     ``best`` aggregates from the year's values.
 
-    Lines are gathered by ``near``, by default all ``keys``, as they are and unpivoted
-    afterwards: a line takes a fraction of what its cells would, each with its own keys.
+    Lines are gathered by ``near``, by default all ``keys``, or sent to tasks by ``deal``, as they
+    are, and unpivoted afterwards: a line takes a fraction of what its cells would, each with its own keys.
     """
     columns = year_columns(lines, years)
     if not columns:  # none of these years has a column
         lines, columns = lines.where(F.lit(False)), year_columns(lines)[:1]
     others = [c for c in lines.columns if not _YEAR_COLUMN.match(c)]
-    gathered = lines.select(*others, *columns).repartition(*(near or keys))
+    whole = lines.select(*others, *columns)
+    gathered = deal(whole) if deal else whole.repartition(*(near or keys))
     numbers = gathered.select(*others, *[cell_value(c).alias(c) for c in columns])
     chosen = numbers.groupBy(*keys).agg(*[best(F.col(c)).alias(c) for c in columns])
     cells = F.array(*[F.struct(F.lit(int(c[1:])).alias("Year"), F.col(c).alias("best")) for c in columns])

@@ -82,7 +82,7 @@ def sheet_observation_stream(spark: SparkSession, source_dir: str, store_dir: st
     schema = read_table(spark, source_dir, "indicator_sheets").schema
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_values_into(batch.sparkSession, current_observations(batch), path)
+        merge_values_into(batch.sparkSession, current_observations(batch, table=table), path)
 
     lines = stream_table(spark, source_dir, "indicator_sheets", schema, max_files_per_trigger)
     _run(lines.writeStream.foreachBatch(merge_batch), checkpoint)

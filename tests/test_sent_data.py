@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from panelyze import sinks
 from panelyze.operators.current import current_observations
-from panelyze.plans import observations
+from panelyze.plans import loads, observations
+from panelyze.sources import sheets as sheet_source
 from panelyze.sources import snapshots
 from tables import sheet_schema
 
@@ -50,6 +51,25 @@ def test_first_version_of_a_bucketed_table_is_not_merged(spark, scratch_dir):
     assert sorted(table.manifest(1)) == list(range(8))
 
 
+def test_values_are_sent_once_on_their_way_into_a_table(spark, sheets, scratch_dir, monkeypatch):
+    write, plans = sinks.write_folders, []
+
+    def noted(rows, *to):
+        plans.append(rows.select("*")._jdf.queryExecution().executedPlan().toString())
+        write(rows, *to)
+
+    monkeypatch.setattr(sinks, "write_folders", noted)
+    lines, cells = f"{scratch_dir}/lines", f"{scratch_dir}/cells"
+    loads.merge_values_into(spark, current_observations(sheets, table=loads.current_value_table(spark, lines)), lines)
+    loads.merge_observations_into(spark, sheet_source.observations(sheets), cells)
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1]
+    again = loads.merge_observations_into(spark, sheet_source.observations(sheets), cells)
+    assert "REBALANCE" not in plans[2]
+    expected = sorted(map(str, current_observations(sheets).select(*again.columns).collect()))
+    for path in (lines, cells):
+        assert sorted(map(str, loads.current_value_table(spark, path).read(schema=again.schema).collect())) == expected
+
+
 def test_exports_are_packed_and_types_follow_from_columns(spark, scratch_dir):
     rows = spark.sql("SELECT 1 AS i, 1.5BD AS d, DATE'2024-01-01' AS day, 5000000000 AS l, CAST(NULL AS INT) AS none, 'x' AS t")
     checked = []
