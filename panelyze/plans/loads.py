@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from panelyze import sinks
 from panelyze.functions.cells import compat_measure
 from panelyze.operators.current import (OBSERVATION_KEY, SERIES_KEY, StoredTables, current_entities, current_entities_from_records,
-                                        current_observations, current_observations_from, merge_entity_rows)
+                                        current_observations, current_observations_from, gather_series, merge_entity_rows)
 from panelyze.operators.latest import latest_per_key
 from panelyze.plans import entities, panel
 from panelyze.plans.common_sql import FEED_CTES_SQL, RECORD_COLUMN_LIST_SQL, SHEET_CTES_SQL, with_ctes
@@ -273,7 +273,7 @@ def release_withdrawal(spark: SparkSession, source_dir: str, store_dir: str | No
     date = sheets.agg(F.max("load_date")).first()[0] if release_date is None else _run_date(release_date)
     table = current_value_table(spark, f"{_store(spark, source_dir, store_dir)}/withdrawal_values")
     rest = sheets.where(~F.col("load_date").eqNullSafe(F.lit(date)))
-    merge_values_into(spark, current_observations(rest if table.versions() else sheets), table.path)
+    merge_values_into(spark, current_observations(rest if table.versions() else sheets, table=table), table.path)
     stored = table.read(schema=_current_value_schema())
     gone = stored.where(F.col("load_date") == F.lit(date)).select(*OBSERVATION_KEY)
     series = gone.select(*SERIES_KEY).distinct()
@@ -284,8 +284,8 @@ def release_withdrawal(spark: SparkSession, source_dir: str, store_dir: str | No
 
     def replace(held: DataFrame, changed: DataFrame) -> DataFrame:
         both = held.select(*CURRENT_VALUE_COLUMNS, F.lit(0).alias("_changed")).unionByName(changed.withColumn("_changed", F.lit(1)))
-        newest = latest_per_key(both.repartition(*SERIES_KEY), OBSERVATION_KEY, [F.col("_changed")], ["Value", "load_date", "CountryName"])
-        return newest.select(*CURRENT_VALUE_COLUMNS).where("Value is not null")
+        rows, keys = gather_series(both, table)
+        return latest_per_key(rows, keys, [F.col("_changed")], ["Value", "load_date", "CountryName"]).where("Value is not null")
 
     if not gone.isEmpty():
         table.merge(fallback, replace, table.latest_version() + 1, _current_value_schema())

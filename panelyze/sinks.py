@@ -331,8 +331,7 @@ class BucketedTable(VersionedTable):
         attempt = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         if not earlier:
             self._write_buckets(self.bucket_of(incoming), attempt, self.buckets)
-            names = [name for name in list_subdirs(self.spark, attempt) if name.startswith(f"{self.BUCKET}=")]
-            self._commit_buckets(version, {int(name.partition("=")[2]): f"{attempt}/{name}" for name in names})
+            self._commit_buckets(version, self._written(attempt))
             return
         from pyspark import StorageLevel
         # The incoming rows are used twice (bucket list, then merge); keep them
@@ -347,7 +346,13 @@ class BucketedTable(VersionedTable):
             self._write_buckets(self.bucket_of(merge_fn(stored, tagged.drop(self.BUCKET, self.PART))), attempt, len(touched))
         finally:
             tagged.unpersist()
-        self._commit_buckets(version, self.manifest(earlier[-1]) | {b: f"{attempt}/{self.BUCKET}={b}" for b in touched})
+        others = {b: folder for b, folder in self.manifest(earlier[-1]).items() if b not in touched}
+        self._commit_buckets(version, others | self._written(attempt))
+
+    def _written(self, attempt: str) -> dict[int, str]:
+        """The folders of the buckets that got rows; a merge may leave none in a bucket."""
+        names = [name for name in list_subdirs(self.spark, attempt) if name.startswith(f"{self.BUCKET}=")]
+        return {int(name.partition("=")[2]): f"{attempt}/{name}" for name in names}
 
     def _write_buckets(self, rows: DataFrame, attempt: str, count: int) -> None:
         """One write task per bucket (up to the shuffle partition count), so bucket files

@@ -15,7 +15,7 @@ from panelyze.operators.current import current_observations
 from panelyze.plans import loads, observations
 from panelyze.sources import sheets as sheet_source
 from panelyze.sources import snapshots
-from tables import sheet_schema
+from tables import sheet_schema, write_sheets
 
 YEARS = [2019, 2020]
 ROWS = [("a.csv", dt.date(2024, 1, 1), 4, "Alder", "AAA", "Output", "OUT", "1", "2"),
@@ -70,6 +70,12 @@ def test_values_are_sent_once_on_their_way_into_a_table(spark, sheets, scratch_d
         assert sorted(map(str, loads.current_value_table(spark, path).read(schema=again.schema).collect())) == expected
 
 
+def test_withdrawing_the_only_release_leaves_an_empty_table(spark, scratch_dir):
+    write_sheets(spark, scratch_dir, [row for row in ROWS if row[0] == "b.csv"], YEARS)
+    for _ in range(2):
+        assert loads.release_withdrawal(spark, scratch_dir, f"{scratch_dir}/store", "2025-01-01").collect() == []
+
+
 def test_exports_are_packed_and_types_follow_from_columns(spark, scratch_dir):
     rows = spark.sql("SELECT 1 AS i, 1.5BD AS d, DATE'2024-01-01' AS day, 5000000000 AS l, CAST(NULL AS INT) AS none, 'x' AS t")
     checked = []
