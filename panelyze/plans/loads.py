@@ -24,6 +24,7 @@ from panelyze.functions.cells import compat_measure
 from panelyze.operators.current import (OBSERVATION_KEY, SERIES_KEY, StoredTables, current_entities, current_entities_from_records,
                                         current_observations, current_observations_from, gather_series, merge_entity_rows)
 from panelyze.operators.latest import latest_per_key
+from panelyze.operators.layout import kept
 from panelyze.plans import entities, panel
 from panelyze.plans.common_sql import FEED_CTES_SQL, RECORD_COLUMN_LIST_SQL, SHEET_CTES_SQL, with_ctes
 from panelyze.plans.panel import bottom_k_by_region_df
@@ -550,7 +551,7 @@ def snapshot_questions_run(spark: SparkSession, source_dir: str, store_dir: str
     if numeric not in ("compat", "exact"):
         raise ValueError(f"numeric is 'compat' or 'exact', not {numeric!r}")
     country, output = _snapshot_of_day(spark, source_dir, _store(spark, source_dir, store_dir), _run_date(load_date))
-    rows = current_observations_from(output)
+    rows = kept(current_observations_from(output))  # three answers need them, and the whole export has to be read for them
 
     def tables(scale: int) -> StoredTables:
         value = compat_measure("Value", scale).cast(VALUE_TYPE) if numeric == "compat" else F.col("Value")

@@ -15,7 +15,7 @@ from panelyze.operators.current import current_observations
 from panelyze.plans import loads, observations
 from panelyze.sources import sheets as sheet_source
 from panelyze.sources import snapshots
-from tables import sheet_schema, write_sheets
+from tables import page_body, record, sheet_schema, ts, write_pages, write_sheets
 
 YEARS = [2019, 2020]
 ROWS = [("a.csv", dt.date(2024, 1, 1), 4, "Alder", "AAA", "Output", "OUT", "1", "2"),
@@ -76,6 +76,14 @@ def test_withdrawing_the_only_release_leaves_an_empty_table(spark, scratch_dir):
         assert loads.release_withdrawal(spark, scratch_dir, f"{scratch_dir}/store", "2025-01-01").collect() == []
 
 
+def test_answers_from_a_snapshot_share_its_panel(spark, scratch_dir):
+    write_pages(spark, scratch_dir, [(1, 1, 1, ts(0), page_body(1, [record("AAA", "Alder")]))])
+    write_sheets(spark, scratch_dir, [(*row[:6], "EC.OUT.TOTL.CD", *row[7:]) for row in ROWS], YEARS)
+    answers = loads.snapshot_questions_run(spark, scratch_dir, f"{scratch_dir}/store", "2025-02-01")
+    assert not [path for path in answers.inputFiles() if "/countryGDP" in path]
+    assert {(r.Year, int(r.cumulative_sum)) for r in answers.where("question = 4").collect()} == {(2019, 1), (2020, 3)}
+
+
 def test_exports_are_packed_and_types_follow_from_columns(spark, scratch_dir):
     rows = spark.sql("SELECT 1 AS i, 1.5BD AS d, DATE'2024-01-01' AS day, 5000000000 AS l, CAST(NULL AS INT) AS none, 'x' AS t")
     checked = []
