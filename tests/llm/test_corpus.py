@@ -7,6 +7,8 @@ import os
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from samples import frame, odd_texts, prose, words
 
@@ -85,6 +87,26 @@ def test_search_equals_scoring_every_document(spark, monkeypatch, settings):
         assert len({doc for doc, _ in got[i]}) == len(got[i]) and all(score == pytest.approx(scores[doc], rel=1e-5) for doc, score in got[i])
 
 
+def test_a_shard_may_have_nothing_for_any_query():
+    index = search.Index(3)
+    index.add(pa.record_batch({"id": [1], "text": ["one two three"]}))
+    index.close()
+    [(ids, scores)] = index.search(index.words, np.ones(3), np.array([0, 3]), np.array([99.0]), 10)
+    assert (ids.dtype, scores.dtype, len(scores)) == (np.int64, np.float64, 0)
+
+
+def test_queries_are_sent_to_tasks_and_not_to_every_shard(spark, monkeypatch):
+    texts = frame(spark, [(i, prose(30, i)) for i in range(120)])
+    queries = texts.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id")
+    rows = lambda: {(r.query_id, r["rank"]): (r.doc_id, round(r.score, 6)) for r in search.search(texts, queries).collect()}
+    expected, deal, sent = rows(), type(texts).repartitionById, []
+    monkeypatch.setattr(search, "SHARD", 2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(type(texts), "repartitionById", lambda df, *to: sent.append(df.where("words is not null").count()) or deal(df, *to))
+    assert rows() == expected
+    assert sum(sent) == 3 * (1 + 3 + 4)  # 60 shards
+
+
 def test_jobs_take_empty_tables(spark):
     none = frame(spark, odd_texts()).limit(0)
     vocabulary, field = tokens.read_vocabulary(), rules.learn_field(none, spark.createDataFrame([], "doc_id long, quality int"))
