@@ -4,7 +4,7 @@ Spark's CSV defaults lose information: values are trimmed, quotes are escaped
 with a backslash and an empty quoted field reads as null. These options keep
 every value: quotes are doubled, white space is kept, a null is an empty
 unquoted field and an empty string is a quoted empty field. Files are packed with gzip,
-as the same names stand in every row. Reading uses a
+as the same names stand in every row, at the fastest level. Reading uses a
 null marker that never occurs in data, so only truly empty unquoted fields
 become null; multi-line reading keeps line breaks inside quoted values.
 """
@@ -24,7 +24,7 @@ from panelyze import sinks
 _WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8", "lineSep": "\n", "compression": "gzip",
+    "encoding": "UTF-8", "lineSep": "\n", "compression": "gzip", "zlib.compress.level": "BEST_SPEED",
 }
 
 # A file with line breaks inside values is read by one task, so files are kept small.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import gzip
+import os
 import re
 
 import pytest
@@ -96,3 +97,11 @@ def test_exports_are_packed_and_types_follow_from_columns(spark, scratch_dir):
     [path] = glob.glob(f"{scratch_dir}/export/*.csv.gz")
     with gzip.open(path, "rt") as file:
         assert file.read() == "i,d,day,l,none,t\n1,1.5,2024-01-01,5000000000,,x\n"
+
+
+def test_exports_are_packed_at_the_fastest_level(spark, scratch_dir):
+    rows = spark.range(0, 20_000, 1, 1).select(F.concat(F.lit("area "), F.col("id") % 977).alias("name"), F.col("id").cast("string").alias("id"))
+    snapshots.write_csv(rows, f"{scratch_dir}/fast")
+    rows.write.options(**snapshots._WRITE_OPTIONS | {"zlib.compress.level": "DEFAULT_COMPRESSION"}).csv(f"{scratch_dir}/tight")
+    fast, tight = (os.path.getsize(glob.glob(f"{scratch_dir}/{name}/*.csv.gz")[0]) for name in ("fast", "tight"))
+    assert fast > tight
