@@ -184,7 +184,8 @@ def checked_sheet_load(spark: SparkSession, source_dir: str, store_dir: str | No
         count = sinks.VersionedTable(spark, f"{store}/refused_sheet_files").read().count()
         if count:
             log.warning("refused %d sheet files whose header is not ok; see %s/refused_sheet_files", count, store)
-    lines = sheets.join(accepted, FILE_KEY, "left_semi")
+    # The names of the files are few beside their lines, which then stay where they are read.
+    lines = sheets.join(F.broadcast(accepted), FILE_KEY, "left_semi")
     sinks.load_once(sheet_source.observations(lines), path, partition_by=["load_date"], gather=False)
     return sinks.VersionedTable(spark, path).read(schema=_observation_schema()).select(*OBSERVATION_COLUMNS)
 

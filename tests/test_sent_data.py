@@ -105,3 +105,19 @@ def test_exports_are_packed_at_the_fastest_level(spark, scratch_dir):
     rows.write.options(**snapshots._WRITE_OPTIONS | {"zlib.compress.level": "DEFAULT_COMPRESSION"}).csv(f"{scratch_dir}/tight")
     fast, tight = (os.path.getsize(glob.glob(f"{scratch_dir}/{name}/*.csv.gz")[0]) for name in ("fast", "tight"))
     assert fast > tight
+
+
+def test_lines_of_checked_files_are_not_sent(spark, scratch_dir, monkeypatch):
+    header = ("a.csv", dt.date(2024, 1, 1), 3, "Country Name", "Country Code", "Indicator Name", "Indicator Code", "2019", "2020")
+    write_sheets(spark, scratch_dir, [header, *ROWS], YEARS)
+    write, plans = sinks.write_folders, []
+
+    def noted(rows, *to):
+        plans.append(rows.select("*")._jdf.queryExecution().executedPlan().toString())
+        write(rows, *to)
+
+    monkeypatch.setattr(sinks, "write_folders", noted)
+    with sinks.session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as with tables larger than that
+        found = loads.checked_sheet_load(spark, scratch_dir, f"{scratch_dir}/store").collect()
+    assert {(r.source_file, r.Year, int(r.Value)) for r in found} == {("a.csv", 2019, 1), ("a.csv", 2020, 2)}
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
